@@ -362,3 +362,67 @@ def label_indices(spark: SparkSession, d: str) -> DataFrame:
 
 def index_pulse(spark: SparkSession, d: str) -> DataFrame:
     return idx.index_pulse(idx.index_change(_closes(spark, d)), read_table(spark, d, "index_catalog"))
+
+
+# ---- backfill, trade-built metrics, quality ----------------------------------
+
+def signal_backfill(spark: SparkSession, d: str) -> DataFrame:
+    from screenwise.plans import backfill
+
+    records = backfill.signal_backfill(_raw(spark, d), _universe(spark, d))
+    location = new_location(spark, "backfill")
+    backfill.write_backfill(records, location)
+    return spark.read.parquet(location).select("ticker", *store.METRIC_COLUMNS, "trade_date")
+
+
+def intraday_metrics_from_trades(spark: SparkSession, d: str) -> DataFrame:
+    bars = trd.resample_intraday_bars(read_table(spark, d, "trades"))
+    series = ser.usable_series(trd.trade_bar_series(bars, _universe(spark, d)))
+    snap = ind.indicator_snapshot(ind.indicator_series(series))
+    return snap.drop("timeframe")
+
+
+def bar_quality_report(spark: SparkSession, d: str) -> DataFrame:
+    from screenwise.sources.quality import bar_quality_report as report
+
+    return report(_raw(spark, d))
+
+
+# ---- streams -----------------------------------------------------------------
+
+def stream_signal_upsert(spark: SparkSession, d: str) -> DataFrame:
+    from screenwise.streaming.signal_upsert import start_signal_upsert
+
+    location = new_location(spark, "signals_stream")
+    store.initialize_signal_table(spark, _signals(spark, d), location)
+    query = start_signal_upsert(
+        spark, table_path(d, "signal_batches"), location, new_location(spark, "checkpoint")
+    )
+    query.awaitTermination()
+    return store.read_signal_table(spark, location)
+
+
+def stream_trade_bars(spark: SparkSession, d: str) -> DataFrame:
+    from screenwise.streaming import trade_bars
+
+    location = new_location(spark, "trade_bars_stream")
+    query = trade_bars.start_trade_bars(
+        spark, table_path(d, "trades"), location, new_location(spark, "checkpoint")
+    )
+    query.awaitTermination()
+    return trade_bars.read_bars(spark, location)
+
+
+def stream_index_change(spark: SparkSession, d: str) -> DataFrame:
+    from screenwise.streaming import index_panel
+
+    location = new_location(spark, "index_panel_stream")
+    query = index_panel.start_index_panel(
+        spark,
+        table_path(d, "index_quotes"),
+        read_table(spark, d, "index_catalog"),
+        location,
+        new_location(spark, "checkpoint"),
+    )
+    query.awaitTermination()
+    return spark.read.parquet(index_panel.panel_path(location)).select("name", "price", "change", "position")

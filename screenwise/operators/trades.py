@@ -53,3 +53,27 @@ def resample_daily_bars(trades: DataFrame) -> DataFrame:
         "symbol", "trade_date", local_midnight("trade_date").alias("bar_ts"),
         "open", "high", "low", "close", "volume", "trade_count",
     )
+
+
+def trade_bar_series(bars: DataFrame, universe: DataFrame, months: int = 1) -> DataFrame:
+    """15-minute trade bars of universe tickers over the trailing month, as series.
+
+    The month ends at the newest such bar (a scalar subquery).
+    """
+    from screenwise import config
+    from screenwise.sources.bars import intraday_window
+
+    mine = bars.join(universe.select(F.col("ticker").alias("symbol")), "symbol", "left_semi")
+    newest = mine.select(F.max("bar_ts")).scalar()
+    return mine.where(intraday_window(F.col("bar_ts"), newest, months)).select(
+        F.col("symbol").alias("ticker"),
+        F.lit(config.INTRADAY).alias("timeframe"),
+        "bar_ts",
+        "close",
+        "volume",
+    )
+
+
+def resample_counted(trades: DataFrame) -> DataFrame:
+    """OHLCV per (symbol, bar_ts) over already-bucketed, valid trades."""
+    return trades.groupBy("symbol", "bar_ts").agg(*_ohlcv([]))

@@ -25,16 +25,14 @@ from screenwise.operators import signals as sig
 from screenwise.sources import bars as src_bars
 from screenwise.sources import schemas
 from screenwise.sources import signal_store as store
+from screenwise.sources.partitioned import fs_exists
 from screenwise.sources.universe import load_universe
 
 log = logging.getLogger(__name__)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    return fs_exists(spark, path)
 
 
 def universe_series(raw_bars: DataFrame, universe: DataFrame, daily_as_of=None, intraday_as_of=None) -> DataFrame:

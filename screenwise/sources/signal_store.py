@@ -9,12 +9,12 @@ swapped in with a dynamic partition overwrite.
 from __future__ import annotations
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenwise.functions.rounding import nan_to_null
+from screenwise.sources.partitioned import rewrite_partitions
 from screenwise.sources.schemas import METRIC_COLUMNS, SIGNALS
 
 log = logging.getLogger(__name__)
@@ -43,37 +43,16 @@ def read_signal_table(spark: SparkSession, location: str) -> DataFrame:
     return conform_signals(df)
 
 
-def _fs_delete(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
-
-
 def write_signal_dates(spark: SparkSession, merged_dates: DataFrame, location: str) -> bool:
     """Replace the trade_date partitions present in ``merged_dates``; others stay.
 
     ``merged_dates`` must hold the complete new contents of each date it
     touches. Returns False (and writes nothing) when it is empty.
     """
-    rows = conform_signals(merged_dates)
-    staging = f"{location.rstrip('/')}/_staging_{uuid.uuid4().hex}"
-    rows.write.mode("overwrite").parquet(staging)
-    try:
-        staged = spark.read.schema(SIGNALS).parquet(staging)
-        if staged.isEmpty():
-            log.info("signal batch is empty; table left unchanged")
-            return False
-        (
-            staged.repartition("trade_date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("trade_date")
-            .parquet(location)
-        )
-        return True
-    finally:
-        _fs_delete(spark, staging)
+    written = rewrite_partitions(spark, conform_signals(merged_dates), location, "trade_date")
+    if not written:
+        log.info("signal batch is empty; table left unchanged")
+    return written
 
 
 def initialize_signal_table(spark: SparkSession, source: DataFrame, location: str) -> None:
