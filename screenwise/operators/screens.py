@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from screenwise import config
 from screenwise.functions import text
+from screenwise.functions.rounding import nan_to_null
 
 BUY, SELL = "BUY", "SELL"
 VERDICT = {BUY: "REBOUND", SELL: "COLLAPSE"}
@@ -46,17 +47,18 @@ def alias_snapshot(snapshot: DataFrame) -> DataFrame:
     return snapshot.select(*[F.col(c).alias(a) for c, a in DISPLAY_NAMES.items()])
 
 
+def _v(name: str) -> Column:
+    # Spark orders NaN above every number; a NaN must fail every comparison.
+    return nan_to_null(name)
+
+
 def bullish(k_max: float = config.BUY_K_MAX) -> Column:
-    cond = (F.col("stoch_k") < k_max) & (F.col("macd_black") > F.col("macd_red")) & (
-        F.col("nvi_black") > F.col("nvi_red")
-    )
+    cond = (_v("stoch_k") < k_max) & (_v("macd_black") > _v("macd_red")) & (_v("nvi_black") > _v("nvi_red"))
     return F.coalesce(cond, F.lit(False))
 
 
 def bearish(k_min: float = config.SELL_K_MIN) -> Column:
-    cond = (F.col("stoch_k") > k_min) & (F.col("macd_black") < F.col("macd_red")) & (
-        F.col("nvi_black") < F.col("nvi_red")
-    )
+    cond = (_v("stoch_k") > k_min) & (_v("macd_black") < _v("macd_red")) & (_v("nvi_black") < _v("nvi_red"))
     return F.coalesce(cond, F.lit(False))
 
 
@@ -143,7 +145,7 @@ def lookup_ticker(snapshot: DataFrame, ticker: str) -> DataFrame:
 
 
 def _health(nvi_black: Column, nvi_red: Column, present: Column) -> tuple[Column, Column]:
-    above = F.coalesce(nvi_black > nvi_red, F.lit(False))
+    above = F.coalesce(nan_to_null(nvi_black) > nan_to_null(nvi_red), F.lit(False))
     is_bullish = F.when(present, above).otherwise(F.lit(True))
     status = F.when(present, F.when(above, F.lit("STABLE")).otherwise(F.lit("WEAK")))
     return is_bullish, status
