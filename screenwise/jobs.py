@@ -148,11 +148,11 @@ def nvi_signal(spark: SparkSession, d: str) -> DataFrame:
 
 
 def last_bar(spark: SparkSession, d: str) -> DataFrame:
-    return ind.last_bar(ind.indicator_series(_usable(spark, d)))
+    return ind.series_last_bar(_usable(spark, d))
 
 
 def indicator_snapshot(spark: SparkSession, d: str) -> DataFrame:
-    return ind.indicator_snapshot(ind.indicator_series(_usable(spark, d)))
+    return ind.series_snapshot(_usable(spark, d))
 
 
 def prefix_metrics(spark: SparkSession, d: str) -> DataFrame:
@@ -378,8 +378,7 @@ def signal_backfill(spark: SparkSession, d: str) -> DataFrame:
 def intraday_metrics_from_trades(spark: SparkSession, d: str) -> DataFrame:
     bars = trd.resample_intraday_bars(read_table(spark, d, "trades"))
     series = ser.usable_series(trd.trade_bar_series(bars, _universe(spark, d)))
-    snap = ind.indicator_snapshot(ind.indicator_series(series))
-    return snap.drop("timeframe")
+    return ind.series_snapshot(series).drop("timeframe")
 
 
 def bar_quality_report(spark: SparkSession, d: str) -> DataFrame:

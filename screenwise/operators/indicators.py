@@ -6,9 +6,15 @@ that partitioning:
 
 1. JVM windows: one-bar return, volume-fell flag and the Negative Volume Index
    as a running product.
-2. One grouped ``applyInPandas`` for the recurrences Spark windows cannot
-   express (EMA for MACD and the NVI signal, Wilder smoothing for RSI).
-3. JVM windows again: Stochastic RSI frames over the 14-bar RSI.
+2. One grouped ``applyInPandas`` for what Spark windows cannot express (EMA for
+   MACD and the NVI signal, Wilder smoothing for RSI). The Stochastic RSI
+   frames run in the same stage as vectorised NumPy over the RSI it just made,
+   and snapshot queries keep only each series' last bar there: rows leaving
+   the stage carry no partitioning, so any later window or aggregate by series
+   would shuffle every bar again.
+
+``with_stoch_rsi`` is the equivalent JVM-window form, for frames that already
+hold ``rsi_14``.
 """
 
 from __future__ import annotations
@@ -56,11 +62,15 @@ def with_nvi(series: DataFrame, base: float = config.NVI_BASE) -> DataFrame:
     return stepped.withColumn("nvi", F.lit(base) * F.product(factor).over(_running()))
 
 
-def _recurrence_stage(df: DataFrame, outputs: tuple[str, ...], ema_length: int | None = None) -> DataFrame:
+def _recurrence_stage(
+    df: DataFrame, outputs: tuple[str, ...], ema_length: int | None = None, last_only: bool = False
+) -> DataFrame:
     """Grouped pandas stage adding the requested recurrence columns.
 
     Outputs may be ``ema`` (of close, length ``ema_length``), ``macd``,
-    ``macd_signal``, ``rsi_2``, ``rsi_14`` and ``nvi_signal`` (needs ``nvi``).
+    ``macd_signal``, ``rsi_2``, ``rsi_14``, ``stoch_k``, ``stoch_d`` and
+    ``nvi_signal`` (needs ``nvi``). With ``last_only`` each series returns only
+    its newest bar.
     """
     ship_package(df.sparkSession)
     schema = StructType(list(df.schema.fields) + [StructField(o, DoubleType(), True) for o in outputs])
@@ -74,12 +84,18 @@ def _recurrence_stage(df: DataFrame, outputs: tuple[str, ...], ema_length: int |
             pdf["macd"], pdf["macd_signal"] = line, sig
         if "rsi_2" in outputs:
             pdf["rsi_2"] = kernels.rsi(close, config.RSI_SHORT)
-        if "rsi_14" in outputs:
-            pdf["rsi_14"] = kernels.rsi(close, config.RSI_LONG)
+        if "rsi_14" in outputs or "stoch_k" in outputs or "stoch_d" in outputs:
+            r14 = kernels.rsi(close, config.RSI_LONG)
+            if "rsi_14" in outputs:
+                pdf["rsi_14"] = r14
+            if "stoch_k" in outputs or "stoch_d" in outputs:
+                pdf["stoch_k"], pdf["stoch_d"] = kernels.stoch_rsi(r14)
         if "nvi_signal" in outputs:
             pdf["nvi_signal"] = kernels.ema(pdf["nvi"].to_numpy(dtype=float), config.NVI_SIGNAL_LENGTH)
         if "ema" in outputs:
             pdf["ema"] = kernels.ema(close, ema_length)
+        if last_only:
+            pdf = pdf.iloc[-1:]
         return pdf[names + list(outputs)]
 
     out = df.groupBy(*SERIES_KEY).applyInPandas(compute, schema)
@@ -111,12 +127,17 @@ def with_stoch_rsi(df: DataFrame, length: int = config.STOCH_LENGTH) -> DataFram
     )
 
 
-def indicator_series(series: DataFrame) -> DataFrame:
-    """Every bar of every usable series with all eight indicators, unrounded."""
+_STAGE_OUTPUTS = ("macd", "macd_signal", "rsi_2", "rsi_14", "stoch_k", "stoch_d", "nvi_signal")
+
+
+def indicator_series(series: DataFrame, last_only: bool = False) -> DataFrame:
+    """Every bar of every usable series with all eight indicators, unrounded.
+
+    With ``last_only`` only each series' newest bar is returned.
+    """
     base = with_nvi(series.select(*SERIES_KEY, "bar_ts", "close", "volume"))
     base = base.select(*SERIES_KEY, "bar_ts", "close", "volume", "nvi")
-    rec = _recurrence_stage(base, ("macd", "macd_signal", "rsi_2", "rsi_14", "nvi_signal"))
-    full = with_stoch_rsi(rec)
+    full = _recurrence_stage(base, _STAGE_OUTPUTS, last_only=last_only)
     return full.select(*SERIES_KEY, "bar_ts", "close", "volume", *INDICATORS)
 
 
@@ -150,8 +171,8 @@ def rsi(series: DataFrame) -> DataFrame:
 
 def stoch_rsi(series: DataFrame) -> DataFrame:
     base = series.select(*SERIES_KEY, "bar_ts", "close")
-    rec = _recurrence_stage(base, ("rsi_14",))
-    return with_stoch_rsi(rec).select(*SERIES_KEY, "bar_ts", "stoch_k", "stoch_d")
+    rec = _recurrence_stage(base, ("stoch_k", "stoch_d"))
+    return rec.select(*SERIES_KEY, "bar_ts", "stoch_k", "stoch_d")
 
 
 def last_bar(indicators: DataFrame, keys=SERIES_KEY) -> DataFrame:
@@ -163,9 +184,8 @@ def last_bar(indicators: DataFrame, keys=SERIES_KEY) -> DataFrame:
     )
 
 
-def indicator_snapshot(indicators: DataFrame, keys=SERIES_KEY) -> DataFrame:
-    """The nine metrics at the last bar of each series, rounded to two decimals."""
-    last = last_bar(indicators, keys)
+def round_snapshot(last: DataFrame, keys=SERIES_KEY) -> DataFrame:
+    """Last-bar rows to the nine rounded metrics (close becomes ``price``)."""
     return last.select(
         *keys,
         round_metric("close").alias("price"),
@@ -173,6 +193,21 @@ def indicator_snapshot(indicators: DataFrame, keys=SERIES_KEY) -> DataFrame:
     )
 
 
+def indicator_snapshot(indicators: DataFrame, keys=SERIES_KEY) -> DataFrame:
+    """The nine metrics at the last bar of each series, rounded to two decimals."""
+    return round_snapshot(last_bar(indicators, keys), keys)
+
+
+def series_snapshot(series: DataFrame) -> DataFrame:
+    """Rounded last-bar metrics straight from usable series (one shuffle in all)."""
+    return round_snapshot(indicator_series(series, last_only=True).drop("bar_ts"))
+
+
+def series_last_bar(series: DataFrame) -> DataFrame:
+    """Unrounded values on each series' newest bar straight from usable series."""
+    return indicator_series(series, last_only=True)
+
+
 def prefix_metrics(snapshot: DataFrame, timeframe: str = config.DAILY) -> DataFrame:
     """One timeframe's snapshot per ticker, metrics named ``d1_*`` or ``m15_*``."""
     prefix = {config.DAILY: "d1_", config.INTRADAY: "m15_"}[timeframe]

@@ -43,7 +43,7 @@ def universe_series(raw_bars: DataFrame, universe: DataFrame, daily_as_of=None,
 
 def snapshot_of(series: DataFrame) -> DataFrame:
     """Rounded last-bar metrics of every usable series."""
-    return ind.indicator_snapshot(ind.indicator_series(ser.usable_series(series)))
+    return ind.series_snapshot(ser.usable_series(series))
 
 
 def trade_date_column(raw_bars: DataFrame, trade_date: dt.date | str | None) -> Column:
@@ -155,7 +155,8 @@ def daily_signal_scan(
         current = _read_current(spark, location, signals_source)
         done = current.where(F.col("trade_date") == td).select("ticker")
         universe = universe.join(done, "ticker", "left_anti")
-    series = universe_series(raw, universe)
+    universe_series(raw, universe).write.mode("overwrite").parquet(f"{run_folder}/series")
+    series = spark.read.parquet(f"{run_folder}/series")
 
     rejects = ser.quarantine_series(universe, series)
     rejects.write.mode("overwrite").parquet(f"{run_folder}/rejects")

@@ -1,6 +1,7 @@
 """Streaming 15-minute bars from the trade feed, with a fixed lateness allowance.
 
-A trade counts once, at its earliest arrival. It counts toward its bucket when
+A trade counts once, at its earliest arrival; the source delivers files in
+arrival order, as a feed writer appends them. It counts toward its bucket when
 it arrived at most ``allowance`` after the bucket's end; otherwise it is kept
 as a late trade. The rule depends only on the trade, so bars do not depend on
 how arrivals are cut into micro-batches.

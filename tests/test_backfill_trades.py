@@ -145,11 +145,11 @@ def test_stream_trade_bars_applies_allowance_and_restarts(spark, tmp_path):
     rows = made_up_trades()
     df = spark.createDataFrame(rows, schemas.TRADES)
     src = str(tmp_path / "trades")
-    spark.createDataFrame(rows[:6], schemas.TRADES).write.parquet(src)
+    spark.createDataFrame(rows[:6], schemas.TRADES).coalesce(1).write.parquet(src)
     location = new_location(spark, "test_trade_stream")
     checkpoint = new_location(spark, "test_ckpt")
     trade_bars.start_trade_bars(spark, src, location, checkpoint).awaitTermination()
-    spark.createDataFrame(rows[6:] + rows[:3], schemas.TRADES).write.mode("append").parquet(src)
+    spark.createDataFrame(rows[6:] + rows[:3], schemas.TRADES).coalesce(1).write.mode("append").parquet(src)
     trade_bars.start_trade_bars(spark, src, location, checkpoint).awaitTermination()
     got = trade_bars.read_bars(spark, location).collect()
 

@@ -82,13 +82,13 @@ def test_partition_rewrite_touches_only_batch_dates(spark):
 def test_stream_equals_replay_and_survives_restart(spark, tmp_path):
     b = batches(spark)
     src = str(tmp_path / "batches")
-    b.where("batch_id = 1").write.parquet(src)
+    b.where("batch_id = 1").coalesce(1).write.parquet(src)
     location = new_location(spark, "test_stream")
     checkpoint = new_location(spark, "test_ckpt")
     store.initialize_signal_table(spark, table(spark), location)
     start_signal_upsert(spark, src, location, checkpoint).awaitTermination()
     # Restart after both batches (batch 1 again, as a replay) have arrived.
-    b.write.mode("append").parquet(src)
+    b.coalesce(1).write.mode("append").parquet(src)
     start_signal_upsert(spark, src, location, checkpoint).awaitTermination()
     apply_signal_batches(spark, b.where("batch_id = 1"), location)
     got = store.read_signal_table(spark, location)
