@@ -424,4 +424,4 @@ def stream_index_change(spark: SparkSession, d: str) -> DataFrame:
         new_location(spark, "checkpoint"),
     )
     query.awaitTermination()
-    return spark.read.parquet(index_panel.panel_path(location)).select("name", "price", "change", "position")
+    return index_panel.read_panel(spark, location)

@@ -162,4 +162,4 @@ def signal_backfill(raw_bars: DataFrame, universe: DataFrame, min_bars: int = co
 
 
 def write_backfill(records: DataFrame, location: str) -> None:
-    records.repartition("trade_date").write.mode("overwrite").partitionBy("trade_date").parquet(location)
+    records.repartition("trade_date").write.mode("errorifexists").partitionBy("trade_date").parquet(location)

@@ -143,7 +143,8 @@ def daily_signal_scan(
 ) -> ScanResult:
     """Run the daily scan and merge its records into the signal table at ``location``.
 
-    ``run_folder`` receives this run's records, rejected series and summary.
+    ``run_folder`` (a new, empty location) receives this run's clean series,
+    records, rejected series and summary.
     With ``only_missing`` the scan is a restart: tickers that already have a
     row at ``trade_date`` are neither recomputed nor rewritten.
     """
@@ -155,20 +156,20 @@ def daily_signal_scan(
         current = _read_current(spark, location, signals_source)
         done = current.where(F.col("trade_date") == td).select("ticker")
         universe = universe.join(done, "ticker", "left_anti")
-    universe_series(raw, universe).write.mode("overwrite").parquet(f"{run_folder}/series")
+    universe_series(raw, universe).write.mode("errorifexists").parquet(f"{run_folder}/series")
     series = spark.read.parquet(f"{run_folder}/series")
 
     rejects = ser.quarantine_series(universe, series)
-    rejects.write.mode("overwrite").parquet(f"{run_folder}/rejects")
+    rejects.write.mode("errorifexists").parquet(f"{run_folder}/rejects")
     rejects = spark.read.parquet(f"{run_folder}/rejects")
 
     records = signal_records(series, td)
-    records.write.mode("overwrite").parquet(f"{run_folder}/records")
+    records.write.mode("errorifexists").parquet(f"{run_folder}/records")
     records = spark.read.parquet(f"{run_folder}/records")
 
     merge_records(spark, records, location, signals_source, now)
 
     summary = run_summary(universe, rejects, records)
-    summary.write.mode("overwrite").parquet(f"{run_folder}/summary")
+    summary.write.mode("errorifexists").parquet(f"{run_folder}/summary")
     summary = spark.read.parquet(f"{run_folder}/summary")
     return ScanResult(store.read_signal_table(spark, location), rejects, summary, records, uni.used_fallback)

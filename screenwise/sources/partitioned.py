@@ -36,7 +36,7 @@ def read_or_empty(spark: SparkSession, location: str, schema: StructType) -> Dat
 def rewrite_partitions(spark: SparkSession, rows: DataFrame, location: str, partition_col: str) -> bool:
     """Replace the partitions present in ``rows`` with ``rows``; others stay untouched."""
     staging = f"{location.rstrip('/')}/_staging_{uuid.uuid4().hex}"
-    rows.write.mode("overwrite").parquet(staging)
+    rows.write.mode("errorifexists").parquet(staging)
     try:
         staged = spark.read.schema(rows.schema).parquet(staging)
         if staged.isEmpty():

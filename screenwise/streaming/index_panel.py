@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from screenwise import config
 from screenwise.functions.timecols import utc_date
 from screenwise.operators import indices as idx
-from screenwise.sources.partitioned import stream_source_path, read_or_empty, rewrite_partitions
+from screenwise.sources.partitioned import fs_exists, read_or_empty, rewrite_partitions, stream_source_path
 from screenwise.sources.schemas import INDEX_QUOTES
 
 CLOSES_SCHEMA = "symbol string, close double, close_ts timestamp, close_id long, quote_date date"
@@ -56,13 +56,28 @@ def read_closes(spark: SparkSession, location: str) -> DataFrame:
     return read_or_empty(spark, closes_path(location), spark.createDataFrame([], CLOSES_SCHEMA).schema)
 
 
-def apply_quotes(spark: SparkSession, quotes: DataFrame, catalog: DataFrame, location: str) -> None:
+def apply_quotes(spark: SparkSession, quotes: DataFrame, catalog: DataFrame, location: str, epoch: int) -> None:
+    """Merge one micro-batch of quotes and publish the panel as of this batch.
+
+    Each batch's panel goes to its own ``epoch=<n>`` folder; a replayed batch
+    finds its folder present and leaves it, since the merge gave the same closes.
+    """
     fresh = _candidates(quotes)
     existing = read_closes(spark, location).join(fresh.select("quote_date").distinct(), "quote_date", "left_semi")
     rewrite_partitions(spark, _merge(existing, fresh), closes_path(location), "quote_date")
+    target = f"{panel_path(location)}/epoch={epoch}"
+    if fs_exists(spark, target):
+        return
     closes = read_closes(spark, location).select("symbol", "quote_date", "close")
     panel = idx.label_indices(idx.index_change(closes), catalog)
-    panel.write.mode("overwrite").parquet(panel_path(location))
+    panel.write.mode("errorifexists").parquet(target)
+
+
+def read_panel(spark: SparkSession, location: str) -> DataFrame:
+    """The newest published panel: name, price, change, position."""
+    panels = spark.read.parquet(panel_path(location))
+    newest = panels.select(F.max("epoch")).scalar()
+    return panels.where(F.col("epoch") == newest).select("name", "price", "change", "position")
 
 
 def start_index_panel(
@@ -75,10 +90,14 @@ def start_index_panel(
     refresh_seconds: int = config.INDEX_REFRESH_SECONDS,
 ) -> StreamingQuery:
     """Keep the panel at ``location``/panel current; refreshes every ``refresh_seconds``."""
-    source = spark.readStream.schema(INDEX_QUOTES).option("maxFilesPerTrigger", 1).parquet(stream_source_path(spark, quotes_path))
+    source = (
+        spark.readStream.schema(INDEX_QUOTES)
+        .option("maxFilesPerTrigger", 1)
+        .parquet(stream_source_path(spark, quotes_path))
+    )
     cat = catalog.select("symbol", "display_name", "position")
     writer = source.writeStream.foreachBatch(
-        lambda df, _epoch: apply_quotes(df.sparkSession, df, cat, location)
+        lambda df, epoch: apply_quotes(df.sparkSession, df, cat, location, epoch)
     ).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)

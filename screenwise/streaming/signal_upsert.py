@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from screenwise.operators import signals as sig
 from screenwise.sources import signal_store as store
-from screenwise.sources.partitioned import stream_source_path, fs_exists
+from screenwise.sources.partitioned import fs_exists, stream_source_path
 from screenwise.sources.schemas import SIGNAL_BATCHES
 
 
@@ -56,7 +56,11 @@ def start_signal_upsert(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Start the stream from ``batches_path`` (Parquet files, one or more per batch)."""
-    source = spark.readStream.schema(SIGNAL_BATCHES).option("maxFilesPerTrigger", 1).parquet(stream_source_path(spark, batches_path))
+    source = (
+        spark.readStream.schema(SIGNAL_BATCHES)
+        .option("maxFilesPerTrigger", 1)
+        .parquet(stream_source_path(spark, batches_path))
+    )
     writer = source.writeStream.foreachBatch(
         lambda df, _epoch: apply_signal_batches(df.sparkSession, df, location)
     ).option("checkpointLocation", checkpoint)

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from screenwise import config
 from screenwise.functions.timecols import MICROS_PER_15M, floor_15m, utc_date
 from screenwise.operators import trades as trd
-from screenwise.sources.partitioned import stream_source_path, read_or_empty, rewrite_partitions
+from screenwise.sources.partitioned import read_or_empty, rewrite_partitions, stream_source_path
 from screenwise.sources.schemas import TRADES
 
 STORED_TRADES = (
@@ -134,7 +134,11 @@ def start_trade_bars(
     available_now: bool = True,
     processing_time: str = "1 minute",
 ) -> StreamingQuery:
-    source = spark.readStream.schema(TRADES).option("maxFilesPerTrigger", 1).parquet(stream_source_path(spark, trades_source))
+    source = (
+        spark.readStream.schema(TRADES)
+        .option("maxFilesPerTrigger", 1)
+        .parquet(stream_source_path(spark, trades_source))
+    )
     writer = source.writeStream.foreachBatch(
         lambda df, epoch: apply_trades(df.sparkSession, df, epoch, location, allowance_minutes)
     ).option("checkpointLocation", checkpoint)

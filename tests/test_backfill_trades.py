@@ -167,6 +167,6 @@ def test_stream_index_panel_equals_batch(spark, sf001):
     catalog = spark.read.parquet(f"{sf001}/index_catalog.parquet")
     index_panel.start_index_panel(spark, f"{sf001}/index_quotes.parquet", catalog, location,
                                   new_location(spark, "test_ckpt")).awaitTermination()
-    got = spark.read.parquet(index_panel.panel_path(location)).collect()
+    got = index_panel.read_panel(spark, location).collect()
     want = jobs.label_indices(spark, sf001).collect()
     assert same_rows([tuple(r) for r in got], [tuple(r) for r in want])[0]
