@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from screenwise import config
 from screenwise.functions.timecols import floor_15m, local_date, local_midnight
+from screenwise.sources.bars import intraday_window
 
 TRADE_COLUMNS = ("trade_id", "symbol", "ts", "price", "quantity", "ingest_ts")
 
@@ -27,7 +29,7 @@ def valid_trades(trades: DataFrame) -> DataFrame:
     return trades.where((F.col("price") > 0) & (F.col("quantity") > 0) & ~F.isnan("price"))
 
 
-def _ohlcv(bucket_cols: list[Column]) -> list[Column]:
+def _ohlcv() -> list[Column]:
     order = F.struct("ts", "trade_id")
     return [
         F.min_by("price", order).alias("open"),
@@ -42,13 +44,13 @@ def _ohlcv(bucket_cols: list[Column]) -> list[Column]:
 def resample_intraday_bars(trades: DataFrame) -> DataFrame:
     """15-minute OHLCV bars per symbol; open and close by (ts, trade_id)."""
     clean = valid_trades(dedupe_trades(trades)).withColumn("bar_ts", floor_15m("ts"))
-    return clean.groupBy("symbol", "bar_ts").agg(*_ohlcv([]))
+    return clean.groupBy("symbol", "bar_ts").agg(*_ohlcv())
 
 
 def resample_daily_bars(trades: DataFrame) -> DataFrame:
     """Daily OHLCV bars per symbol by exchange-local date; bar_ts is local midnight."""
     clean = valid_trades(dedupe_trades(trades)).withColumn("trade_date", local_date("ts"))
-    bars = clean.groupBy("symbol", "trade_date").agg(*_ohlcv([]))
+    bars = clean.groupBy("symbol", "trade_date").agg(*_ohlcv())
     return bars.select(
         "symbol", "trade_date", local_midnight("trade_date").alias("bar_ts"),
         "open", "high", "low", "close", "volume", "trade_count",
@@ -60,9 +62,6 @@ def trade_bar_series(bars: DataFrame, universe: DataFrame, months: int = 1) -> D
 
     The month ends at the newest such bar (a scalar subquery).
     """
-    from screenwise import config
-    from screenwise.sources.bars import intraday_window
-
     mine = bars.join(universe.select(F.col("ticker").alias("symbol")), "symbol", "left_semi")
     newest = mine.select(F.max("bar_ts")).scalar()
     return mine.where(intraday_window(F.col("bar_ts"), newest, months)).select(
@@ -76,4 +75,4 @@ def trade_bar_series(bars: DataFrame, universe: DataFrame, months: int = 1) -> D
 
 def resample_counted(trades: DataFrame) -> DataFrame:
     """OHLCV per (symbol, bar_ts) over already-bucketed, valid trades."""
-    return trades.groupBy("symbol", "bar_ts").agg(*_ohlcv([]))
+    return trades.groupBy("symbol", "bar_ts").agg(*_ohlcv())

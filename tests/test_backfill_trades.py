@@ -4,7 +4,6 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from compare import same_rows
@@ -66,8 +65,9 @@ def brute_force(rows):
         lo_day = (pd.Timestamp(D) - pd.DateOffset(months=36)).date()
         lo_e = E - pd.DateOffset(months=1)
         for t in ("AAA.NS", "BBB.NS"):
-            dd = df[(df.symbol == t) & (df.interval == "1d") & (df.local > lo_day) & (df.local <= D)].sort_values("bar_ts")
-            ii = df[(df.symbol == t) & (df.interval == "15m") & (df.bar_ts > lo_e) & (df.bar_ts <= E)].sort_values("bar_ts")
+            mine = df[df.symbol == t]
+            dd = mine[(mine.interval == "1d") & (mine.local > lo_day) & (mine.local <= D)].sort_values("bar_ts")
+            ii = mine[(mine.interval == "15m") & (mine.bar_ts > lo_e) & (mine.bar_ts <= E)].sort_values("bar_ts")
             if len(dd) < 260 or len(ii) < 260:
                 continue
             m = kernels.all_metrics(dd.adj_close.to_numpy(float), dd.volume.to_numpy(float))

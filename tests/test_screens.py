@@ -59,7 +59,8 @@ def test_top_sell_orders_descending(spark):
 
 def test_dashboard_rows(spark):
     df = signals(spark, [buy_row("A", 5.0), sell_row("B", 90.0), buy_row("OLD", 1.0, D1)])
-    rows = {(r.side, r.rank): (r.verdict, r.ticker, r.snapshot_date) for r in scr.screen_picks(scr.latest_snapshot(df)).collect()}
+    picks = scr.screen_picks(scr.latest_snapshot(df)).collect()
+    rows = {(r.side, r.rank): (r.verdict, r.ticker, r.snapshot_date) for r in picks}
     assert rows == {("BUY", 1): ("REBOUND", "A", D3), ("SELL", 1): ("COLLAPSE", "B", D3)}
 
 
@@ -90,7 +91,8 @@ def test_transitions_replay_sides(spark):
     rows = [buy_row("A", 10, D1), sell_row("A", 90, D2), buy_row("A", 10, D3),
             ("B", 1.0, 50.0, 1.0, 1.0, 1.0, 1.0, D1), buy_row("B", 10, D3)]
     df = signals(spark, rows)
-    changes = {(r.ticker, r.trade_date): (r.prev_trade_date, r.prev_side, r.side) for r in scr.signal_transitions(df).collect()}
+    found = scr.signal_transitions(df).collect()
+    changes = {(r.ticker, r.trade_date): (r.prev_trade_date, r.prev_side, r.side) for r in found}
     assert changes == {
         ("A", D1): (None, None, "BUY"),
         ("A", D2): (D1, "BUY", "SELL"),

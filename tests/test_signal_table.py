@@ -53,7 +53,8 @@ def test_upsert_is_idempotent(spark):
 def test_replay_equals_sequential_application(spark):
     b = batches(spark)
     seq = table(spark)
-    for bid, emitted in [(1, dt.datetime(2026, 11, 30, 12, tzinfo=UTC)), (2, dt.datetime(2026, 11, 30, 14, tzinfo=UTC))]:
+    emitted_at = {1: dt.datetime(2026, 11, 30, 12, tzinfo=UTC), 2: dt.datetime(2026, 11, 30, 14, tzinfo=UTC)}
+    for bid, emitted in emitted_at.items():
         seq = sig.upsert_signals(seq, sig.signal_batch(b, bid), F.lit(emitted).cast("timestamp"))
     replay = sig.replay_signal_batches(table(spark), b.union(b))
     assert same_rows([tuple(r) for r in seq.collect()], [tuple(r) for r in replay.collect()])[0]
