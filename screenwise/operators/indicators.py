@@ -63,7 +63,11 @@ def with_nvi(series: DataFrame, base: float = config.NVI_BASE) -> DataFrame:
 
 
 def _recurrence_stage(
-    df: DataFrame, outputs: tuple[str, ...], ema_length: int | None = None, last_only: bool = False
+    df: DataFrame,
+    outputs: tuple[str, ...],
+    ema_length: int | None = None,
+    last_only: bool = False,
+    ema_seed: str = "mean",
 ) -> DataFrame:
     """Grouped pandas stage adding the requested recurrence columns.
 
@@ -93,7 +97,7 @@ def _recurrence_stage(
         if "nvi_signal" in outputs:
             pdf["nvi_signal"] = kernels.ema(pdf["nvi"].to_numpy(dtype=float), config.NVI_SIGNAL_LENGTH)
         if "ema" in outputs:
-            pdf["ema"] = kernels.ema(close, ema_length)
+            pdf["ema"] = kernels.ema(close, ema_length, seed=ema_seed)
         if last_only:
             pdf = pdf.iloc[-1:]
         return pdf[names + list(outputs)]
@@ -154,9 +158,11 @@ def nvi_signal(series: DataFrame) -> DataFrame:
     return _recurrence_stage(base, ("nvi_signal",)).select(*SERIES_KEY, "bar_ts", "nvi_signal")
 
 
-def ema(series: DataFrame, length: int) -> DataFrame:
+def ema(series: DataFrame, length: int, seed: str = "mean") -> DataFrame:
+    """EMA of close per bar; ``seed`` is "mean" (first n closes) or "first"."""
     base = series.select(*SERIES_KEY, "bar_ts", "close")
-    return _recurrence_stage(base, ("ema",), ema_length=length).select(*SERIES_KEY, "bar_ts", "ema")
+    out = _recurrence_stage(base, ("ema",), ema_length=length, ema_seed=seed)
+    return out.select(*SERIES_KEY, "bar_ts", "ema")
 
 
 def macd(series: DataFrame) -> DataFrame:

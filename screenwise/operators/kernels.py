@@ -16,16 +16,21 @@ import numpy as np
 from screenwise import config
 
 
-def ema(x: np.ndarray, n: int) -> np.ndarray:
-    """EMA(n): NaN before the n-th non-missing input, the mean of the first n
-    non-missing inputs at it, then ``e += 2 / (n + 1) * (x - e)``.
+def ema(x: np.ndarray, n: int, seed: str = "mean") -> np.ndarray:
+    """EMA(n): NaN before the n-th non-missing input, the seed at it, then
+    ``e += 2 / (n + 1) * (x - e)``.
 
+    ``seed="mean"`` (the default) seeds with the mean of the first n inputs;
+    ``seed="first"`` starts the recurrence at the first input instead, the
+    other common convention, and still reports values from the n-th input on.
     A missing input after the seed carries the previous value forward.
     """
+    if seed not in ("mean", "first"):
+        raise ValueError(f"unknown EMA seed {seed!r}")
     values = np.asarray(x, dtype=float).tolist()
     out = [math.nan] * len(values)
     alpha = 2.0 / (n + 1)
-    seed: list[float] = []
+    window: list[float] = []
     e = math.nan
     seeded = False
     for i, v in enumerate(values):
@@ -34,9 +39,12 @@ def ema(x: np.ndarray, n: int) -> np.ndarray:
                 out[i] = e
             continue
         if not seeded:
-            seed.append(v)
-            if len(seed) == n:
-                e = float(np.mean(seed))
+            window.append(v)
+            if seed == "first":
+                e = v if len(window) == 1 else e + alpha * (v - e)
+            if len(window) == n:
+                if seed == "mean":
+                    e = float(np.mean(window))
                 seeded = True
                 out[i] = e
             continue

@@ -44,6 +44,24 @@ def extend_universe(universe: DataFrame, extras=config.EXTRA_TICKERS) -> DataFra
     return universe.unionByName(missing)
 
 
+def read_listing(spark: SparkSession, listing_path: str) -> DataFrame:
+    """The listing as (symbol, ...), from Parquet or from a CSV with a header row.
+
+    A CSV listing, as exchanges publish it, names the column ``Symbol``; only
+    that column is read, as a string. Raises when there is no symbol column.
+    """
+    if listing_path.lower().endswith(".csv"):
+        header = spark.read.option("header", True).option("inferSchema", False).csv(listing_path)
+        names = {c.lower(): c for c in header.columns}
+        if "symbol" not in names:
+            raise ValueError(f"listing {listing_path} has no Symbol column")
+        return header.select(F.col(f"`{names['symbol']}`").cast("string").alias("symbol"))
+    found = spark.read.parquet(listing_path).schema
+    if "symbol" not in found.fieldNames():
+        raise ValueError(f"listing {listing_path} has no symbol column")
+    return spark.read.schema(schemas.INSTRUMENTS).parquet(listing_path)
+
+
 @dataclass
 class Universe:
     tickers: DataFrame
@@ -58,16 +76,12 @@ def load_universe(
 ) -> Universe:
     """Universe from the listing file, or the fallback list when it cannot be read.
 
-    The listing counts as unreadable when the path is missing, its footer cannot
-    be parsed, or it has no ``symbol`` column. A readable listing with no usable
-    rows does not trigger the fallback.
+    The listing (Parquet, or CSV with a ``Symbol`` header) counts as unreadable
+    when the path is missing, cannot be parsed, or has no symbol column. A
+    readable listing with no usable rows does not trigger the fallback.
     """
     try:
-        found = spark.read.parquet(listing_path).schema
-        if "symbol" not in found.fieldNames():
-            raise ValueError(f"listing {listing_path} has no symbol column")
-        listing = spark.read.schema(schemas.INSTRUMENTS).parquet(listing_path)
-        base = scan_universe(listing)
+        base = scan_universe(read_listing(spark, listing_path))
         used_fallback = False
     except Exception as exc:
         log.warning("universe listing unreadable (%s); using the fallback tickers", exc)

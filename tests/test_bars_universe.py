@@ -150,3 +150,15 @@ def test_wide_layout_round_trip(spark, sep):
     )
     got = src_bars.normalize_bar_columns(wide, sep=sep).collect()
     assert [(r.symbol, r.close, r.volume) for r in got] == [("A.NS", 1.5, 10)]
+
+
+def test_csv_listing_uses_symbol_header(spark, tmp_path):
+    path = tmp_path / "listing.csv"
+    path.write_text("Company Name,Industry,Symbol,Series\nAlpha Ltd,X, alpha ,EQ\nBeta Ltd,Y,BETA,EQ\n")
+    result = uni.load_universe(spark, str(path))
+    assert not result.used_fallback
+    got = sorted(r.ticker for r in result.tickers.collect())
+    assert got == ["ALPHA.NS", "BETA.NS", "GOLDBEES.NS", "SILVERBEES.NS"]
+    bad = tmp_path / "bad.csv"
+    bad.write_text("Name,Industry\nAlpha Ltd,X\n")
+    assert uni.load_universe(spark, str(bad)).used_fallback

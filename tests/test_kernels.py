@@ -67,3 +67,11 @@ def test_all_metrics_unit_case_rounded():
     got = [close[-1]] + [m[k][-1] for k in kernels.METRICS]
     rounded = [float(np.rint(x * 100) / 100) for x in got]
     assert rounded == [114.95, 0.18, 0.39, 21.51, 47.09, 36.98, 40.58, 97.93, 98.51]
+
+
+def test_ema_first_value_seed():
+    out = _nan_list(kernels.ema(np.array([1, 2, 3, 4.0]), 3, seed="first"))
+    assert out[:2] == [None, None]
+    assert out[2] == pytest.approx(1 + 0.5 * (2 - 1) + 0.5 * (3 - 1.5))
+    with pytest.raises(ValueError):
+        kernels.ema(np.array([1.0]), 3, seed="median")
