@@ -69,20 +69,32 @@ def signal_records(series: DataFrame, trade_date: Column) -> DataFrame:
 
 
 def run_summary(universe: DataFrame, rejects: DataFrame, records: DataFrame) -> DataFrame:
-    """One row: symbols, usable series per timeframe, quarantined, records, written."""
-    spark = universe.sparkSession
-    symbols = universe.select(F.count(F.lit(1))).scalar()
-    rej_daily = rejects.select(F.count_if(F.col("timeframe") == config.DAILY)).scalar()
-    rej_intra = rejects.select(F.count_if(F.col("timeframe") == config.INTRADAY)).scalar()
-    quarantined = rejects.select(F.count(F.lit(1))).scalar()
-    n_records = records.select(F.count(F.lit(1))).scalar()
-    return spark.range(1).select(
-        symbols.cast("long").alias("symbols"),
-        (symbols - rej_daily).cast("long").alias("daily_usable"),
-        (symbols - rej_intra).cast("long").alias("intraday_usable"),
-        quarantined.cast("long").alias("quarantined"),
-        n_records.cast("long").alias("records"),
-        (n_records > 0).alias("written"),
+    """One row: symbols, usable series per timeframe, quarantined, records, written.
+
+    The three inputs are tagged and unioned, then counted in one aggregation
+    (exactly one row, also when all are empty).
+    """
+    no_tf = F.lit(None).cast("string")
+    tagged = (
+        universe.select(F.lit("u").alias("k"), no_tf.alias("tf"))
+        .unionByName(rejects.select(F.lit("q").alias("k"), F.col("timeframe").alias("tf")))
+        .unionByName(records.select(F.lit("r").alias("k"), no_tf.alias("tf")))
+    )
+    k, tf = F.col("k"), F.col("tf")
+    counts = tagged.agg(
+        F.count_if(k == "u").alias("symbols"),
+        F.count_if((k == "q") & (tf == config.DAILY)).alias("rej_daily"),
+        F.count_if((k == "q") & (tf == config.INTRADAY)).alias("rej_intra"),
+        F.count_if(k == "q").alias("quarantined"),
+        F.count_if(k == "r").alias("records"),
+    )
+    return counts.select(
+        F.col("symbols").cast("long"),
+        (F.col("symbols") - F.col("rej_daily")).cast("long").alias("daily_usable"),
+        (F.col("symbols") - F.col("rej_intra")).cast("long").alias("intraday_usable"),
+        F.col("quarantined").cast("long"),
+        F.col("records").cast("long"),
+        (F.col("records") > 0).alias("written"),
     )
 
 

@@ -162,3 +162,17 @@ def test_csv_listing_uses_symbol_header(spark, tmp_path):
     bad = tmp_path / "bad.csv"
     bad.write_text("Name,Industry\nAlpha Ltd,X\n")
     assert uni.load_universe(spark, str(bad)).used_fallback
+
+
+def test_run_summary_one_row_even_when_empty(spark):
+    from screenwise.plans.daily_scan import run_summary
+
+    universe = spark.createDataFrame([("A.NS",), ("B.NS",)], "ticker string")
+    rejects = spark.createDataFrame([("B.NS", "1d", "no_bars", 0), ("B.NS", "15m", "no_bars", 0)],
+                                    "ticker string, timeframe string, reason string, bars long")
+    records = spark.createDataFrame([], "ticker string")
+    row = run_summary(universe, rejects, records).collect()
+    assert [tuple(r) for r in row] == [(2, 1, 1, 2, 0, False)]
+    empty = spark.createDataFrame([], "ticker string")
+    none = run_summary(empty, rejects.limit(0), empty).collect()
+    assert [tuple(r) for r in none] == [(0, 0, 0, 0, 0, False)]
