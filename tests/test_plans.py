@@ -51,3 +51,18 @@ def test_snapshot_prunes_signal_partitions(spark, sf0001):
 def test_top_k_is_planned_as_limit(spark, sf0001):
     text = plan(jobs.top_buy(spark, sf0001))
     assert "TakeOrderedAndProject" in text
+
+
+@pytest.mark.parametrize("name", ["scan_daily_bars", "resample_daily_bars", "index_daily_closes"])
+def test_results_do_not_depend_on_session_time_zone(spark, sf0001, name):
+    from compare import same_rows
+
+    original = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = [tuple(r) for r in getattr(jobs, name)(spark, sf0001).collect()]
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        local = [tuple(r) for r in getattr(jobs, name)(spark, sf0001).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", original)
+    assert same_rows(utc, local)[0]
