@@ -14,7 +14,10 @@ State (all partitioned by bucket date):
 * ``bars``: OHLCV per (symbol, bucket). Buckets touched by a micro-batch are
   recomputed from the stored counted trades, which keeps volumes exact under
   replays.
-* late trades are the ``trades`` rows with status ``late``.
+* ``late``: the side table of late trades, by bucket date and micro-batch.
+* ``emitted``: each bar once, in the micro-batch whose newest arrival passes
+  the bar's end plus the allowance. Arrivals come in order, so a trade for a
+  bar already emitted is late and never changes it.
 """
 
 from __future__ import annotations
@@ -51,6 +54,14 @@ def bars_path(location: str) -> str:
     return f"{location.rstrip('/')}/bars"
 
 
+def late_path(location: str) -> str:
+    return f"{location.rstrip('/')}/late"
+
+
+def emitted_path(location: str) -> str:
+    return f"{location.rstrip('/')}/emitted"
+
+
 def classify(trades: DataFrame, allowance_minutes: int) -> DataFrame:
     """Earliest copy per trade with its bucket and status: counted, late or invalid."""
     first = trd.dedupe_trades(trades)
@@ -76,6 +87,7 @@ def apply_trades(spark: SparkSession, rows: DataFrame, epoch: int, location: str
     written = _rewrite_epoch(spark, fresh, trades_path(location))
     if not written:
         return
+    _rewrite_epoch(spark, fresh.where(F.col("status") == "late"), late_path(location))
     stored = read_or_empty(spark, trades_path(location), _schema(spark, STORED_TRADES))
     mine = stored.where(F.col("epoch") == epoch)
     touched = mine.where(F.col("status") == "counted").select("symbol", "bar_ts", "bucket_date").distinct()
@@ -91,6 +103,19 @@ def apply_trades(spark: SparkSession, rows: DataFrame, epoch: int, location: str
         touched, ["symbol", "bar_ts", "bucket_date"], "left_anti"
     )
     rewrite_partitions(spark, kept.unionByName(rebuilt), bars_path(location), "bucket_date")
+    _emit(spark, location, epoch, allowance_minutes)
+
+
+def _emit(spark: SparkSession, location: str, epoch: int, allowance_minutes: int) -> None:
+    """Write the bars whose allowance passed with this micro-batch's arrivals."""
+    stored = read_or_empty(spark, trades_path(location), _schema(spark, STORED_TRADES))
+    before = stored.where(F.col("epoch") < epoch).select(F.max("ingest_ts")).scalar()
+    now = stored.where(F.col("epoch") <= epoch).select(F.max("ingest_ts")).scalar()
+    closes_at = F.unix_micros("bar_ts") + F.lit(MICROS_PER_15M + allowance_minutes * 60_000_000)
+    after_before = F.coalesce(closes_at > F.unix_micros(before), F.lit(True))
+    bars = read_or_empty(spark, bars_path(location), _schema(spark, BARS))
+    final = bars.where(after_before & (closes_at <= F.unix_micros(now))).withColumn("epoch", F.lit(epoch).cast("long"))
+    _rewrite_epoch(spark, final, emitted_path(location))
 
 
 def _rewrite_epoch(spark: SparkSession, fresh: DataFrame, path: str) -> bool:
@@ -112,17 +137,15 @@ def read_bars(spark: SparkSession, location: str) -> DataFrame:
 
 
 def late_trades(spark: SparkSession, location: str) -> DataFrame:
-    stored = read_or_empty(spark, trades_path(location), _schema(spark, STORED_TRADES))
-    return stored.where(F.col("status") == "late").select(*trd.TRADE_COLUMNS, "bar_ts")
+    """The side table of late trades."""
+    late = read_or_empty(spark, late_path(location), _schema(spark, STORED_TRADES))
+    return late.select(*trd.TRADE_COLUMNS, "bar_ts")
 
 
-def emitted_bars(spark: SparkSession, location: str,
-                 allowance_minutes: int = config.LATE_TRADE_ALLOWANCE_MINUTES) -> DataFrame:
-    """Bars whose allowance has passed by the newest arrival seen so far."""
-    stored = read_or_empty(spark, trades_path(location), _schema(spark, STORED_TRADES))
-    newest = stored.select(F.max("ingest_ts")).scalar()
-    closes_at = F.unix_micros("bar_ts") + F.lit(MICROS_PER_15M + allowance_minutes * 60_000_000)
-    return read_bars(spark, location).where(closes_at <= F.unix_micros(newest))
+def emitted_bars(spark: SparkSession, location: str) -> DataFrame:
+    """Bars emitted so far (each once), with the micro-batch that emitted them."""
+    schema = _schema(spark, BARS + ", epoch long")
+    return read_or_empty(spark, emitted_path(location), schema).drop("bucket_date")
 
 
 def start_trade_bars(

@@ -160,6 +160,11 @@ def test_stream_trade_bars_applies_allowance_and_restarts(spark, tmp_path):
     assert same_rows([tuple(r) for r in got], pandas_bars(rows, on_time))[0]
     late = trade_bars.late_trades(spark, location).collect()
     assert [r.trade_id for r in late] == [7]
+    # The newest stored arrival is 05:20 (the 06:00 re-send is dropped), so bars
+    # whose allowance ends by then are emitted, each once.
+    emitted = trade_bars.emitted_bars(spark, location).collect()
+    keys = [(r.symbol, r.bar_ts.hour, r.bar_ts.minute) for r in emitted]
+    assert sorted(keys) == [("A.NS", 3, 30), ("A.NS", 3, 45), ("B.NS", 4, 0)]
 
 
 def test_stream_index_panel_equals_batch(spark, sf001):
