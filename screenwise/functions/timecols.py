@@ -85,3 +85,25 @@ def date_literal(value: dt.date | str) -> Column:
     if isinstance(value, str):
         value = dt.date.fromisoformat(value)
     return F.lit(value).cast("date")
+
+
+def add_months_py(day: dt.date, months: int) -> dt.date:
+    """Calendar month arithmetic with Spark's clamping (31 Mar - 1 month = 28/29 Feb)."""
+    total = day.year * 12 + (day.month - 1) + months
+    year, month = divmod(total, 12)
+    month += 1
+    first_next = dt.date(year + (month == 12), month % 12 + 1, 1)
+    last_day = (first_next - dt.timedelta(days=1)).day
+    return dt.date(year, month, min(day.day, last_day))
+
+
+def local_midnight_py(day: dt.date) -> dt.datetime:
+    """The UTC instant at which a local calendar date starts."""
+    start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+    return start - dt.timedelta(seconds=LOCAL_OFFSET_SECONDS)
+
+
+def minus_months_utc_py(instant: dt.datetime, months: int) -> dt.datetime:
+    instant = utc_instant(instant)
+    day = add_months_py(instant.date(), -months)
+    return dt.datetime.combine(day, instant.timetz())

@@ -13,7 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screenwise import config
-from screenwise.functions.timecols import date_literal, local_date, minus_months_utc, ts_literal
+from screenwise.functions.timecols import (
+    add_months_py,
+    local_date,
+    local_midnight_py,
+    minus_months_utc,
+    minus_months_utc_py,
+    ts_literal,
+    utc_instant,
+)
 from screenwise.sources.schemas import BAR_FIELDS, PRICE_BARS
 
 BAR_KEY = ("symbol", "interval", "bar_ts")
@@ -49,12 +57,33 @@ def latest_intraday_ts(bars: DataFrame) -> Column:
     return bars.where(F.col("interval") == config.INTRADAY).select(F.max("bar_ts")).scalar()
 
 
-def _as_of_date(bars: DataFrame, as_of: dt.date | str | None) -> Column:
-    return latest_daily_date(bars) if as_of is None else date_literal(as_of)
+def resolve_daily_as_of(bars: DataFrame, as_of: dt.date | str | None) -> dt.date | None:
+    """The daily as-of date: given, or the newest local date of any daily bar.
+
+    Resolving it first (one aggregate over two pruned columns) lets the scan
+    filter ``bar_ts`` with literal bounds, which Parquet uses to skip row groups.
+    """
+    if as_of is not None:
+        return as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of)
+    row = bars.where(F.col("interval") == config.DAILY).select(F.max(local_date("bar_ts"))).first()
+    return row[0]
+
+
+def resolve_intraday_as_of(bars: DataFrame, as_of: dt.datetime | str | None) -> dt.datetime | None:
+    """The 15-minute as-of instant: given, or the newest 15-minute bar start."""
+    if as_of is not None:
+        return utc_instant(as_of)
+    row = bars.where(F.col("interval") == config.INTRADAY).select(F.unix_micros(F.max("bar_ts"))).first()
+    if row[0] is None:
+        return None
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=row[0])
 
 
-def _as_of_ts(bars: DataFrame, as_of: dt.datetime | str | None) -> Column:
-    return latest_intraday_ts(bars) if as_of is None else ts_literal(as_of)
+def daily_ts_bounds(as_of: dt.date, months: int = config.DAILY_LOOKBACK_MONTHS) -> Column:
+    """bar_ts bounds equivalent to the local-date window, as pushable literals."""
+    first_day = add_months_py(as_of, -months) + dt.timedelta(days=1)
+    end = local_midnight_py(as_of + dt.timedelta(days=1))
+    return (F.col("bar_ts") >= ts_literal(local_midnight_py(first_day))) & (F.col("bar_ts") < ts_literal(end))
 
 
 def daily_window(trade_date: Column, as_of: Column, months: int = config.DAILY_LOOKBACK_MONTHS) -> Column:
@@ -70,26 +99,31 @@ def intraday_window(bar_ts: Column, as_of: Column, months: int = config.INTRADAY
 def scan_daily_bars(raw_bars: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
     """Resolved daily bars of the trailing three years up to ``as_of``.
 
-    ``as_of`` defaults to the newest local date of any daily bar. Incomplete
-    bars are kept; ``drop_incomplete_bars`` removes them.
+    ``as_of`` defaults to the newest local date of any daily bar. The window
+    is applied before resolving re-downloads, as literal ``bar_ts`` bounds the
+    Parquet scan can use. Incomplete bars are kept; ``drop_incomplete_bars``
+    removes them.
     """
+    day = resolve_daily_as_of(raw_bars, as_of)
     daily = raw_bars.where(F.col("interval") == config.DAILY)
+    if day is None:
+        daily = daily.where(F.lit(False))
+    else:
+        daily = daily.where(daily_ts_bounds(day))
     resolved = dedupe_bars(daily).withColumn("trade_date", local_date("bar_ts"))
-    bound = _as_of_date(raw_bars, as_of)
-    return resolved.where(daily_window(F.col("trade_date"), bound)).select(
-        "symbol", "trade_date", "bar_ts", *BAR_FIELDS
-    )
+    return resolved.select("symbol", "trade_date", "bar_ts", *BAR_FIELDS)
 
 
 def scan_intraday_bars(raw_bars: DataFrame, as_of: dt.datetime | str | None = None) -> DataFrame:
     """Resolved 15-minute bars of the trailing calendar month up to ``as_of``."""
+    instant = resolve_intraday_as_of(raw_bars, as_of)
     intraday = raw_bars.where(F.col("interval") == config.INTRADAY)
-    bound = _as_of_ts(raw_bars, as_of)
-    return (
-        dedupe_bars(intraday)
-        .where(intraday_window(F.col("bar_ts"), bound))
-        .select("symbol", "bar_ts", *BAR_FIELDS)
-    )
+    if instant is None:
+        intraday = intraday.where(F.lit(False))
+    else:
+        lower = minus_months_utc_py(instant, config.INTRADAY_LOOKBACK_MONTHS)
+        intraday = intraday.where((F.col("bar_ts") > ts_literal(lower)) & (F.col("bar_ts") <= ts_literal(instant)))
+    return dedupe_bars(intraday).select("symbol", "bar_ts", *BAR_FIELDS)
 
 
 def is_complete(prefix: str = "") -> Column:

@@ -35,6 +35,7 @@ def test_bar_scan_pushes_interval_filter_and_prunes_columns(spark, sf0001):
     df = jobs.scan_daily_bars(spark, sf0001)
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(interval,1d)" in text
+    assert "GreaterThanOrEqual(bar_ts" in text and "LessThan(bar_ts" in text
     narrow = jobs.index_daily_closes(spark, sf0001)
     assert "ingest_ts" not in narrow._jdf.queryExecution().executedPlan().toString().split("ReadSchema")[1]
 
