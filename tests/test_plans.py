@@ -32,8 +32,12 @@ def test_indicator_stage_keeps_partitioning(spark, sf0001):
 
 
 def test_bar_scan_pushes_interval_filter_and_prunes_columns(spark, sf0001):
-    df = jobs.scan_daily_bars(spark, sf0001)
-    text = df._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        df = jobs.scan_daily_bars(spark, sf0001)
+        text = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "EqualTo(interval,1d)" in text
     assert "GreaterThanOrEqual(bar_ts" in text and "LessThan(bar_ts" in text
     narrow = jobs.index_daily_closes(spark, sf0001)
