@@ -50,10 +50,6 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     return builder.getOrCreate()
 
 
-def run_id() -> str:
-    return uuid.uuid4().hex
-
-
 _SHIPPED: set[int] = set()
 
 
