@@ -5,11 +5,11 @@ date in (D - 3 years, D] and the 15-minute cut is bars in (E - 1 month, E],
 where E is the newest 15-minute bar at or before the end of day D. Each cut is
 cleaned, gated and computed on its own, so NVI restarts at 100 in every cut.
 
-Execution: one grouped pandas stage per ticker (both timeframes of one ticker,
-bounded by its history). Inside a group, cuts that start on the same bar share
-one pass of the recurrences, and each cut reads its values at its own last bar;
-work is O(distinct window starts x window) per ticker instead of one full
-recomputation per date. The date calendar (one row per trading day, bounded by
+Execution: one grouped pandas stage per (ticker, block of consecutive trading
+dates), each group holding only the bars its cuts can reach. Inside a group,
+cuts that start on the same bar share one pass of the recurrences, and each
+cut reads its values at its own last bar; work is O(distinct window starts x
+window) per group instead of one full recomputation per date. The date calendar (one row per trading day, bounded by
 the calendar, not by data volume) is computed in Spark and shipped to the tasks
 with the function.
 """
@@ -108,33 +108,76 @@ def _values_at_cuts(keys: np.ndarray, close: np.ndarray, volume: np.ndarray, lo:
     return result
 
 
-def signal_backfill(raw_bars: DataFrame, universe: DataFrame, min_bars: int = config.MIN_BARS) -> DataFrame:
-    """Rounded signal records for every (ticker, trading date) whose cuts are usable."""
+def _block_bounds(lo: np.ndarray, hi: np.ndarray, block: int) -> tuple[list[int], list[int]]:
+    """Per block of consecutive dates: the key range its cuts can reach.
+
+    Both bounds grow with the date, and neighbouring cuts overlap, so the
+    union of a block's cuts lies within (first cut's lower bound, last cut's
+    upper bound]. A superset is harmless: each cut is re-selected exactly.
+    """
+    n = len(lo)
+    starts = range(0, n, block)
+    return [int(lo[i]) for i in starts], [int(hi[min(n, i + block) - 1]) for i in starts]
+
+
+def signal_backfill(
+    raw_bars: DataFrame,
+    universe: DataFrame,
+    min_bars: int = config.MIN_BARS,
+    block_days: int = 63,
+) -> DataFrame:
+    """Rounded signal records for every (ticker, trading date) whose cuts are usable.
+
+    Work is grouped by (ticker, block of ``block_days`` consecutive trading
+    dates). Each bar is sent to every block whose cuts can include it, so a
+    group holds at most the lookback plus one block of bars, however long a
+    ticker's history and however large its share of the data. Daily bars are
+    copied to about (36 months / block) blocks; 15-minute bars to one or two.
+    """
     spark: SparkSession = raw_bars.sparkSession
     ship_package(spark)
     calendar = cut_calendar(raw_bars).orderBy("d_day")
     n_days = calendar.count()
     if n_days > MAX_CALENDAR_DAYS:
         raise ValueError(f"calendar of {n_days} days exceeds {MAX_CALENDAR_DAYS}")
+    if n_days == 0:
+        return spark.createDataFrame([], _OUT)
     cal = calendar.toPandas()
     d_day = cal["d_day"].to_numpy(dtype=np.int64)
     lo_day = cal["lo_day"].to_numpy(dtype=np.int64)
     e_us = cal["e_us"].to_numpy(dtype=np.int64)
     lo_us = cal["lo_us"].to_numpy(dtype=np.int64)
+    daily_lo, daily_hi = _block_bounds(lo_day, d_day, block_days)
+    intra_lo, intra_hi = _block_bounds(lo_us, e_us, block_days)
+    n_blocks = len(daily_lo)
 
     bars = src_bars.restrict_to_universe(src_bars.dedupe_bars(raw_bars), universe).where(src_bars.is_complete())
+    is_daily = F.col("interval") == config.DAILY
     series = bars.select(
         F.col("symbol").alias("ticker"),
         F.col("interval").alias("timeframe"),
-        F.when(F.col("interval") == config.DAILY, F.unix_date(local_date("bar_ts")))
+        F.when(is_daily, F.unix_date(local_date("bar_ts")).cast("long"))
         .otherwise(F.unix_micros("bar_ts"))
         .alias("key"),
         F.col("adj_close").alias("close"),
         F.col("volume").cast("double").alias("volume"),
     )
 
-    def per_ticker(pdf: pd.DataFrame) -> pd.DataFrame:
+    def literal_array(values: list[int]):
+        return F.array(*[F.lit(v).cast("long") for v in values])
+
+    lo_arr = F.when(F.col("timeframe") == config.DAILY, literal_array(daily_lo)).otherwise(literal_array(intra_lo))
+    hi_arr = F.when(F.col("timeframe") == config.DAILY, literal_array(daily_hi)).otherwise(literal_array(intra_hi))
+    blocks = F.filter(
+        F.sequence(F.lit(0), F.lit(n_blocks - 1)),
+        lambda k: (F.element_at(lo_arr, k + 1) < F.col("key")) & (F.col("key") <= F.element_at(hi_arr, k + 1)),
+    )
+    routed = series.withColumn("block", F.explode(blocks))
+
+    def per_block(pdf: pd.DataFrame) -> pd.DataFrame:
         ticker = pdf["ticker"].iloc[0]
+        first = int(pdf["block"].iloc[0]) * block_days
+        last = min(len(d_day), first + block_days)
         parts = {}
         for tf in config.TIMEFRAMES:
             part = pdf[pdf["timeframe"] == tf].sort_values("key")
@@ -143,19 +186,22 @@ def signal_backfill(raw_bars: DataFrame, universe: DataFrame, min_bars: int = co
                 part["close"].to_numpy(dtype=float),
                 part["volume"].to_numpy(dtype=float),
             )
-        daily = _values_at_cuts(*parts[config.DAILY], lo_day, d_day, _daily_values, min_bars)
-        intra = _values_at_cuts(*parts[config.INTRADAY], lo_us, e_us, _intraday_values, min_bars)
+        days = d_day[first:last]
+        daily = _values_at_cuts(*parts[config.DAILY], lo_day[first:last], days, _daily_values, min_bars)
+        intra = _values_at_cuts(
+            *parts[config.INTRADAY], lo_us[first:last], e_us[first:last], _intraday_values, min_bars
+        )
         rows = []
-        for i in range(len(d_day)):
+        for i in range(len(days)):
             if daily[i] is None or intra[i] is None:
                 continue
             rec = {**daily[i], **intra[i]}
-            rows.append([ticker, *[rec[m] for m in METRIC_COLUMNS], int(d_day[i])])
+            rows.append([ticker, *[rec[m] for m in METRIC_COLUMNS], int(days[i])])
         out = pd.DataFrame(rows, columns=["ticker", *METRIC_COLUMNS, "d_day"])
         out["trade_date"] = pd.to_datetime(out["d_day"].astype("int64"), unit="D").dt.date
         return out.drop(columns=["d_day"])
 
-    records = series.groupBy("ticker").applyInPandas(per_ticker, _OUT)
+    records = routed.groupBy("ticker", "block").applyInPandas(per_block, _OUT)
     return records.select(
         "ticker", *[round_metric(nan_to_null(m)).alias(m) for m in METRIC_COLUMNS], "trade_date"
     )

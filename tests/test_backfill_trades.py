@@ -4,6 +4,7 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from compare import same_rows
@@ -77,12 +78,18 @@ def brute_force(rows):
     return out
 
 
-def test_backfill_matches_brute_force(spark):
+@pytest.fixture(scope="module")
+def built_bars():
     rows = build_bars()
+    return rows, brute_force(rows)
+
+
+@pytest.mark.parametrize("block_days", [1, 4, 63])
+def test_backfill_matches_brute_force(spark, built_bars, block_days):
+    rows, want = built_bars
     raw = spark.createDataFrame(rows, schemas.PRICE_BARS)
     universe = spark.createDataFrame([("AAA.NS",), ("BBB.NS",), ("CCC.NS",)], "ticker string")
-    got = backfill.signal_backfill(raw, universe).collect()
-    want = brute_force(rows)
+    got = backfill.signal_backfill(raw, universe, block_days=block_days).collect()
     assert len(want) > 0
     ok, a, b = same_rows([tuple(r) for r in got], want, digits=9)
     assert ok, (a, b)
