@@ -295,7 +295,7 @@ def screen_dashboard(spark: SparkSession, d: str) -> DataFrame:
     return scr.screen_picks(_snapshot(spark, d))
 
 
-def busiest_symbol(trades: DataFrame):
+def _busiest_symbol(trades: DataFrame):
     """Scalar subquery: the symbol with the most trade rows (ties by symbol)."""
     counts = trades.groupBy("symbol").agg(F.count(F.lit(1)).alias("n"))
     return counts.orderBy(F.col("n").desc(), F.col("symbol")).limit(1).select("symbol").scalar()
@@ -304,7 +304,7 @@ def busiest_symbol(trades: DataFrame):
 def lookup_ticker(spark: SparkSession, d: str) -> DataFrame:
     """The snapshot row of the most traded symbol."""
     snap = _snapshot(spark, d)
-    return snap.where(F.col("ticker") == busiest_symbol(read_table(spark, d, "trades")))
+    return snap.where(F.col("ticker") == _busiest_symbol(read_table(spark, d, "trades")))
 
 
 def market_health(spark: SparkSession, d: str) -> DataFrame:
