@@ -111,3 +111,17 @@ def test_last_bar_keeps_undefined_values(spark):
     df = build_series(spark, {("S.NS", "1d"): (np.linspace(1, 2, 10), np.arange(10))})
     row = ind.last_bar(ind.indicator_series(df)).first()
     assert row.macd is None and row.nvi == 100.0 and not math.isnan(row.close)
+
+
+def test_jvm_window_stoch_rsi_matches_stage(sample):
+    _, df = sample
+    base = df.select("ticker", "timeframe", "bar_ts", "close")
+    staged = ind._recurrence_stage(base, ("rsi_14", "stoch_k", "stoch_d")).toPandas()
+    windowed = ind.with_stoch_rsi(ind._recurrence_stage(base, ("rsi_14",))).toPandas()
+    key = ["ticker", "timeframe", "bar_ts"]
+    merged = staged.merge(windowed, on=key, suffixes=("_np", "_jvm"))
+    assert len(merged) == len(staged)
+    for c in ("stoch_k", "stoch_d"):
+        a, b = merged[f"{c}_np"].to_numpy(float), merged[f"{c}_jvm"].to_numpy(float)
+        assert np.array_equal(np.isnan(a), np.isnan(b))
+        assert np.allclose(a[~np.isnan(a)], b[~np.isnan(b)], rtol=1e-12, atol=1e-12)
