@@ -57,9 +57,11 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per SparkContext).
 
     Grouped pandas functions are pickled by reference; executors on a cluster
-    need the package on their path, so it is zipped and added with
+    need the package on their path. It is zipped in memory, written to the
+    shared scratch folder through the Hadoop file system, and added with
     ``addPyFile``, as ``--py-files`` would.
     """
+    import io
     import zipfile
 
     sc = spark.sparkContext
@@ -67,9 +69,8 @@ def ship_package(spark: SparkSession) -> None:
     if key in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    out_dir = tempfile.mkdtemp(prefix="screenwise-pyfiles-")
-    zip_path = os.path.join(out_dir, "screenwise.zip")
-    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _dirs, files in os.walk(pkg_dir):
             if "__pycache__" in folder:
                 continue
@@ -77,5 +78,13 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc.addPyFile(zip_path)
+    target = f"{new_location(spark, 'pyfiles')}/screenwise.zip"
+    jvm = sc._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(target)
+    out = hpath.getFileSystem(sc._jsc.hadoopConfiguration()).create(hpath, False)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(key)
