@@ -123,3 +123,12 @@ def test_labels_and_text(spark):
     assert texts == {"A": "₹100.0", "B": "₹2345.5", "C": None, "D": "₹12345678.25"}
     assert scr.snapshot_label(df).first().label == "Cloud Vault - 2026-11-30"
     assert scr.snapshot_label(spark.createDataFrame([], schemas.SIGNALS)).count() == 0
+
+
+def test_invalid_regex_is_an_error(spark):
+    import pytest
+
+    snap = scr.latest_snapshot(signals(spark, [buy_row("TCS.NS", 1)]))
+    with pytest.raises(Exception):
+        scr.search_tickers(snap, "tcs[").collect()
+    assert tickers(scr.search_tickers_literal(snap, "tcs[")) == []
