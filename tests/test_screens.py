@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from screenwise.operators import screens as scr
 from screenwise.sources import schemas
 
@@ -126,8 +128,6 @@ def test_labels_and_text(spark):
 
 
 def test_invalid_regex_is_an_error(spark):
-    import pytest
-
     snap = scr.latest_snapshot(signals(spark, [buy_row("TCS.NS", 1)]))
     with pytest.raises(Exception):
         scr.search_tickers(snap, "tcs[").collect()
