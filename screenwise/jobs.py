@@ -442,8 +442,7 @@ def signal_backfill(spark: SparkSession, d: str) -> DataFrame:
 
 def intraday_metrics_from_trades(spark: SparkSession, d: str) -> DataFrame:
     """15-minute snapshot metrics from bars built out of trades."""
-    bars = trd.resample_intraday_bars(read_table(spark, d, "trades"))
-    series = ser.usable_series(trd.trade_bar_series(bars, _universe(spark, d)))
+    series = ser.usable_series(trd.trade_bar_series(read_table(spark, d, "trades"), _universe(spark, d)))
     return ind.series_snapshot(series).drop("timeframe")
 
 

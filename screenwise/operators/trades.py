@@ -57,14 +57,22 @@ def resample_daily_bars(trades: DataFrame) -> DataFrame:
     )
 
 
-def trade_bar_series(bars: DataFrame, universe: DataFrame, months: int = 1) -> DataFrame:
+def trade_bar_series(trades: DataFrame, universe: DataFrame, months: int = 1) -> DataFrame:
     """15-minute trade bars of universe tickers over the trailing month, as series.
 
-    The month ends at the newest such bar (a scalar subquery).
+    The month ends at the newest such bar. A bar's start is the 15-minute
+    floor of its trades' times, so the window is applied to de-duplicated,
+    valid trades before resampling: only the month's trades reach the
+    resampling shuffle. The newest bar is a scalar subquery over the same
+    de-duplicated trades, whose exchange Spark reuses.
     """
-    mine = bars.join(universe.select(F.col("ticker").alias("symbol")), "symbol", "left_semi")
-    newest = mine.select(F.max("bar_ts")).scalar()
-    return mine.where(intraday_window(F.col("bar_ts"), newest, months)).select(
+    mine = valid_trades(dedupe_trades(trades)).join(
+        universe.select(F.col("ticker").alias("symbol")), "symbol", "left_semi"
+    )
+    bucketed = mine.withColumn("bar_ts", floor_15m("ts"))
+    newest = bucketed.select(F.max("bar_ts")).scalar()
+    recent = bucketed.where(intraday_window(F.col("bar_ts"), newest, months))
+    return resample_counted(recent).select(
         F.col("symbol").alias("ticker"),
         F.lit(config.INTRADAY).alias("timeframe"),
         "bar_ts",
