@@ -4,8 +4,9 @@ Stages: universe -> resolved, windowed, complete bars of universe tickers ->
 rejected series (written with reasons) -> per-bar indicators of usable series
 -> last-bar snapshot -> one record per ticker with both timeframes -> merge
 into the signal table (only the touched trade_date partition is rewritten) ->
-run summary. The records are written once to the run folder and read back,
-which cuts the lineage and keeps the indicator stage from running twice.
+run summary. The clean series and the records are each written once to the
+run folder and read back, which cuts the lineage and keeps the bar resolution
+and the indicator stage from running twice.
 """
 
 from __future__ import annotations
@@ -31,10 +32,6 @@ from screenwise.sources.universe import load_universe
 log = logging.getLogger(__name__)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    return fs_exists(spark, path)
-
-
 def universe_series(raw_bars: DataFrame, universe: DataFrame, daily_as_of=None, intraday_as_of=None) -> DataFrame:
     """Clean bars of universe tickers in the long series layout."""
     clean = src_bars.clean_bars(raw_bars, daily_as_of, intraday_as_of)
@@ -108,7 +105,7 @@ class ScanResult:
 
 
 def _read_current(spark: SparkSession, location: str, source: str | None) -> DataFrame:
-    if path_exists(spark, location):
+    if fs_exists(spark, location):
         return store.read_signal_table(spark, location)
     if source is None:
         return spark.createDataFrame([], schemas.SIGNALS)
@@ -129,11 +126,11 @@ def merge_records(
     the records touch are rewritten. An empty batch writes nothing.
     """
     if records.isEmpty():
-        if not path_exists(spark, location):
+        if not fs_exists(spark, location):
             store.initialize_signal_table(spark, _read_current(spark, location, source), location)
         log.info("no signal records produced; table left unchanged")
         return False
-    if not path_exists(spark, location):
+    if not fs_exists(spark, location):
         current = _read_current(spark, location, source)
         store.initialize_signal_table(spark, sig.upsert_signals(current, records, now), location)
         return True
