@@ -149,13 +149,17 @@ def daily_signal_scan(
     trade_date: dt.date | str | None = None,
     now=None,
     only_missing: bool = False,
+    daily_as_of: dt.date | str | None = None,
+    intraday_as_of: dt.datetime | str | None = None,
 ) -> ScanResult:
     """Run the daily scan and merge its records into the signal table at ``location``.
 
     ``run_folder`` (a new, empty location) receives this run's clean series,
     records, rejected series and summary.
     With ``only_missing`` the scan is a restart: tickers that already have a
-    row at ``trade_date`` are neither recomputed nor rewritten.
+    row at ``trade_date`` are neither recomputed nor rewritten. ``daily_as_of``
+    and ``intraday_as_of`` end the lookback windows (default: the newest bars),
+    so a past date's run can be repeated.
     """
     uni = load_universe(spark, listing_path)
     universe = uni.tickers
@@ -165,7 +169,8 @@ def daily_signal_scan(
         current = _read_current(spark, location, signals_source)
         done = current.where(F.col("trade_date") == td).select("ticker")
         universe = universe.join(done, "ticker", "left_anti")
-    universe_series(raw, universe).write.mode("errorifexists").parquet(f"{run_folder}/series")
+    series_rows = universe_series(raw, universe, daily_as_of, intraday_as_of)
+    series_rows.write.mode("errorifexists").parquet(f"{run_folder}/series")
     series = spark.read.parquet(f"{run_folder}/series")
 
     rejects = ser.quarantine_series(universe, series)

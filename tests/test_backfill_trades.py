@@ -182,3 +182,30 @@ def test_stream_index_panel_equals_batch(spark, sf001):
     got = index_panel.read_panel(spark, location).collect()
     want = jobs.label_indices(spark, sf001).collect()
     assert same_rows([tuple(r) for r in got], [tuple(r) for r in want])[0]
+
+
+def test_past_scan_equals_backfill_for_that_date(spark, sf001):
+    from screenwise.plans import daily_scan
+    from screenwise.sources.tables import table_path
+
+    day = dt.date(2026, 11, 27)
+    raw = spark.read.parquet(f"{sf001}/price_bars.parquet")
+    intraday_end = (
+        raw.where((F.col("interval") == "15m") & (F.col("bar_ts") < F.lit("2026-11-27T18:30:00Z").cast("timestamp")))
+        .agg(F.max("bar_ts")).first()[0]
+    )
+    result = daily_scan.daily_signal_scan(
+        spark,
+        listing_path=table_path(sf001, "instruments"),
+        bars_path=table_path(sf001, "price_bars"),
+        location=new_location(spark, "past_scan"),
+        run_folder=new_location(spark, "past_run"),
+        trade_date=day,
+        now="2026-11-28T00:00:00+00:00",
+        daily_as_of=day,
+        intraday_as_of=intraday_end.replace(tzinfo=UTC),
+    )
+    back = jobs.signal_backfill(spark, sf001).where(F.col("trade_date") == day)
+    ok, a, b = same_rows([tuple(r) for r in result.records.collect()], [tuple(r) for r in back.collect()])
+    assert ok, (a, b)
+    assert result.records.count() > 0
