@@ -71,3 +71,13 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf0001, name):
     finally:
         spark.conf.set("spark.sql.session.timeZone", original)
     assert same_rows(utc, local)[0]
+
+
+@pytest.mark.parametrize(
+    "name,partial",
+    [("resample_intraday_bars", "partial_min_by"), ("dedupe_trades", "partial_min_by"),
+     ("dedupe_bars", "partial_max_by"), ("index_daily_closes", "partial_max_by")],
+)
+def test_aggregations_combine_before_shuffle(spark, sf0001, name, partial):
+    text = plan(getattr(jobs, name)(spark, sf0001))
+    assert partial in text
