@@ -19,19 +19,26 @@ def _value_key() -> F.Column:
 def bar_quality_report(raw: DataFrame) -> DataFrame:
     """Per (symbol, interval): raw rows, distinct bars, repeats, revisions and dirt counts.
 
-    The raw rows are hash-partitioned once by (symbol, interval, bar_ts); the
-    distinct-row and per-bar aggregations reuse that partitioning, and the
-    final per-series aggregation runs on one row per bar.
+    Three aggregations, each combining map-side before its shuffle: exact
+    repeats collapse into counted distinct rows, distinct rows into value
+    combinations per bar, combinations into one row per bar. A bar repeated
+    very many times is thus reduced in every map task instead of being sent
+    whole to one.
     """
     key = ["symbol", "interval", "bar_ts"]
-    rows = raw.repartition(*key).withColumn("vkey", _value_key())
+    rows = raw.withColumn("vkey", _value_key())
     distinct_rows = rows.groupBy(*key, "fetched_at", "vkey", *BAR_FIELDS).agg(F.count(F.lit(1)).alias("n"))
-    latest = F.max_by(F.struct(*BAR_FIELDS), F.col("fetched_at")).alias("latest")
-    per_bar = distinct_rows.groupBy(*key).agg(
+    per_combo = distinct_rows.groupBy(*key, "vkey").agg(
         F.sum("n").alias("raw_rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
-        F.count_distinct("vkey").alias("combos"),
-        latest,
+        F.max_by(F.struct(*BAR_FIELDS), F.col("fetched_at")).alias("values"),
+        F.max("fetched_at").alias("fetched_at"),
+    )
+    per_bar = per_combo.groupBy(*key).agg(
+        F.sum("raw_rows").alias("raw_rows"),
+        F.sum("distinct_rows").alias("distinct_rows"),
+        F.count(F.lit(1)).alias("combos"),
+        F.max_by(F.col("values"), F.col("fetched_at")).alias("latest"),
     )
     daily_as_of = src_bars.latest_daily_date(raw)
     intraday_as_of = src_bars.latest_intraday_ts(raw)
