@@ -50,4 +50,5 @@ def _sql(col) -> str:
 
 
 def snapshot_label(date_col, prefix: str) -> Column:
+    """A fixed prefix followed by the date as yyyy-MM-dd."""
     return F.concat(F.lit(prefix), F.date_format(_c(date_col), "yyyy-MM-dd"))

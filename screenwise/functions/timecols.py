@@ -82,6 +82,7 @@ def ts_literal(value: dt.datetime | str) -> Column:
 
 
 def date_literal(value: dt.date | str) -> Column:
+    """A DATE literal from a date or an ISO string."""
     if isinstance(value, str):
         value = dt.date.fromisoformat(value)
     return F.lit(value).cast("date")
@@ -104,6 +105,7 @@ def local_midnight_py(day: dt.date) -> dt.datetime:
 
 
 def minus_months_utc_py(instant: dt.datetime, months: int) -> dt.datetime:
+    """An instant ``months`` calendar months earlier on the UTC calendar (driver-side)."""
     instant = utc_instant(instant)
     day = add_months_py(instant.date(), -months)
     return dt.datetime.combine(day, instant.timetz())

@@ -146,14 +146,17 @@ def indicator_series(series: DataFrame, last_only: bool = False) -> DataFrame:
 
 
 def bar_return(series: DataFrame) -> DataFrame:
+    """One-bar return and volume-fell flag on every bar (JVM windows only)."""
     return with_bar_return(series).select(*SERIES_KEY, "bar_ts", "roc", "volume_fell")
 
 
 def nvi(series: DataFrame) -> DataFrame:
+    """Negative Volume Index on every bar (JVM windows only)."""
     return with_nvi(series).select(*SERIES_KEY, "bar_ts", "nvi")
 
 
 def nvi_signal(series: DataFrame) -> DataFrame:
+    """255-bar EMA of the NVI on every bar."""
     base = with_nvi(series).select(*SERIES_KEY, "bar_ts", "close", "nvi")
     return _recurrence_stage(base, ("nvi_signal",)).select(*SERIES_KEY, "bar_ts", "nvi_signal")
 
@@ -166,16 +169,19 @@ def ema(series: DataFrame, length: int, seed: str = "mean") -> DataFrame:
 
 
 def macd(series: DataFrame) -> DataFrame:
+    """MACD line and signal (12, 26, 9) on every bar."""
     base = series.select(*SERIES_KEY, "bar_ts", "close")
     return _recurrence_stage(base, ("macd", "macd_signal")).select(*SERIES_KEY, "bar_ts", "macd", "macd_signal")
 
 
 def rsi(series: DataFrame) -> DataFrame:
+    """RSI(2) and RSI(14) on every bar."""
     base = series.select(*SERIES_KEY, "bar_ts", "close")
     return _recurrence_stage(base, ("rsi_2", "rsi_14")).select(*SERIES_KEY, "bar_ts", "rsi_2", "rsi_14")
 
 
 def stoch_rsi(series: DataFrame) -> DataFrame:
+    """Stochastic RSI %K and %D on every bar."""
     base = series.select(*SERIES_KEY, "bar_ts", "close")
     rec = _recurrence_stage(base, ("stoch_k", "stoch_d"))
     return rec.select(*SERIES_KEY, "bar_ts", "stoch_k", "stoch_d")

@@ -78,6 +78,7 @@ def rsi(close: np.ndarray, n: int) -> np.ndarray:
 
 def macd(close: np.ndarray, fast: int = config.MACD_FAST, slow: int = config.MACD_SLOW,
          signal: int = config.MACD_SIGNAL) -> tuple[np.ndarray, np.ndarray]:
+    """MACD line (fast EMA - slow EMA) and its signal EMA."""
     line = ema(close, fast) - ema(close, slow)
     return line, ema(line, signal)
 

@@ -44,6 +44,7 @@ def latest_snapshot(signals: DataFrame) -> DataFrame:
 
 
 def alias_snapshot(snapshot: DataFrame) -> DataFrame:
+    """Snapshot rows under the dashboard's display column names."""
     return snapshot.select(*[F.col(c).alias(a) for c, a in DISPLAY_NAMES.items()])
 
 
@@ -53,28 +54,34 @@ def _v(name: str) -> Column:
 
 
 def bullish(k_max: float = config.BUY_K_MAX) -> Column:
+    """BUY condition: low daily %K, 15-minute MACD above signal, daily NVI above signal; NULL or NaN fails."""
     cond = (_v("stoch_k") < k_max) & (_v("macd_black") > _v("macd_red")) & (_v("nvi_black") > _v("nvi_red"))
     return F.coalesce(cond, F.lit(False))
 
 
 def bearish(k_min: float = config.SELL_K_MIN) -> Column:
+    """SELL condition: high daily %K, 15-minute MACD below signal, daily NVI below signal; NULL or NaN fails."""
     cond = (_v("stoch_k") > k_min) & (_v("macd_black") < _v("macd_red")) & (_v("nvi_black") < _v("nvi_red"))
     return F.coalesce(cond, F.lit(False))
 
 
 def bullish_filter(snapshot: DataFrame, k_max: float = config.BUY_K_MAX) -> DataFrame:
+    """Rows meeting every BUY condition."""
     return snapshot.where(bullish(k_max))
 
 
 def bearish_filter(snapshot: DataFrame, k_min: float = config.SELL_K_MIN) -> DataFrame:
+    """Rows meeting every SELL condition."""
     return snapshot.where(bearish(k_min))
 
 
 def side_column(k_max: float = config.BUY_K_MAX, k_min: float = config.SELL_K_MIN) -> Column:
+    """'BUY', 'SELL' or NULL for each row."""
     return F.when(bullish(k_max), F.lit(BUY)).when(bearish(k_min), F.lit(SELL))
 
 
 def verdict_column(side: Column) -> Column:
+    """'REBOUND' for BUY, 'COLLAPSE' for SELL, else NULL."""
     return F.when(side == BUY, F.lit(VERDICT[BUY])).when(side == SELL, F.lit(VERDICT[SELL]))
 
 
@@ -98,14 +105,17 @@ def _top(rows: DataFrame, n: int, descending: bool) -> DataFrame:
 
 
 def top_buy(snapshot: DataFrame, n: int = config.TOP_N, k_max: float = config.BUY_K_MAX) -> DataFrame:
+    """The ``n`` BUY rows with the lowest %K (ties by ticker), ranked."""
     return _top(bullish_filter(snapshot, k_max), n, descending=False)
 
 
 def top_sell(snapshot: DataFrame, n: int = config.TOP_N, k_min: float = config.SELL_K_MIN) -> DataFrame:
+    """The ``n`` SELL rows with the highest %K (ties by ticker), ranked."""
     return _top(bearish_filter(snapshot, k_min), n, descending=True)
 
 
 def rank_screen(snapshot: DataFrame, n: int = config.TOP_N) -> DataFrame:
+    """Side, rank and ticker of every pick on both sides."""
     buys = top_buy(snapshot, n).select(F.lit(BUY).alias("side"), "rank", "ticker")
     sells = top_sell(snapshot, n).select(F.lit(SELL).alias("side"), "rank", "ticker")
     return buys.unionByName(sells)
@@ -141,6 +151,7 @@ def screen_picks(snapshot: DataFrame, n: int = config.TOP_N) -> DataFrame:
 
 
 def lookup_ticker(snapshot: DataFrame, ticker: str) -> DataFrame:
+    """The row of one ticker, matched exactly."""
     return snapshot.where(F.col("ticker") == F.lit(ticker))
 
 
@@ -242,4 +253,5 @@ def snapshot_label(signals: DataFrame, prefix: str = config.SNAPSHOT_PREFIX) ->
 
 
 def format_quote(snapshot: DataFrame, currency: str = config.CURRENCY_SIGN) -> DataFrame:
+    """Card price text (currency sign and shortest decimal) per row."""
     return snapshot.select("ticker", text.price_card_text("price", currency).alias("price_text"))

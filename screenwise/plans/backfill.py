@@ -208,4 +208,5 @@ def signal_backfill(
 
 
 def write_backfill(records: DataFrame, location: str) -> None:
+    """Write backfilled records to a new table partitioned by trade_date."""
     records.repartition("trade_date").write.mode("errorifexists").partitionBy("trade_date").parquet(location)

@@ -44,6 +44,7 @@ def snapshot_of(series: DataFrame) -> DataFrame:
 
 
 def trade_date_column(raw_bars: DataFrame, trade_date: dt.date | str | None) -> Column:
+    """The record date: given, or the newest local date of any daily bar."""
     return src_bars.latest_daily_date(raw_bars) if trade_date is None else date_literal(trade_date)
 
 
@@ -62,6 +63,7 @@ def project_signal_record(combined: DataFrame, trade_date: Column) -> DataFrame:
 
 
 def signal_records(series: DataFrame, trade_date: Column) -> DataFrame:
+    """Dated records of every ticker whose two timeframes are usable."""
     return project_signal_record(ind.combine_timeframes(snapshot_of(series)), trade_date)
 
 

@@ -15,12 +15,14 @@ from pyspark.sql.types import StructType
 
 
 def fs_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its file system."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
 def fs_delete(spark: SparkSession, path: str) -> None:
+    """Delete a path this library created (recursively)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

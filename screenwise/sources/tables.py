@@ -8,6 +8,7 @@ from screenwise.sources import schemas
 
 
 def table_path(root: str, name: str) -> str:
+    """Location of a named table in a dataset folder."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

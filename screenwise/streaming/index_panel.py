@@ -25,10 +25,12 @@ CLOSES_SCHEMA = "symbol string, close double, close_ts timestamp, close_id long,
 
 
 def closes_path(location: str) -> str:
+    """Folder of the daily-close state table."""
     return f"{location.rstrip('/')}/closes"
 
 
 def panel_path(location: str) -> str:
+    """Folder of the published panels."""
     return f"{location.rstrip('/')}/panel"
 
 
@@ -53,6 +55,7 @@ def _merge(existing: DataFrame, fresh: DataFrame) -> DataFrame:
 
 
 def read_closes(spark: SparkSession, location: str) -> DataFrame:
+    """The daily-close state table (empty before the first batch)."""
     return read_or_empty(spark, closes_path(location), spark.createDataFrame([], CLOSES_SCHEMA).schema)
 
 

@@ -21,10 +21,12 @@ from screenwise.sources.schemas import SIGNAL_BATCHES
 
 
 def progress_path(location: str) -> str:
+    """Hidden folder recording the applied batch ids."""
     return f"{location.rstrip('/')}/_applied"
 
 
 def last_applied_batch(spark: SparkSession, location: str) -> int | None:
+    """Highest batch id applied so far, or None."""
     path = progress_path(location)
     if not fs_exists(spark, path):
         return None

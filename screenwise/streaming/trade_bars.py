@@ -47,18 +47,22 @@ def _schema(spark: SparkSession, ddl: str):
 
 
 def trades_path(location: str) -> str:
+    """Folder of accepted trades with their status."""
     return f"{location.rstrip('/')}/trades"
 
 
 def bars_path(location: str) -> str:
+    """Folder of the bar table."""
     return f"{location.rstrip('/')}/bars"
 
 
 def late_path(location: str) -> str:
+    """Folder of the late-trade side table."""
     return f"{location.rstrip('/')}/late"
 
 
 def emitted_path(location: str) -> str:
+    """Folder of emitted final bars."""
     return f"{location.rstrip('/')}/emitted"
 
 
@@ -78,6 +82,7 @@ def classify(trades: DataFrame, allowance_minutes: int) -> DataFrame:
 
 
 def apply_trades(spark: SparkSession, rows: DataFrame, epoch: int, location: str, allowance_minutes: int) -> None:
+    """Apply one micro-batch of trade messages to the state tables."""
     new = classify(rows, allowance_minutes)
     dates = new.select("bucket_date").distinct()
     stored = read_or_empty(spark, trades_path(location), _schema(spark, STORED_TRADES))
@@ -132,6 +137,7 @@ def _rewrite_epoch(spark: SparkSession, fresh: DataFrame, path: str) -> bool:
 
 
 def read_bars(spark: SparkSession, location: str) -> DataFrame:
+    """The bar table: one row per (symbol, bar_ts) with counted trades."""
     bars = read_or_empty(spark, bars_path(location), _schema(spark, BARS))
     return bars.drop("bucket_date")
 
@@ -157,6 +163,7 @@ def start_trade_bars(
     available_now: bool = True,
     processing_time: str = "1 minute",
 ) -> StreamingQuery:
+    """Start the trade-bar stream from ``trades_source`` (files in arrival order)."""
     source = (
         spark.readStream.schema(TRADES)
         .option("maxFilesPerTrigger", 1)
