@@ -82,19 +82,25 @@ def classify(trades: DataFrame, allowance_minutes: int) -> DataFrame:
 
 
 def apply_trades(spark: SparkSession, rows: DataFrame, epoch: int, location: str, allowance_minutes: int) -> None:
-    """Apply one micro-batch of trade messages to the state tables."""
+    """Apply one micro-batch of trade messages to the state tables.
+
+    The batch's new trades are computed and written once; the late-trade rows,
+    the touched buckets and the emission bounds are all read back from that
+    write, so no step recomputes the classification.
+    """
+    schema = _schema(spark, STORED_TRADES)
     new = classify(rows, allowance_minutes)
     dates = new.select("bucket_date").distinct()
-    stored = read_or_empty(spark, trades_path(location), _schema(spark, STORED_TRADES))
+    stored = read_or_empty(spark, trades_path(location), schema)
     earlier = stored.where(F.col("epoch") < epoch).join(dates, "bucket_date", "left_semi")
     fresh = new.join(earlier.select("trade_id", "bucket_date"), ["trade_id", "bucket_date"], "left_anti")
-    fresh = fresh.withColumn("epoch", F.lit(epoch).cast("long"))
-    written = _rewrite_epoch(spark, fresh, trades_path(location))
-    if not written:
-        return
-    _rewrite_epoch(spark, fresh.where(F.col("status") == "late"), late_path(location))
-    stored = read_or_empty(spark, trades_path(location), _schema(spark, STORED_TRADES))
+    _write_epoch(fresh.withColumn("epoch", F.lit(epoch).cast("long")), trades_path(location))
+
+    stored = read_or_empty(spark, trades_path(location), schema)
     mine = stored.where(F.col("epoch") == epoch)
+    if mine.isEmpty():
+        return
+    _write_epoch(mine.where(F.col("status") == "late"), late_path(location))
     touched = mine.where(F.col("status") == "counted").select("symbol", "bar_ts", "bucket_date").distinct()
     touched_dates = touched.select("bucket_date").distinct()
     counted = (
@@ -108,32 +114,35 @@ def apply_trades(spark: SparkSession, rows: DataFrame, epoch: int, location: str
         touched, ["symbol", "bar_ts", "bucket_date"], "left_anti"
     )
     rewrite_partitions(spark, kept.unionByName(rebuilt), bars_path(location), "bucket_date")
-    _emit(spark, location, epoch, allowance_minutes)
+    _emit(spark, stored, location, epoch, allowance_minutes)
 
 
-def _emit(spark: SparkSession, location: str, epoch: int, allowance_minutes: int) -> None:
+def _emit(spark: SparkSession, stored: DataFrame, location: str, epoch: int, allowance_minutes: int) -> None:
     """Write the bars whose allowance passed with this micro-batch's arrivals."""
-    stored = read_or_empty(spark, trades_path(location), _schema(spark, STORED_TRADES))
-    before = stored.where(F.col("epoch") < epoch).select(F.max("ingest_ts")).scalar()
-    now = stored.where(F.col("epoch") <= epoch).select(F.max("ingest_ts")).scalar()
+    before, now = stored.select(
+        F.unix_micros(F.max(F.when(F.col("epoch") < epoch, F.col("ingest_ts")))),
+        F.unix_micros(F.max(F.when(F.col("epoch") <= epoch, F.col("ingest_ts")))),
+    ).first()
     closes_at = F.unix_micros("bar_ts") + F.lit(MICROS_PER_15M + allowance_minutes * 60_000_000)
-    after_before = F.coalesce(closes_at > F.unix_micros(before), F.lit(True))
+    window = closes_at <= F.lit(now)
+    if before is not None:
+        window = window & (closes_at > F.lit(before))
     bars = read_or_empty(spark, bars_path(location), _schema(spark, BARS))
-    final = bars.where(after_before & (closes_at <= F.unix_micros(now))).withColumn("epoch", F.lit(epoch).cast("long"))
-    _rewrite_epoch(spark, final, emitted_path(location))
+    _write_epoch(bars.where(window).withColumn("epoch", F.lit(epoch).cast("long")), emitted_path(location))
+
 
+def _write_epoch(rows: DataFrame, path: str) -> None:
+    """Write this micro-batch's rows, replacing any earlier attempt of the same batch.
 
-def _rewrite_epoch(spark: SparkSession, fresh: DataFrame, path: str) -> bool:
-    """Write this micro-batch's trades, replacing any earlier attempt of the same batch."""
-    if fresh.isEmpty():
-        return False
+    Partitioned by (bucket_date, epoch) with dynamic overwrite, so only this
+    batch's partitions are replaced; no rows writes no partition.
+    """
     (
-        fresh.write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket_date", "epoch")
         .parquet(path)
     )
-    return True
 
 
 def read_bars(spark: SparkSession, location: str) -> DataFrame:
