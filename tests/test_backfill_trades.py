@@ -209,3 +209,22 @@ def test_past_scan_equals_backfill_for_that_date(spark, sf001):
     ok, a, b = same_rows([tuple(r) for r in result.records.collect()], [tuple(r) for r in back.collect()])
     assert ok, (a, b)
     assert result.records.count() > 0
+
+
+def test_replayed_trade_batch_changes_nothing(spark):
+    rows = made_up_trades()
+    batch = spark.createDataFrame(rows, schemas.TRADES)
+    location = new_location(spark, "test_trade_replay")
+
+    def snapshot():
+        return (
+            sorted(map(tuple, trade_bars.read_bars(spark, location).collect())),
+            sorted(map(tuple, trade_bars.late_trades(spark, location).collect())),
+            sorted(map(tuple, trade_bars.emitted_bars(spark, location).collect())),
+        )
+
+    trade_bars.apply_trades(spark, batch, 0, location, 60)
+    first = snapshot()
+    trade_bars.apply_trades(spark, batch, 0, location, 60)  # the same micro-batch re-executed
+    assert snapshot() == first
+    assert len(first[0]) == 3 and len(first[1]) == 1
