@@ -228,3 +228,16 @@ def test_replayed_trade_batch_changes_nothing(spark):
     trade_bars.apply_trades(spark, batch, 0, location, 60)  # the same micro-batch re-executed
     assert snapshot() == first
     assert len(first[0]) == 3 and len(first[1]) == 1
+
+
+def test_replayed_quote_batch_changes_nothing(spark, sf001):
+    quotes = spark.read.parquet(f"{sf001}/index_quotes.parquet")
+    catalog = spark.read.parquet(f"{sf001}/index_catalog.parquet").select("symbol", "display_name", "position")
+    location = new_location(spark, "test_panel_replay")
+    index_panel.apply_quotes(spark, quotes, catalog, location, 0)
+    first = sorted(map(tuple, index_panel.read_panel(spark, location).collect()))
+    closes = sorted(map(tuple, index_panel.read_closes(spark, location).collect()))
+    index_panel.apply_quotes(spark, quotes, catalog, location, 0)  # the same micro-batch re-executed
+    assert sorted(map(tuple, index_panel.read_panel(spark, location).collect())) == first
+    assert sorted(map(tuple, index_panel.read_closes(spark, location).collect())) == closes
+    assert same_rows(first, [tuple(r) for r in jobs.label_indices(spark, sf001).collect()])[0]
