@@ -126,7 +126,7 @@ def _search(queries: DataFrame, items: DataFrame, radius: int, k: int, block_row
 
 
 def nearest_neighbours(
-    vectors: DataFrame, queries: DataFrame, k: int = 5, radius: int = 28, sample: int = 20_000, block_rows: int = 4_000
+    vectors: DataFrame, queries: DataFrame, k: int = 5, radius: int = 30, sample: int = 20_000, block_rows: int = 4_000
 ) -> DataFrame:
     """``query_id, rank, vec_id, score`` of the ``k`` nearest vectors found for each query, itself left out.
 

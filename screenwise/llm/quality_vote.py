@@ -58,22 +58,28 @@ def document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
     return found[:-1], int(found[-1])
 
 
+def leading_directions(rows: np.ndarray, rank: int, rounds: int = 6) -> np.ndarray:
+    """The right singular vectors of the largest singular values, by subspace iteration."""
+    found = np.random.default_rng(0).normal(size=(rows.shape[1], min(2 * rank, *rows.shape))).astype(rows.dtype)
+    for _ in range(rounds):
+        found = np.linalg.qr(rows.T @ (rows @ found))[0]
+    return found @ np.linalg.svd(rows @ found, full_matrices=False)[2][:rank].T
+
+
 class NeighbourVote:
     """Labelled latent vectors and the projection that texts take to them."""
 
     def __init__(self, rarity: np.ndarray, counted: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, rank: int, neighbours: int):
         self._rarity, self._neighbours = rarity.astype(np.float32), neighbours
         self._labels = labels.astype(np.float64)
-        weights = np.zeros((len(counted), len(rarity)), np.float32) if not counted else None
-        used = np.unique(np.concatenate([terms for terms, _ in counted])) if counted else np.arange(1)
+        used = np.unique(np.concatenate([np.array([0]), *(terms for terms, _ in counted)]))
         place = np.zeros(len(rarity), np.int64)
         place[used] = np.arange(len(used))
         weights = np.zeros((len(counted), len(used)), np.float32)
         for row, (terms, counts) in enumerate(counted):
             weights[row, place[terms]] = self._weights(terms, counts)
-        values, vectors = np.linalg.eigh((weights.T @ weights).astype(np.float64))
-        self._projection = np.zeros((len(rarity), min(rank, len(used))), np.float32)
-        self._projection[used] = vectors[:, ::-1][:, :rank]
+        self._projection = np.zeros((len(rarity), min(rank, *weights.shape)), np.float32)
+        self._projection[used] = leading_directions(weights, self._projection.shape[1])
         self._vectors = self._unit(weights @ self._projection[used])
 
     def _weights(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
