@@ -35,14 +35,15 @@ def segments(text: str, size: int = SEGMENT) -> Iterator[str]:
 class PieceMemo:
     """Encodes texts with ``encode_many``, which maps pieces to bytes of one kind.
 
-    At most ``limit`` pieces are remembered; beyond that the memo starts anew,
-    so a worker's memory doesn't grow with the corpus.
+    Once ``limit`` pieces are remembered, only those met again before as many
+    others come up stay, so a worker's memory doesn't grow with the corpus.
     """
 
-    def __init__(self, encode_many: Callable[[list[str]], list[bytes]], limit: int = 1_000_000):
+    def __init__(self, encode_many: Callable[[list[str]], list[bytes]], limit: int = 250_000):
         self._encode_many = encode_many
         self._limit = limit
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """The encodings of the text's pieces, one after the other."""
@@ -50,15 +51,15 @@ class PieceMemo:
 
     def _segment(self, text: str) -> bytes:
         head, *rest = CUT.split(text)
-        found = list(map(self._known.get, rest))
-        if None in found:
-            missing = list({piece for piece, ids in zip(rest, found) if ids is None})
-            if len(self._known) + len(missing) > self._limit:
-                self._known.clear()
-                missing = list(set(rest))
-            self._known.update(zip(missing, self._encode_many([f" {piece}" for piece in missing])))
-            found = map(self._known.__getitem__, rest)
-        return (self._encode_many([head])[0] if head else b"") + b"".join(found)
+        if len(self._known) > self._limit:
+            self._older, self._known = self._known, {}
+        new = set(rest).difference(self._known)
+        met = new.intersection(self._older)
+        self._known.update(zip(met, map(self._older.__getitem__, met)))
+        new -= met
+        first, *found = self._encode_many([head or " ", *(f" {piece}" for piece in new)])
+        self._known.update(zip(new, found))
+        return (first if head else b"") + b"".join(map(self._known.__getitem__, rest))
 
 
 def _joined_encoder(tokenizer, mark: str = "|", together: int = 64) -> Callable[[list[str]], list[bytes]]:
