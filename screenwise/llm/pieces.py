@@ -54,9 +54,9 @@ class PieceMemo:
         if len(self._known) > self._limit:
             self._older, self._known = self._known, {}
         new = set(rest).difference(self._known)
-        met = new.intersection(self._older)
+        met = [piece for piece in new if piece in self._older]
         self._known.update(zip(met, map(self._older.__getitem__, met)))
-        new -= met
+        new.difference_update(met)
         first, *found = self._encode_many([head or " ", *(f" {piece}" for piece in new)])
         self._known.update(zip(new, found))
         return (first if head else b"") + b"".join(map(self._known.__getitem__, rest))
