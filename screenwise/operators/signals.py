@@ -65,11 +65,12 @@ def latest_per_key(batches: DataFrame, after_batch_id: Column | int | None = Non
         *[F.col(f"b.{m}").alias(m) for m in METRIC_COLUMNS],
         "trade_date",
         F.col("b.emitted_at").alias("updated_at"),
+        F.col("b.batch_id").alias("batch_id"),
     )
 
 
 def replay_signal_batches(target: DataFrame, batches: DataFrame) -> DataFrame:
     """Apply every batch, in ascending batch_id, to the table (each batch once)."""
-    final = latest_per_key(batches)
+    final = conform_signals(latest_per_key(batches))
     kept = target.join(final.select(*KEY), list(KEY), "left_anti")
     return conform_signals(kept.unionByName(final))

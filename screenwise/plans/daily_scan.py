@@ -26,7 +26,7 @@ from screenwise.operators import signals as sig
 from screenwise.sources import bars as src_bars
 from screenwise.sources import schemas
 from screenwise.sources import signal_store as store
-from screenwise.sources.partitioned import fs_exists
+from screenwise.sources.partitioned import table_exists
 from screenwise.sources.universe import load_universe
 
 log = logging.getLogger(__name__)
@@ -107,7 +107,7 @@ class ScanResult:
 
 
 def _read_current(spark: SparkSession, location: str, source: str | None) -> DataFrame:
-    if fs_exists(spark, location):
+    if table_exists(spark, location):
         return store.read_signal_table(spark, location)
     if source is None:
         return spark.createDataFrame([], schemas.SIGNALS)
@@ -128,11 +128,11 @@ def merge_records(
     the records touch are rewritten. An empty batch writes nothing.
     """
     if records.isEmpty():
-        if not fs_exists(spark, location):
+        if not table_exists(spark, location):
             store.initialize_signal_table(spark, _read_current(spark, location, source), location)
         log.info("no signal records produced; table left unchanged")
         return False
-    if not fs_exists(spark, location):
+    if not table_exists(spark, location):
         current = _read_current(spark, location, source)
         store.initialize_signal_table(spark, sig.upsert_signals(current, records, now), location)
         return True

@@ -1,16 +1,18 @@
-"""Rewriting selected date partitions of a Parquet table, failure-safe.
+"""Date-partitioned Parquet tables whose writes are published in one atomic step.
 
-New contents of the touched partitions are first staged in a hidden folder
-beside the table (readers skip names starting with ``_``), then swapped in
-with a dynamic partition overwrite. A failure before the swap leaves the
-table as it was.
+A table holds its files under ``data/<partition>/version=<id>`` and numbered
+manifests that say which version of each partition is current. Only what the
+newest manifest names exists for readers. One writer at a time is assumed;
+replaced versions stay until someone cleans them up.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -21,13 +23,6 @@ def fs_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def fs_delete(spark: SparkSession, path: str) -> None:
-    """Delete a path this library created (recursively)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
-
-
 def read_or_empty(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """The table at ``location``, or an empty frame of ``schema`` when absent."""
     if fs_exists(spark, location):
@@ -35,24 +30,77 @@ def read_or_empty(spark: SparkSession, location: str, schema: StructType) -> Dat
     return spark.createDataFrame([], schema)
 
 
-def rewrite_partitions(spark: SparkSession, rows: DataFrame, location: str, partition_col: str) -> bool:
-    """Replace the partitions present in ``rows`` with ``rows``; others stay untouched."""
-    staging = f"{location.rstrip('/')}/_staging_{uuid.uuid4().hex}"
-    rows.write.mode("errorifexists").parquet(staging)
+def _manifests(spark: SparkSession, location: str):
+    """The file system of a table's manifests, their folder, and their numbers in order."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(f"{location.rstrip('/')}/_manifests")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(folder)] if fs.exists(folder) else []
+    return fs, folder, sorted(int(name) for name in names if name.isdigit())
+
+
+def table_exists(spark: SparkSession, location: str) -> bool:
+    """Whether any write to the table at ``location`` has been published."""
+    return bool(_manifests(spark, location)[2])
+
+
+def _published(spark: SparkSession, location: str) -> dict[str, str]:
+    """Partition folder to current version of the newest manifest."""
+    fs, folder, numbers = _manifests(spark, location)
+    if not numbers:
+        return {}
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(folder, str(numbers[-1])))
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()
+
+
+def read_partitions(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """The published partitions of the table at ``location``; empty before the first write."""
+    data = f"{location.rstrip('/')}/data"
+    folders = [f"{data}/{partition}/version={version}" for partition, version in _published(spark, location).items()]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", data).parquet(*folders).select(*schema.fieldNames())
+
+
+def rewrite_partitions(
+    spark: SparkSession, rows: DataFrame, location: str, partition_col: str, create: bool = False
+) -> bool:
+    """Replace the partitions present in ``rows`` with ``rows``; others stay untouched.
+
+    The rows go to new folders. A manifest that names every partition's current
+    folder then replaces the one before by a single rename. A write that fails
+    earlier is never seen, and readers that have begun keep their files.
+    Returns whether there were rows; without any, nothing is published, but for
+    an empty table if ``create`` is set.
+    """
+    version, data = uuid.uuid4().hex, f"{location.rstrip('/')}/data"
+    before, number = _published(spark, location), (_manifests(spark, location)[2] or [0])[-1] + 1
+    (
+        rows.repartition(partition_col)
+        .withColumn("version", F.lit(version))
+        .write.mode("append")
+        .partitionBy(partition_col, "version")
+        .parquet(data)
+    )
+    fs, folder, _ = _manifests(spark, location)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    written = [status.getPath().getParent().getName() for status in fs.globStatus(path(f"{data}/*/version={version}")) or []]
+    if not written and not create:
+        return False
+    draft = path(folder, f"_{version}")
+    fs.mkdirs(folder)
+    stream = fs.create(draft, False)
     try:
-        staged = spark.read.schema(rows.schema).parquet(staging)
-        if staged.isEmpty():
-            return False
-        (
-            staged.repartition(partition_col)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_col)
-            .parquet(location)
-        )
-        return True
+        stream.write(bytearray(json.dumps(before | dict.fromkeys(written, version)).encode()))
     finally:
-        fs_delete(spark, staging)
+        stream.close()
+    if not fs.rename(draft, path(folder, str(number))):
+        raise RuntimeError(f"another writer changed {location} meanwhile; nothing was published")
+    return bool(written)
 
 
 def stream_source_path(spark: SparkSession, path: str) -> str:

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from screenwise import config
 from screenwise.functions.timecols import utc_date
 from screenwise.operators import indices as idx
-from screenwise.sources.partitioned import fs_exists, read_or_empty, rewrite_partitions, stream_source_path
+from screenwise.sources.partitioned import read_partitions, rewrite_partitions, stream_source_path
 from screenwise.sources.schemas import INDEX_QUOTES
 
 CLOSES_SCHEMA = "symbol string, close double, close_ts timestamp, close_id long, quote_date date"
@@ -56,24 +56,22 @@ def _merge(existing: DataFrame, fresh: DataFrame) -> DataFrame:
 
 def read_closes(spark: SparkSession, location: str) -> DataFrame:
     """The daily-close state table (empty before the first batch)."""
-    return read_or_empty(spark, closes_path(location), spark.createDataFrame([], CLOSES_SCHEMA).schema)
+    return read_partitions(spark, closes_path(location), spark.createDataFrame([], CLOSES_SCHEMA).schema)
 
 
 def apply_quotes(spark: SparkSession, quotes: DataFrame, catalog: DataFrame, location: str, epoch: int) -> None:
     """Merge one micro-batch of quotes and publish the panel as of this batch.
 
     Each batch's panel goes to its own ``epoch=<n>`` folder; a replayed batch
-    finds its folder present and leaves it, since the merge gave the same closes.
+    writes it anew, so a write that was cut short doesn't stay.
     """
     fresh = _candidates(quotes)
     existing = read_closes(spark, location).join(fresh.select("quote_date").distinct(), "quote_date", "left_semi")
     rewrite_partitions(spark, _merge(existing, fresh), closes_path(location), "quote_date")
     target = f"{panel_path(location)}/epoch={epoch}"
-    if fs_exists(spark, target):
-        return
     closes = read_closes(spark, location).select("symbol", "quote_date", "close")
     panel = idx.label_indices(idx.index_change(closes), catalog)
-    panel.write.mode("errorifexists").parquet(target)
+    panel.write.mode("overwrite").parquet(target)
 
 
 def read_panel(spark: SparkSession, location: str) -> DataFrame:
@@ -91,11 +89,12 @@ def start_index_panel(
     checkpoint: str,
     available_now: bool = True,
     refresh_seconds: int = config.INDEX_REFRESH_SECONDS,
+    files_per_trigger: int = 1000,
 ) -> StreamingQuery:
     """Keep the panel at ``location``/panel current; refreshes every ``refresh_seconds``."""
     source = (
         spark.readStream.schema(INDEX_QUOTES)
-        .option("maxFilesPerTrigger", 1)
+        .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(stream_source_path(spark, quotes_path))
     )
     cat = catalog.select("symbol", "display_name", "position")

@@ -1,11 +1,9 @@
 """Streaming merge of arriving signal batches into the signal table.
 
-Each micro-batch keeps only batch ids above the highest one already applied
-(recorded in the hidden ``_applied`` folder of the table), reduces them to the
-last record per key (later batches win, stamped with their ``emitted_at``),
-and rewrites only the trade dates they touch. Re-running a micro-batch after a
-failure yields the same table, so the sink is idempotent on top of the
-checkpointed source offsets.
+Every stored row keeps the id of the batch it came from. Each micro-batch is
+reduced to the last record per key and replaces rows of the same or an older
+batch on the trade dates it touches. The result doesn't depend on how batches
+are spread over files and micro-batches, and replaying one changes nothing.
 """
 
 from __future__ import annotations
@@ -16,37 +14,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from screenwise.operators import signals as sig
 from screenwise.sources import signal_store as store
-from screenwise.sources.partitioned import fs_exists, stream_source_path
+from screenwise.sources.partitioned import stream_source_path
 from screenwise.sources.schemas import SIGNAL_BATCHES
 
 
-def progress_path(location: str) -> str:
-    """Hidden folder recording the applied batch ids."""
-    return f"{location.rstrip('/')}/_applied"
-
-
-def last_applied_batch(spark: SparkSession, location: str) -> int | None:
-    """Highest batch id applied so far, or None."""
-    path = progress_path(location)
-    if not fs_exists(spark, path):
-        return None
-    return spark.read.parquet(path).agg(F.max("batch_id")).first()[0]
-
-
 def apply_signal_batches(spark: SparkSession, rows: DataFrame, location: str) -> bool:
-    """Apply batches newer than the last applied one to the table at ``location``."""
-    last = last_applied_batch(spark, location)
-    fresh = rows if last is None else rows.where(F.col("batch_id") > F.lit(last))
-    newest = fresh.agg(F.max("batch_id")).first()[0]
-    if newest is None:
-        return False
-    final = sig.latest_per_key(fresh)
-    current = store.read_signal_table(spark, location)
-    touched = sig.touched_dates(current, final)
-    kept = touched.join(final.select(*sig.KEY), list(sig.KEY), "left_anti")
-    store.write_signal_dates(spark, kept.unionByName(final), location)
-    spark.createDataFrame([(newest,)], "batch_id long").write.mode("append").parquet(progress_path(location))
-    return True
+    """Merge rows of signal batches into the table at ``location``; the highest batch id of a key wins."""
+    final = sig.latest_per_key(rows)
+    touched = sig.touched_dates(store.read_stored_signals(spark, location), final)
+    both = touched.withColumn("arrived", F.lit(0)).unionByName(final.withColumn("arrived", F.lit(1)))
+    values = [name for name in final.columns if name not in sig.KEY]
+    rank = F.struct(F.coalesce("batch_id", F.lit(-1)), "arrived")
+    merged = both.groupBy(*sig.KEY).agg(F.max_by(F.struct(*values), rank).alias("last")).select(*sig.KEY, "last.*")
+    return store.write_signal_dates(spark, merged, location)
 
 
 def start_signal_upsert(
@@ -56,11 +36,12 @@ def start_signal_upsert(
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    files_per_trigger: int = 1000,
 ) -> StreamingQuery:
     """Start the stream from ``batches_path`` (Parquet files, one or more per batch)."""
     source = (
         spark.readStream.schema(SIGNAL_BATCHES)
-        .option("maxFilesPerTrigger", 1)
+        .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(stream_source_path(spark, batches_path))
     )
     writer = source.writeStream.foreachBatch(

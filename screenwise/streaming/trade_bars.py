@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from screenwise import config
 from screenwise.functions.timecols import MICROS_PER_15M, floor_15m, utc_date
 from screenwise.operators import trades as trd
-from screenwise.sources.partitioned import read_or_empty, rewrite_partitions, stream_source_path
+from screenwise.sources.partitioned import read_or_empty, read_partitions, rewrite_partitions, stream_source_path
 from screenwise.sources.schemas import TRADES
 
 STORED_TRADES = (
@@ -61,6 +61,11 @@ def late_path(location: str) -> str:
     return f"{location.rstrip('/')}/late"
 
 
+def arrivals_path(location: str) -> str:
+    """Folder of the newest arrival time in each micro-batch, re-sends included."""
+    return f"{location.rstrip('/')}/arrivals"
+
+
 def emitted_path(location: str) -> str:
     """Folder of emitted final bars."""
     return f"{location.rstrip('/')}/emitted"
@@ -90,16 +95,22 @@ def apply_trades(spark: SparkSession, rows: DataFrame, epoch: int, location: str
     """
     schema = _schema(spark, STORED_TRADES)
     new = classify(rows, allowance_minutes)
-    dates = new.select("bucket_date").distinct()
     stored = read_or_empty(spark, trades_path(location), schema)
-    earlier = stored.where(F.col("epoch") < epoch).join(dates, "bucket_date", "left_semi")
-    fresh = new.join(earlier.select("trade_id", "bucket_date"), ["trade_id", "bucket_date"], "left_anti")
+    # a re-send may carry a corrected time on another date
+    fresh = new.join(stored.where(F.col("epoch") < epoch).select("trade_id"), "trade_id", "left_anti")
     _write_epoch(fresh.withColumn("epoch", F.lit(epoch).cast("long")), trades_path(location))
 
     stored = read_or_empty(spark, trades_path(location), schema)
     mine = stored.where(F.col("epoch") == epoch)
-    if mine.isEmpty():
-        return
+    arrivals = rows.agg(F.unix_micros(F.max("ingest_ts")).alias("newest"))
+    arrivals.write.mode("overwrite").parquet(f"{arrivals_path(location)}/epoch={epoch}")
+    if not mine.isEmpty():
+        _rebuild(spark, stored, mine, location)
+    _emit(spark, location, epoch, allowance_minutes)
+
+
+def _rebuild(spark: SparkSession, stored: DataFrame, mine: DataFrame, location: str) -> None:
+    """Set late trades aside and build the bars that this micro-batch's trades fall in anew."""
     _write_epoch(mine.where(F.col("status") == "late"), late_path(location))
     touched = mine.where(F.col("status") == "counted").select("symbol", "bar_ts", "bucket_date").distinct()
     touched_dates = touched.select("bucket_date").distinct()
@@ -109,25 +120,26 @@ def apply_trades(spark: SparkSession, rows: DataFrame, epoch: int, location: str
         .join(touched, ["symbol", "bar_ts", "bucket_date"], "left_semi")
     )
     rebuilt = trd.resample_counted(counted).withColumn("bucket_date", utc_date("bar_ts"))
-    bars = read_or_empty(spark, bars_path(location), _schema(spark, BARS))
+    bars = read_partitions(spark, bars_path(location), _schema(spark, BARS))
     kept = bars.join(touched_dates, "bucket_date", "left_semi").join(
         touched, ["symbol", "bar_ts", "bucket_date"], "left_anti"
     )
     rewrite_partitions(spark, kept.unionByName(rebuilt), bars_path(location), "bucket_date")
-    _emit(spark, stored, location, epoch, allowance_minutes)
 
 
-def _emit(spark: SparkSession, stored: DataFrame, location: str, epoch: int, allowance_minutes: int) -> None:
+def _emit(spark: SparkSession, location: str, epoch: int, allowance_minutes: int) -> None:
     """Write the bars whose allowance passed with this micro-batch's arrivals."""
-    before, now = stored.select(
-        F.unix_micros(F.max(F.when(F.col("epoch") < epoch, F.col("ingest_ts")))),
-        F.unix_micros(F.max(F.when(F.col("epoch") <= epoch, F.col("ingest_ts")))),
+    arrivals = spark.read.schema("newest long, epoch long").parquet(arrivals_path(location))
+    before, now = arrivals.select(
+        F.max(F.when(F.col("epoch") < epoch, F.col("newest"))), F.max(F.when(F.col("epoch") <= epoch, F.col("newest")))
     ).first()
+    if now is None:
+        return
     closes_at = F.unix_micros("bar_ts") + F.lit(MICROS_PER_15M + allowance_minutes * 60_000_000)
     window = closes_at <= F.lit(now)
     if before is not None:
         window = window & (closes_at > F.lit(before))
-    bars = read_or_empty(spark, bars_path(location), _schema(spark, BARS))
+    bars = read_partitions(spark, bars_path(location), _schema(spark, BARS))
     _write_epoch(bars.where(window).withColumn("epoch", F.lit(epoch).cast("long")), emitted_path(location))
 
 
@@ -147,7 +159,7 @@ def _write_epoch(rows: DataFrame, path: str) -> None:
 
 def read_bars(spark: SparkSession, location: str) -> DataFrame:
     """The bar table: one row per (symbol, bar_ts) with counted trades."""
-    bars = read_or_empty(spark, bars_path(location), _schema(spark, BARS))
+    bars = read_partitions(spark, bars_path(location), _schema(spark, BARS))
     return bars.drop("bucket_date")
 
 
@@ -171,11 +183,12 @@ def start_trade_bars(
     allowance_minutes: int = config.LATE_TRADE_ALLOWANCE_MINUTES,
     available_now: bool = True,
     processing_time: str = "1 minute",
+    files_per_trigger: int = 1,
 ) -> StreamingQuery:
     """Start the trade-bar stream from ``trades_source`` (files in arrival order)."""
     source = (
         spark.readStream.schema(TRADES)
-        .option("maxFilesPerTrigger", 1)
+        .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(stream_source_path(spark, trades_source))
     )
     writer = source.writeStream.foreachBatch(

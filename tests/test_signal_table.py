@@ -3,13 +3,16 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import same_rows
 from screenwise.operators import signals as sig
 from screenwise.session import new_location
+from screenwise.plans.daily_scan import daily_signal_scan
 from screenwise.sources import schemas
 from screenwise.sources import signal_store as store
+from screenwise.sources.partitioned import table_exists
 from screenwise.streaming.signal_upsert import apply_signal_batches, start_signal_upsert
 
 UTC = dt.timezone.utc
@@ -64,14 +67,16 @@ def test_replay_equals_sequential_application(spark):
 def test_partition_rewrite_touches_only_batch_dates(spark):
     location = new_location(spark, "test_signals")
     store.initialize_signal_table(spark, table(spark), location)
-    d1_dir = os.path.join(location.replace("file:", ""), f"trade_date={D1}")
-    before = sorted(os.listdir(d1_dir))
-    mtime = os.path.getmtime(os.path.join(d1_dir, [f for f in before if f.endswith(".parquet")][0]))
+    folder = os.path.join(location.replace("file:", ""), "data", f"trade_date={D1}")
+
+    def files():
+        return {os.path.join(d, name): os.path.getmtime(os.path.join(d, name)) for d, _, names in os.walk(folder) for name in names}
+
+    before = files()
     batch = sig.signal_batch(batches(spark), 1)
     current = store.read_signal_table(spark, location)
     store.write_signal_dates(spark, sig.upsert_signals(sig.touched_dates(current, batch), batch, NOW), location)
-    assert sorted(os.listdir(d1_dir)) == before
-    assert os.path.getmtime(os.path.join(d1_dir, [f for f in before if f.endswith(".parquet")][0])) == mtime
+    assert files() == before and before
     after = as_dict(store.read_signal_table(spark, location))
     assert after[("C", D2)].price == 8.0 and after[("B", D1)].price == 2.0
     # An empty batch writes nothing.
@@ -95,3 +100,51 @@ def test_stream_equals_replay_and_survives_restart(spark, tmp_path):
     got = store.read_signal_table(spark, location)
     want = sig.replay_signal_batches(table(spark), b)
     assert same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])[0]
+
+
+def test_failed_writes_leave_the_table_and_a_retry_keeps_history(spark):
+    broken = table(spark).withColumn("price", F.when(F.col("ticker") == "A", F.raise_error(F.lit("made up"))).otherwise(1.0))
+    location = new_location(spark, "test_failed")
+    with pytest.raises(Exception, match="made up"):
+        store.initialize_signal_table(spark, broken, location)
+    assert not table_exists(spark, location)
+    store.initialize_signal_table(spark, table(spark), location)
+    before = as_dict(store.read_signal_table(spark, location))
+    with pytest.raises(Exception, match="made up"):
+        store.write_signal_dates(spark, broken, location)
+    assert as_dict(store.read_signal_table(spark, location)) == before
+    assert store.write_signal_dates(spark, table(spark), location)
+    assert as_dict(store.read_signal_table(spark, location)) == before
+
+
+@pytest.mark.parametrize("files_per_trigger", [1, 100])
+def test_a_batch_may_be_spread_over_files(spark, tmp_path, files_per_trigger):
+    rows, source = batches(spark), str(tmp_path / "batches")
+    for ticker in sorted({row.ticker for row in rows.collect()}):
+        rows.where(F.col("ticker") == ticker).orderBy(F.desc("batch_id")).coalesce(1).write.mode("append").parquet(source)
+    location = new_location(spark, "test_spread")
+    store.initialize_signal_table(spark, table(spark), location)
+    start_signal_upsert(
+        spark, source, location, new_location(spark, "test_ckpt"), files_per_trigger=files_per_trigger
+    ).awaitTermination()
+    assert as_dict(store.read_signal_table(spark, location)) == as_dict(sig.replay_signal_batches(table(spark), rows))
+
+
+def test_restart_adds_only_the_missing_tickers(spark, sf0001):
+    location = new_location(spark, "test_restart")
+
+    def scan():
+        run = new_location(spark, "test_run")
+        paths = f"{sf0001}/instruments.parquet", f"{sf0001}/price_bars.parquet"
+        return daily_signal_scan(spark, *paths, location, run, only_missing=True)
+
+    full = as_dict(scan().table)
+    assert len(full) > 3
+    lost = sorted(key[0] for key in full)[:2]
+    rest = store.read_signal_table(spark, location).where(~F.col("ticker").isin(lost))
+    store.write_signal_dates(spark, rest, location)
+    first = scan()
+    assert sorted(row.ticker for row in first.records.collect()) == lost
+    assert set(as_dict(first.table)) == set(full)
+    again = scan()
+    assert again.records.count() == 0 and as_dict(again.table) == as_dict(first.table)
