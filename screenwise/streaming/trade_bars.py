@@ -106,7 +106,7 @@ def apply_trades(spark: SparkSession, rows: DataFrame, epoch: int, location: str
     arrivals.write.mode("overwrite").parquet(f"{arrivals_path(location)}/epoch={epoch}")
     if not mine.isEmpty():
         _rebuild(spark, stored, mine, location)
-    _emit(spark, location, epoch, allowance_minutes)
+    _emit(spark, mine, location, epoch, allowance_minutes)
 
 
 def _rebuild(spark: SparkSession, stored: DataFrame, mine: DataFrame, location: str) -> None:
@@ -127,7 +127,7 @@ def _rebuild(spark: SparkSession, stored: DataFrame, mine: DataFrame, location:
     rewrite_partitions(spark, kept.unionByName(rebuilt), bars_path(location), "bucket_date")
 
 
-def _emit(spark: SparkSession, location: str, epoch: int, allowance_minutes: int) -> None:
+def _emit(spark: SparkSession, mine: DataFrame, location: str, epoch: int, allowance_minutes: int) -> None:
     """Write the bars whose allowance passed with this micro-batch's arrivals."""
     arrivals = spark.read.schema("newest long, epoch long").parquet(arrivals_path(location))
     before, now = arrivals.select(
@@ -136,11 +136,14 @@ def _emit(spark: SparkSession, location: str, epoch: int, allowance_minutes: int
     if now is None:
         return
     closes_at = F.unix_micros("bar_ts") + F.lit(MICROS_PER_15M + allowance_minutes * 60_000_000)
-    window = closes_at <= F.lit(now)
-    if before is not None:
-        window = window & (closes_at > F.lit(before))
-    bars = read_partitions(spark, bars_path(location), _schema(spark, BARS))
-    _write_epoch(bars.where(window).withColumn("epoch", F.lit(epoch).cast("long")), emitted_path(location))
+    key = ["symbol", "bar_ts", "bucket_date"]
+    due = read_partitions(spark, bars_path(location), _schema(spark, BARS)).where(closes_at <= F.lit(now))
+    # trades of a bar may come in a later file than a newer arrival
+    changed = mine.where(F.col("status") == "counted").select(*key).distinct().withColumn("changed", F.lit(True))
+    chosen = due.join(changed, key, "left").where(F.col("changed") | (closes_at > F.lit(before or 0))).drop("changed")
+    emitted = read_or_empty(spark, emitted_path(location), _schema(spark, BARS + ", epoch long"))
+    once = chosen.join(emitted.where(F.col("epoch") < epoch).select(*key), key, "left_anti")
+    _write_epoch(once.select(*due.columns, F.lit(epoch).cast("long").alias("epoch")), emitted_path(location))
 
 
 def _write_epoch(rows: DataFrame, path: str) -> None:

@@ -167,8 +167,7 @@ def test_stream_trade_bars_applies_allowance_and_restarts(spark, tmp_path):
     assert same_rows([tuple(r) for r in got], pandas_bars(rows, on_time))[0]
     late = trade_bars.late_trades(spark, location).collect()
     assert [r.trade_id for r in late] == [7]
-    # The newest stored arrival is 05:20 (the 06:00 re-send is dropped), so bars
-    # whose allowance ends by then are emitted, each once.
+    # Bars whose allowance ends by the newest arrival, a re-send's included, are emitted, each once.
     emitted = trade_bars.emitted_bars(spark, location).collect()
     keys = [(r.symbol, r.bar_ts.hour, r.bar_ts.minute) for r in emitted]
     assert sorted(keys) == [("A.NS", 3, 30), ("A.NS", 3, 45), ("B.NS", 4, 0)]
@@ -241,3 +240,30 @@ def test_replayed_quote_batch_changes_nothing(spark, sf001):
     assert sorted(map(tuple, index_panel.read_panel(spark, location).collect())) == first
     assert sorted(map(tuple, index_panel.read_closes(spark, location).collect())) == closes
     assert same_rows(first, [tuple(r) for r in jobs.label_indices(spark, sf001).collect()])[0]
+
+
+def test_resend_on_another_date_counts_once_and_moves_time_on(spark):
+    def at(day, hour, minute):
+        return dt.datetime(2026, 11, day, hour, minute, tzinfo=UTC)
+
+    location = new_location(spark, "test_resend")
+    first = [(1, "A.NS", at(2, 4, 1), 10.0, 5, at(2, 4, 2))]
+    resent = [(1, "A.NS", at(3, 4, 1), 10.0, 5, at(3, 9, 0))]  # made up: the same trade with a corrected time
+    trade_bars.apply_trades(spark, spark.createDataFrame(first, schemas.TRADES), 0, location, 60)
+    assert trade_bars.emitted_bars(spark, location).count() == 0
+    trade_bars.apply_trades(spark, spark.createDataFrame(resent, schemas.TRADES), 1, location, 60)
+    assert [row.trade_count for row in trade_bars.read_bars(spark, location).collect()] == [1]
+    assert trade_bars.emitted_bars(spark, location).count() == 1
+
+
+def test_panel_write_that_was_cut_short_is_repeated(spark, tmp_path):
+    def quotes(price):
+        time = dt.datetime(2026, 11, 2, 10, tzinfo=UTC) + dt.timedelta(days=price // 100)
+        return spark.createDataFrame([(price, "^X", time, time, float(price))], "quote_id long, symbol string, quote_ts timestamp, ingest_ts timestamp, price double")
+
+    catalog = spark.createDataFrame([("^X", "Made up", 1)], "symbol string, display_name string, position int")
+    location = f"file:{tmp_path}/panel"
+    index_panel.apply_quotes(spark, quotes(110), catalog, location, 0)
+    (tmp_path / "panel" / "panel" / "epoch=1").mkdir()  # what an aborted write leaves
+    index_panel.apply_quotes(spark, quotes(220), catalog, location, 1)
+    assert [row.price for row in index_panel.read_panel(spark, location).collect()] == [220.0]
