@@ -15,16 +15,20 @@ def _c(col) -> Column:
 def shortest_decimal(col) -> Column:
     """Shortest decimal text that reads back as the double, in plain notation.
 
-    Java's ``Double.toString`` switches to exponent notation outside
-    [1e-3, 1e7); there the value goes through a decimal with trailing zeros
-    stripped, keeping one digit after the point.
+    A double's text has the fewest digits that tell it apart, but may end in an
+    exponent (``1.25E7``). The point is moved by that exponent, filling up with
+    zeros, and at least one digit stays after it. Infinity stays a word.
     """
-    x = nan_to_null(col)
-    plain = x.cast("string")
-    wide = F.regexp_replace(x.cast("decimal(38,12)").cast("string"), r"(\.\d*?)0+$", "$1")
-    wide = F.regexp_replace(wide, r"\.$", ".0")
-    small_or_large = (F.abs(x) >= 1e7) | ((F.abs(x) < 1e-3) & (x != 0))
-    return F.when(x.isNull(), None).when(small_or_large, wide).otherwise(plain)
+    text = nan_to_null(col).cast("string")
+    part = lambda group: F.regexp_extract(text, r"^(-?)(\d+)\.(\d+)(?:E(-?\d+))?$", group)
+    moved = F.coalesce(F.nullif(part(4), F.lit("")).cast("int"), F.lit(0))
+    zeros = F.repeat(F.lit("0"), F.abs(moved))
+    digits = F.concat(F.when(moved < 0, zeros).otherwise(""), part(2), part(3), F.when(moved > 0, zeros).otherwise(""))
+    # zeros put in front leave the point where it was
+    whole = F.length(part(2)) + F.greatest(moved, F.lit(0))
+    fraction = F.regexp_replace(F.substring(digits, whole + 1, F.length(digits)), r"(?<=\d)0+$", "")
+    plain = F.concat(part(1), F.substring(digits, F.lit(1), whole), F.lit("."), fraction)
+    return F.when(text.rlike("^-?[0-9]"), plain).otherwise(text)
 
 
 def price_card_text(col, currency: str) -> Column:

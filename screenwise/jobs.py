@@ -494,3 +494,36 @@ def stream_index_change(spark: SparkSession, d: str) -> DataFrame:
     )
     query.awaitTermination()
     return index_panel.read_panel(spark, location)
+
+
+# ---- reviews of listings, signals and bars -------------------------------------
+
+def universe_changes(spark: SparkSession, d: str) -> DataFrame:
+    """Tickers that entered or left the listing from one snapshot to the next."""
+    return uni.universe_changes(read_table(spark, d, "listing_snapshots"), _raw(spark, d))
+
+
+def industry_breadth(spark: SparkSession, d: str) -> DataFrame:
+    """Tickers, picks and healthy tickers per industry on every stored date."""
+    return scr.industry_breadth(_signals(spark, d), read_table(spark, d, "instruments"))
+
+
+def macd_crossovers(spark: SparkSession, d: str) -> DataFrame:
+    """15-minute bars on which a ticker's MACD line crosses its signal line."""
+    return ind.macd_crossovers(_usable(spark, d).where(F.col("timeframe") == config.INTRADAY))
+
+
+def reconcile_intraday_bars(spark: SparkSession, d: str) -> DataFrame:
+    """The provider's 15-minute bars checked against bars built from trades."""
+    return trd.reconcile_intraday_bars(_raw(spark, d), read_table(spark, d, "trades"))
+
+
+def screen_backtest(spark: SparkSession, d: str) -> DataFrame:
+    """Returns of all past picks; they and their summary per side and horizon are written out."""
+    from screenwise.operators import backtest
+
+    location = new_location(spark, "screen_backtest")
+    backtest.screen_backtest(_signals(spark, d), src_bars.clean_bars(_raw(spark, d))).write.parquet(f"{location}/picks")
+    returns = spark.read.parquet(f"{location}/picks")
+    backtest.backtest_summary(returns).write.parquet(f"{location}/summary")
+    return returns

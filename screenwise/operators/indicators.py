@@ -26,6 +26,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from screenwise import config
 from screenwise.functions.rounding import nan_to_null, round_metric
+from screenwise.functions.timecols import local_date
 from screenwise.operators import kernels
 from screenwise.operators.series import SERIES_KEY
 from screenwise.session import ship_package
@@ -245,3 +246,21 @@ def combine_timeframes(snapshot: DataFrame) -> DataFrame:
         .where(F.col("_both"))
         .drop("_both")
     )
+
+
+def macd_crossovers(series: DataFrame) -> DataFrame:
+    """Bars on which a series' rounded MACD line changes sides with its signal line.
+
+    On a bar where both are equal the line keeps its side. ``direction`` is UP
+    if the line comes to lie above the signal line, else DOWN.
+    """
+    lines = macd(series).select(
+        *SERIES_KEY, "bar_ts", round_metric("macd").alias("macd"), round_metric("macd_signal").alias("macd_signal")
+    )
+    side = F.when(F.col("macd") > F.col("macd_signal"), "UP").when(F.col("macd") < F.col("macd_signal"), "DOWN")
+    earlier = Window.partitionBy(*SERIES_KEY).orderBy("bar_ts").rowsBetween(Window.unboundedPreceding, -1)
+    sided = lines.withColumn("direction", side)
+    sided = sided.withColumn("before", F.last("direction", ignorenulls=True).over(earlier))
+    return sided.where("direction <> before").select(
+        "ticker", "bar_ts", local_date("bar_ts").alias("trade_date"), "direction", "macd", "macd_signal"
+    )

@@ -70,8 +70,8 @@ def index_change(closes: DataFrame) -> DataFrame:
 
 
 def label_indices(changes: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Display name and position from the catalog (a fixed, seven-row dimension)."""
-    dim = F.broadcast(catalog.select("symbol", "display_name", "position"))
+    """Display name and position from the catalog."""
+    dim = catalog.select("symbol", "display_name", "position")
     return changes.join(dim, "symbol").select(
         F.col("display_name").alias("name"), "price", "change", "position"
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from screenwise import config
 from screenwise.functions import text
 from screenwise.functions.rounding import nan_to_null
+from screenwise.sources.universe import provider_ticker
 
 BUY, SELL = "BUY", "SELL"
 VERDICT = {BUY: "REBOUND", SELL: "COLLAPSE"}
@@ -255,3 +256,22 @@ def snapshot_label(signals: DataFrame, prefix: str = config.SNAPSHOT_PREFIX) ->
 def format_quote(snapshot: DataFrame, currency: str = config.CURRENCY_SIGN) -> DataFrame:
     """Card price text (currency sign and shortest decimal) per row."""
     return snapshot.select("ticker", text.price_card_text("price", currency).alias("price_text"))
+
+
+def industry_breadth(signals: DataFrame, instruments: DataFrame) -> DataFrame:
+    """How many tickers of each industry are BUY, SELL or healthy on every stored date.
+
+    A ticker is healthy if its daily NVI lies above its signal line. It counts
+    in every industry that the listing gives it, or under NULL without any.
+    """
+    listed = instruments.select(provider_ticker().alias("ticker"), "industry")
+    industries = listed.where("ticker is not null and industry is not null").distinct()
+    healthy = F.coalesce(_v("nvi_black") > _v("nvi_red"), F.lit(False))
+    rows = signals.select("ticker", "trade_date", side_column().alias("side"), healthy.alias("is_healthy"))
+    counted = rows.join(industries, "ticker", "left").groupBy("trade_date", "industry").agg(
+        F.count("*").alias("tickers"),
+        F.count_if(F.col("side") == BUY).alias("buys"),
+        F.count_if(F.col("side") == SELL).alias("sells"),
+        F.count_if("is_healthy").alias("healthy"),
+    )
+    return counted.withColumn("healthy_share", F.col("healthy") / F.col("tickers"))

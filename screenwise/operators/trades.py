@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screenwise import config
-from screenwise.functions.timecols import floor_15m, local_date, local_midnight
-from screenwise.sources.bars import intraday_window
+from screenwise.functions.timecols import floor_15m, local_date, local_midnight, ts_literal
+from screenwise.sources.bars import intraday_window, resolve_intraday_as_of, scan_intraday_bars
 
 TRADE_COLUMNS = ("trade_id", "symbol", "ts", "price", "quantity", "ingest_ts")
 
@@ -84,3 +84,31 @@ def trade_bar_series(trades: DataFrame, universe: DataFrame, months: int = 1) ->
 def resample_counted(trades: DataFrame) -> DataFrame:
     """OHLCV per (symbol, bar_ts) over already-bucketed, valid trades."""
     return trades.groupBy("symbol", "bar_ts").agg(*_ohlcv())
+
+
+def reconcile_intraday_bars(raw_bars: DataFrame, trades: DataFrame) -> DataFrame:
+    """The provider's 15-minute bars against those built from trades, per symbol and local date.
+
+    Both sides cover the provider's newest month. Volumes and the largest
+    relative difference of closes are taken over bars that both sides have.
+    """
+    newest = resolve_intraday_as_of(raw_bars, None)
+    provider = scan_intraday_bars(raw_bars, newest).select(
+        "symbol", "bar_ts", F.lit(True).alias("provided"), F.col("close").alias("p_close"), F.col("volume").alias("p_volume")
+    )
+    in_month = F.lit(False) if newest is None else intraday_window(F.col("bar_ts"), ts_literal(newest))
+    built = resample_intraday_bars(trades).where(in_month).select(
+        "symbol", "bar_ts", F.lit(True).alias("traded"), F.col("close").alias("t_close"), F.col("volume").alias("t_volume")
+    )
+    matched = F.col("provided") & F.col("traded")
+    volume = lambda name: F.coalesce(F.sum(F.when(matched & F.col("p_volume").isNotNull(), F.col(name))), F.lit(0))
+    usable = matched & (F.col("p_close") > 0) & (F.col("p_close") < float("inf"))
+    gap = F.when(usable, F.abs(F.col("t_close") / F.nullif(F.col("p_close"), F.lit(0.0)) - 1))
+    return provider.join(built, ["symbol", "bar_ts"], "full").groupBy("symbol", local_date("bar_ts").alias("trade_date")).agg(
+        F.count("provided").alias("provider_bars"),
+        F.count("traded").alias("trade_bars"),
+        F.count_if(matched).alias("matched_bars"),
+        volume("p_volume").alias("provider_volume"),
+        volume("t_volume").alias("trade_volume"),
+        F.max(gap).alias("max_close_gap"),
+    )

@@ -33,9 +33,14 @@ log = logging.getLogger(__name__)
 
 
 def universe_series(raw_bars: DataFrame, universe: DataFrame, daily_as_of=None, intraday_as_of=None) -> DataFrame:
-    """Clean bars of universe tickers in the long series layout."""
-    clean = src_bars.clean_bars(raw_bars, daily_as_of, intraday_as_of)
-    return ser.append_results(src_bars.restrict_to_universe(clean, universe))
+    """Clean bars of universe tickers in the long series layout.
+
+    The windows end at the newest bar of any ticker. Other tickers' bars are
+    dropped before re-downloads are resolved, so they are never shuffled.
+    """
+    day = src_bars.resolve_daily_as_of(raw_bars, daily_as_of)
+    instant = src_bars.resolve_intraday_as_of(raw_bars, intraday_as_of)
+    return ser.append_results(src_bars.clean_bars(src_bars.restrict_to_universe(raw_bars, universe), day, instant))
 
 
 def snapshot_of(series: DataFrame) -> DataFrame:

@@ -33,14 +33,10 @@ def dedupe_bars(bars: DataFrame) -> DataFrame:
 
     Rows equal in the key and ``fetched_at`` are copies, so the pick is unique.
     The aggregation combines map-side before the shuffle, so exact repeats never
-    cross the network twice.
+    cross the network twice. Each value is picked by itself: buffers of plain
+    numbers allow a hash aggregate, a struct would have all bars sorted.
     """
-    latest = F.max_by(F.struct(*_VALUE_COLUMNS), F.col("fetched_at")).alias("v")
-    return (
-        bars.groupBy(*BAR_KEY)
-        .agg(latest)
-        .select(*BAR_KEY, *[F.col(f"v.{c}").alias(c) for c in _VALUE_COLUMNS])
-    )
+    return bars.groupBy(*BAR_KEY).agg(*[F.max_by(c, "fetched_at").alias(c) for c in _VALUE_COLUMNS])
 
 
 def latest_daily_date(bars: DataFrame) -> Column:

@@ -10,12 +10,6 @@ from screenwise.sources import bars as src_bars
 from screenwise.sources.schemas import BAR_FIELDS
 
 
-def _value_key() -> F.Column:
-    """One string per combination of the six bar values; NULL and NaN compare equal to themselves."""
-    parts = [F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in BAR_FIELDS]
-    return F.concat_ws("\u0001", *parts)
-
-
 def bar_quality_report(raw: DataFrame) -> DataFrame:
     """Per (symbol, interval): raw rows, distinct bars, repeats, revisions and dirt counts.
 
@@ -26,19 +20,17 @@ def bar_quality_report(raw: DataFrame) -> DataFrame:
     whole to one.
     """
     key = ["symbol", "interval", "bar_ts"]
-    rows = raw.withColumn("vkey", _value_key())
-    distinct_rows = rows.groupBy(*key, "fetched_at", "vkey", *BAR_FIELDS).agg(F.count(F.lit(1)).alias("n"))
-    per_combo = distinct_rows.groupBy(*key, "vkey").agg(
+    distinct_rows = raw.groupBy(*key, "fetched_at", *BAR_FIELDS).agg(F.count(F.lit(1)).alias("n"))
+    per_combo = distinct_rows.groupBy(*key, *BAR_FIELDS).agg(
         F.sum("n").alias("raw_rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
-        F.max_by(F.struct(*BAR_FIELDS), F.col("fetched_at")).alias("values"),
         F.max("fetched_at").alias("fetched_at"),
     )
     per_bar = per_combo.groupBy(*key).agg(
         F.sum("raw_rows").alias("raw_rows"),
         F.sum("distinct_rows").alias("distinct_rows"),
         F.count(F.lit(1)).alias("combos"),
-        F.max_by(F.col("values"), F.col("fetched_at")).alias("latest"),
+        F.max_by(F.struct(*BAR_FIELDS), F.col("fetched_at")).alias("latest"),
     )
     daily_as_of = src_bars.latest_daily_date(raw)
     intraday_as_of = src_bars.latest_intraday_ts(raw)

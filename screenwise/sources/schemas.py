@@ -26,6 +26,15 @@ INSTRUMENTS = _schema(
     ("listed_on", DateType()),
 )
 
+LISTING_SNAPSHOTS = _schema(
+    ("snapshot_date", DateType()),
+    ("symbol", StringType()),
+    ("company_name", StringType()),
+    ("industry", StringType()),
+    ("series", StringType()),
+    ("isin_code", StringType()),
+)
+
 PRICE_BARS = _schema(
     ("symbol", StringType()),
     ("interval", StringType()),
@@ -84,6 +93,7 @@ BAR_FIELDS = ("open", "high", "low", "close", "adj_close", "volume")
 
 TABLES = {
     "instruments": INSTRUMENTS,
+    "listing_snapshots": LISTING_SNAPSHOTS,
     "price_bars": PRICE_BARS,
     "trades": TRADES,
     "index_catalog": INDEX_CATALOG,

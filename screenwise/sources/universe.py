@@ -5,10 +5,11 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from screenwise import config
+from screenwise.functions.timecols import local_date
 from screenwise.sources import schemas
 
 log = logging.getLogger(__name__)
@@ -21,25 +22,29 @@ def exchange_suffix(instruments: DataFrame, suffix: str = config.EXCHANGE_SUFFIX
     )
 
 
+def provider_ticker(symbol: str = "symbol", suffix: str = config.EXCHANGE_SUFFIX) -> Column:
+    """The provider's ticker of a listed symbol: trimmed, upper-cased and suffixed; NULL for an unusable symbol."""
+    cleaned = F.upper(F.regexp_replace(F.col(symbol), r"^\s+|\s+$", ""))
+    return F.when(F.length(cleaned) > 0, F.concat(cleaned, F.lit(suffix)))
+
+
 def scan_universe(instruments: DataFrame, suffix: str = config.EXCHANGE_SUFFIX) -> DataFrame:
     """Distinct provider tickers of the listing.
 
     Symbols are trimmed of surrounding white space and upper-cased; a row with
     no usable symbol is dropped on its own.
     """
-    cleaned = F.upper(F.regexp_replace(F.col("symbol"), r"^\s+|\s+$", ""))
-    return (
-        instruments.select(cleaned.alias("symbol"))
-        .where(F.col("symbol").isNotNull() & (F.length("symbol") > 0))
-        .select(F.concat(F.col("symbol"), F.lit(suffix)).alias("ticker"))
-        .distinct()
-    )
+    return instruments.select(provider_ticker(suffix=suffix).alias("ticker")).where("ticker is not null").distinct()
 
 
 def extend_universe(universe: DataFrame, extras=config.EXTRA_TICKERS) -> DataFrame:
-    """Universe plus each extra ticker that is not already in it."""
-    spark = universe.sparkSession
-    extra = spark.createDataFrame([(t,) for t in dict.fromkeys(extras)], "ticker string")
+    """Universe plus each extra ticker that is not already in it.
+
+    The extras are literals, so the optimizer knows how small they are and can
+    broadcast the universe to the bars.
+    """
+    listed = F.array(*map(F.lit, dict.fromkeys(extras))).cast("array<string>")
+    extra = universe.sparkSession.range(1).select(F.explode(listed).alias("ticker"))
     missing = extra.join(universe, "ticker", "left_anti")
     return universe.unionByName(missing)
 
@@ -88,3 +93,40 @@ def load_universe(
         base = spark.createDataFrame([(t,) for t in dict.fromkeys(fallback)], "ticker string")
         used_fallback = True
     return Universe(extend_universe(base, extras), used_fallback)
+
+
+def universe_changes(snapshots: DataFrame, bars: DataFrame) -> DataFrame:
+    """Tickers that entered or left the listing between one snapshot and the next.
+
+    Every ticker of a snapshot counts for that snapshot and for the next one's
+    comparison, so a single aggregation finds those in only one of the two.
+    ``series_start`` and ``series_stop`` are the first and last dates of the
+    ticker's daily bars, incomplete ones included. The window that orders
+    snapshots sees one row per snapshot date.
+    """
+    in_order = Window.orderBy("snapshot_date")
+    dates = snapshots.select("snapshot_date").distinct().select(
+        "snapshot_date",
+        F.lag("snapshot_date").over(in_order).alias("before"),
+        F.lead("snapshot_date").over(in_order).alias("after"),
+    )
+    listed = snapshots.select("snapshot_date", provider_ticker().alias("ticker")).where("ticker is not null").distinct()
+    compared = F.array(
+        F.struct(F.col("snapshot_date").alias("at"), F.col("before").alias("previous_date"), F.lit("entered").alias("change")),
+        F.struct(F.col("after").alias("at"), F.col("snapshot_date").alias("previous_date"), F.lit("left").alias("change")),
+    )
+    changes = (
+        listed.join(dates, "snapshot_date")
+        .select("ticker", F.inline(compared))
+        .where("at is not null and previous_date is not null")
+        .groupBy("at", "ticker", "previous_date")
+        .agg(F.min("change").alias("change"), F.count("*").alias("sides"))
+        .where("sides = 1")
+    )
+    daily = bars.where(F.col("interval") == config.DAILY).groupBy(F.col("symbol").alias("ticker"))
+    spans = daily.agg(
+        local_date(F.min("bar_ts")).alias("series_start"), local_date(F.max("bar_ts")).alias("series_stop")
+    )
+    return changes.join(spans, "ticker", "left").select(
+        F.col("at").alias("snapshot_date"), "ticker", "previous_date", "change", "series_start", "series_stop"
+    )

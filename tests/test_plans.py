@@ -1,5 +1,7 @@
 """Physical-plan properties: pushdown, pruning, shuffles and Python boundaries."""
 
+import re
+
 import pytest
 
 from screenwise import jobs
@@ -81,3 +83,11 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf0001, name):
 def test_aggregations_combine_before_shuffle(spark, sf0001, name, partial):
     text = plan(getattr(jobs, name)(spark, sf0001))
     assert partial in text
+
+
+def test_bars_meet_the_universe_by_broadcast_before_they_are_resolved(spark, sf001):
+    """Neither a shuffle by symbol nor a sort of all bars; other tickers' bars are never shuffled."""
+    text = plan(jobs.append_results(spark, sf001))
+    assert "SortMergeJoin" not in text and "SortAggregate" not in text
+    assert "hashpartitioning(symbol#" in text and not re.search(r"hashpartitioning\(symbol#\d+, \d+\)", text)
+    assert text.index("HashAggregate(keys=[symbol#") < text.index("BroadcastHashJoin [symbol#")
