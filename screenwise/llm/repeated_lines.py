@@ -1,25 +1,38 @@
-"""Removal of lines and paragraphs that other documents, or the same one, already hold.
-
-Lines are normalised (case, white space) and hashed. Each digest's earliest
-occurrence stays, the others are cut out, and the offsets of what was cut are
-kept, so the original can be put together again from both.
+"""Removal of lines and passages that other documents, or the same one, already hold.
+
+Lines are normalised (case, white space) and hashed, and so is every run of
+fifty words, wherever it starts and ends. Each digest's earliest occurrence
+stays, the others are cut out, and the offsets of what was cut are kept, so the
+original can be put together again from both.
+
+Few runs of fifty words have to be hashed one by one. Each is marked by the one
+of its shorter runs with the smallest hash. Neighbours with the same mark form a
+stretch, which is hashed as a whole: all of a stretch that occurs again is a
+copy. Only stretches that share a mark but differ are taken apart, and of equal
+ones only the first.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_digest, xxh3_64_intdigest, xxh3_128_digest
 
 from screenwise.session import new_location, ship_package
 
-UNITS_DDL = "doc_id long, text_key long, start long, end long, digest binary"
+#: A line or stretch: its hash in two parts, its characters, and the words (none for lines) at which its passages start.
+UNITS_DDL = "doc_id long, text_key long, mark long, digest long, start long, end long, first long, last long"
 SPANS = "array<struct<start:long,end:long>>"
+#: Words in the shorter runs that mark a passage.
+MARK_WORDS = 12
+PLACES = np.uint64((1 << 30) - 1)
+SPACES = np.array([chr(code).isspace() for code in range(0x3002)])
 
 
 def lines(text: str, min_words: int) -> Iterator[tuple[int, int, bytes]]:
@@ -33,6 +46,55 @@ def lines(text: str, min_words: int) -> Iterator[tuple[int, int, bytes]]:
         start = end
 
 
+def words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and hash (whatever the case) of every word."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+    inside = np.concatenate([[False], ~SPACES[np.minimum(codes, len(SPACES) - 1)], [False]])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    folded, places = text.casefold(), zip(starts.tolist(), ends.tolist())
+    # characters that fold into several shift the places
+    parts = [folded[a:b] for a, b in places] if len(folded) == len(text) else [text[a:b].casefold() for a, b in places]
+    return starts, ends, np.frombuffer(b"".join([xxh3_64_digest(part.encode("utf-8", "surrogatepass")) for part in parts]), "<u8")
+
+
+def stretches(text: str, passage_words: int) -> Iterator[tuple[int, int, int, int, int, int]]:
+    """Mark, digest, start, end and the range of first words of neighbouring passages with the same mark."""
+    starts, ends, hashes = words(text)
+    if len(hashes) < passage_words:
+        return
+    size = min(MARK_WORDS, passage_words)
+    shorter = np.zeros(len(hashes) - size + 1, np.uint64)
+    for k in range(size):
+        shorter = shorter * np.uint64(0x9E3779B97F4A7C15) + hashes[k : k + len(shorter)]
+    # the smallest of each passage, the first one among equals, over spans that double in width
+    least, width, reach = (shorter & ~PLACES) | np.arange(len(shorter), dtype=np.uint64), 1, passage_words - size + 1
+    while 2 * width <= reach:
+        least, width = np.minimum(least[:-width], least[width:]), 2 * width
+    least = np.minimum(least[: len(least) - (reach - width)], least[reach - width :])
+    at = (least & PLACES).astype(np.int64)
+    first = np.concatenate([[0], np.flatnonzero(at[1:] != at[:-1]) + 1])
+    last = np.append(first[1:], len(at))
+    after, data = last + passage_words - 1, hashes.tobytes()
+    digests = np.array([xxh3_64_intdigest(data[8 * a : 8 * b]) for a, b in zip(first.tolist(), after.tolist())], np.uint64)
+    columns = shorter[at[first]].view(np.int64), digests.view(np.int64), starts[first], ends[after - 1], first, last
+    yield from zip(*(column.tolist() for column in columns))
+
+
+def passages(text: str, runs: list, passage_words: int) -> Iterator[tuple[int, int, int, int, int, int]]:
+    """The passages that start at the words in ``runs``, as units of their own."""
+    starts, ends, hashes = words(text)
+    data = hashes.tobytes()
+    for run in runs:
+        for first in range(run["first"], run["last"]):
+            after = first + passage_words
+            yield *_halves(xxh3_128_digest(data[8 * first : 8 * after])), int(starts[first]), int(ends[after - 1]), 0, 0
+
+
+def _halves(digest: bytes) -> tuple[int, int]:
+    return int.from_bytes(digest[:8], "big", signed=True), int.from_bytes(digest[8:], "big", signed=True)
+
+
 def cut(text: str, spans: list) -> str:
     """The text without the given spans, which are in ascending order."""
     kept, at = [], 0
@@ -42,48 +104,88 @@ def cut(text: str, spans: list) -> str:
     return "".join([*kept, text[at:]])
 
 
-def repeated_spans(docs: DataFrame, min_words: int = 5) -> DataFrame:
-    """``doc_id``, ``text_key`` and the ``removed`` spans of every text with lines to remove.
+def _stored(docs: DataFrame, units: Callable[..., Iterator[tuple]], name: str) -> DataFrame:
+    """The ``units`` of every row of ``docs`` (``doc_id, text_key`` and their arguments), written and read again."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 64):
+                texts = zip(*(column.to_pylist() for column in batch.slice(at, 64).columns))
+                rows = [(i, k, *unit) for i, k, *given in texts for unit in units(*given)]
+                if rows:
+                    columns = [pa.array(values, pa.int64()) for values in zip(*rows)]
+                    yield pa.RecordBatch.from_arrays(columns, names=[part.split()[0] for part in UNITS_DDL.split(", ")])
+
+    location = new_location(docs.sparkSession, name)
+    docs.mapInArrow(hashed, UNITS_DDL).write.parquet(location)
+    return docs.sparkSession.read.parquet(location)
+
+
+def _firsts(units: DataFrame) -> DataFrame:
+    """The ``earliest`` place of each unit, and how often it occurs (``n``)."""
+    place = F.struct("doc_id", "text_key", "start", "end", "first", "last")
+    return units.groupBy("mark", "digest").agg(F.min(place).alias("earliest"), F.count("*").alias("n"))
+
+
+def _later_spans(units: DataFrame) -> DataFrame:
+    """``doc_id, text_key, start, end`` of all but the first of equal units; of one that overlaps the first, what lies behind that."""
+    later = units.join(_firsts(units).where("n > 1").drop("n"), ["mark", "digest"])
+    own = F.col("doc_id").eqNullSafe(F.col("earliest.doc_id")) & (F.col("text_key") == F.col("earliest.text_key"))
+    behind = F.when(own, F.greatest("start", "earliest.end")).otherwise(F.col("start"))
+    return later.select("doc_id", "text_key", behind.alias("start"), "end").where("start < end")
+
+
+def repeated_spans(docs: DataFrame, min_words: int = 5, passage_words: int = 50) -> DataFrame:
+    """``doc_id``, ``text_key`` and the ``removed`` spans of every text with something to remove.
 
     ``text_key`` hashes the text, so rows that repeat an id with another text
     have spans of their own. Occurrences rank by document id, then by place;
     a null id comes first.
     """
-    spark, location = docs.sparkSession, new_location(docs.sparkSession, "lines")
+    spark = docs.sparkSession
     ship_package(spark)
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                ids, keys, texts = (column.to_pylist() for column in part.columns)
-                rows = [(i, k, *line) for i, k, text in zip(ids, keys, texts) for line in lines(text, min_words)]
-                if rows:
-                    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
-                    columns = [pa.array(values, kind) for values, kind in zip(zip(*rows), kinds)]
-                    yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_key", "start", "end", "digest"])
+    def units(text: str) -> Iterator[tuple[int, int, int, int, int, int]]:
+        yield from ((*_halves(digest), start, end, 0, 0) for start, end, digest in lines(text, min_words))
+        yield from stretches(text, passage_words)
 
     keyed = docs.where("text is not null").select(
         F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text"
     )
-    keyed.mapInArrow(hashed, UNITS_DDL).write.parquet(location)
-    units = spark.read.parquet(location)
-    place = F.struct("doc_id", "text_key", "start")
-    firsts = units.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = units.join(firsts.drop("n"), "digest").where(~place.eqNullSafe(F.col("first")))
-    spans = F.array_sort(F.collect_set(F.struct("start", "end")))
-    return later.groupBy("doc_id", "text_key").agg(spans.alias("removed"))
+    found, location = _stored(keyed, units, "lines"), new_location(spark, "repeated")
+    found.join(found.groupBy("mark").count().where("count > 1").select("mark"), "mark").write.parquet(location)
+    repeated = spark.read.parquet(location)
+    differing = _firsts(repeated).where("earliest.last > 0").select("mark", "earliest.*")
+    shared = differing.groupBy("mark").count().where("count > 1").select("mark")
+    runs = differing.join(shared, "mark").groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(
+        F.collect_set(F.struct("first", "last")).alias("runs")
+    )
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
+    apart = keyed.join(runs, same).select("doc_id", "text_key", "text", "runs")
+    single = _stored(apart, lambda text, runs: passages(text, runs, passage_words), "passages")
+    return joined_spans(_later_spans(repeated).unionAll(_later_spans(single)))
+
+
+def joined_spans(spans: DataFrame) -> DataFrame:
+    """The spans of each text as a sorted list, those that overlap as one."""
+    order = Window.partitionBy("doc_id", "text_key").orderBy("start", "end")
+    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opened = spans.withColumn("opens", F.coalesce(F.col("start") >= reached, F.lit(True)).cast("int"))
+    numbered = opened.withColumn("number", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    whole = numbered.groupBy("doc_id", "text_key", "number").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    return whole.groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("removed"))
 
 
-def remove_repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
-    """``docs`` with repeated lines cut from ``text``, and the offsets of what was cut in ``removed``.
+def remove_repeated_lines(docs: DataFrame, min_words: int = 5, passage_words: int = 50) -> DataFrame:
+    """``docs`` with repeated lines and passages cut from ``text``, and the offsets of what was cut in ``removed``.
 
     Offsets count characters of the original text and include the line break.
-    Lines with fewer than ``min_words`` words stay. Null texts stay null; rows
+    Lines with fewer than ``min_words`` words stay, unless they are part of a
+    repeated passage of ``passage_words`` words or more. Null texts stay null; rows
     that repeat an id and its text are one document and all keep the same
     lines. Other columns pass through, but one named ``removed`` is replaced.
     """
-    spans = repeated_spans(docs, min_words).select(
+    spans = repeated_spans(docs, min_words, passage_words).select(
         F.col("doc_id").alias("id"), F.col("text_key").alias("key"), F.col("removed").alias("spans")
     )
 

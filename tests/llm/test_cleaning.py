@@ -19,6 +19,27 @@ def test_later_copies_of_lines_go(spark):
     assert repeated_lines.remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_later_copies_of_passages_within_lines_go(spark):
+    # made-up words
+    words = lambda name, count: " ".join(f"{name}{k}" for k in range(count))
+    shared, loop = words("s", 55), words("r", 7)
+    docs = spark.createDataFrame(
+        [
+            (1, f"{words('a', 30)} {shared} {words('b', 9)}"),
+            (2, f"{words('c', 3)} {shared.upper()} {words('d', 40)}\nend"),
+            (3, f"{words('e', 8)}\n{shared.replace(' s20 ', chr(10) + 's20 ')}\n{words('f', 8)}"),
+            (4, f"{words('g', 8)} {words('s', 49)} {words('h', 8)}"),
+            (5, " ".join([loop] * 20)),
+        ],
+        "doc_id long, text string",
+    )
+    rows = {row.doc_id: row for row in repeated_lines.remove_repeated_lines(docs).collect()}
+    assert rows[1].removed == [] and rows[4].removed == []
+    assert rows[2].text == f"{words('c', 3)}  {words('d', 40)}\nend"
+    assert rows[3].text == f"{words('e', 8)}\n\n{words('f', 8)}"
+    assert rows[5].text.split() == (loop.split() * 20)[:50]
+
+
 # made-up values in the format of personal data
 PRIVATE = {
     "card": "4111 1111 1111 1111",
