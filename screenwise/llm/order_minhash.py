@@ -1,9 +1,9 @@
 """Document fingerprints that follow edit distance: Order MinHash in DataFrame functions.
 
 Every word starts a k-mer of words. K-mers that repeat are numbered, so counts
-matter. The numbered k-mers with the smallest hashes stand for the text. Each
-position of the fingerprint ranks them by an order of its own, takes the first
-few, puts them back into text order and hashes them together. Two texts agree in a position if they share the same k-mers in
+matter. Each position of the fingerprint ranks all numbered k-mers of the text
+by an order of its own, takes the first few, puts them back into text order and
+hashes them together. Two texts agree in a position if they share the same k-mers in
 the same order, so moving text around lowers the likeness as well as changing
 it does.
 
@@ -38,7 +38,7 @@ def _unlike(entries: Column, key: Callable[[Column], Column], back: int = 1) ->
     return F.filter(entries, lambda x, i: ~key(x).eqNullSafe(key(F.get(entries, i - back))))
 
 
-def fingerprint(text: Column, k: int = 2, positions_bits: int = 6, chosen: int = 2, smallest: int = 128) -> Column:
+def fingerprint(text: Column, k: int = 2, positions_bits: int = 6, chosen: int = 2) -> Column:
     """The fingerprint of a text: ``2 ** positions_bits`` strings of four hexadecimal digits.
 
     Words end at spaces and line breaks. The last k-mers of a text are shorter;
@@ -88,8 +88,7 @@ def fingerprint(text: Column, k: int = 2, positions_bits: int = 6, chosen: int =
         after = (lowest + sectors - 1 - sector(F.element_at(entries, -1))).cast("int")
         return F.concat(F.flatten(F.transform(entries, reached)), F.array_repeat(digits(F.lit(0)), after))
 
-    least = F.slice(F.sort_array(_let(words, kmers)), 1, smallest)
-    return _let(_let(F.sort_array(_let(least, numbered)), lambda x: _unlike(x, sector, chosen)), drawn)
+    return _let(_let(F.sort_array(_let(F.sort_array(_let(words, kmers)), numbered)), lambda x: _unlike(x, sector, chosen)), drawn)
 
 
 def likeness(left: Column, right: Column) -> Column:

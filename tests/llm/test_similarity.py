@@ -59,6 +59,15 @@ def test_fingerprints_follow_order(spark):
     assert near[0] == 1 and 0.1 < near[1] < 0.8 and near[2] < 0.75 and near[3] == 0
 
 
+def test_a_word_that_repeats_leaves_room_for_the_others(spark):
+    # made-up stuttering texts: whichever pair has the smallest hash, the other words differ
+    stutter = lambda word, name: " ".join([f"{word} " * 400, *(f"{name}{k}" for k in range(400))])
+    rows = [(f"w{k}", stutter(f"w{k}", "a"), stutter(f"w{k}", "b")) for k in range(12)]
+    docs = spark.createDataFrame(rows, "word string, one string, other string")
+    prints = [order_minhash.fingerprint(F.col(name)) for name in ("one", "other")]
+    assert all(row[0] < 0.7 for row in docs.select(order_minhash.likeness(*prints)).collect())
+
+
 def test_every_text_meets_the_next_one(spark, odd_docs):
     numbered = spark.range(50).select((F.col("id") * 7).alias("doc_id"), F.concat(F.lit("t"), F.col("id")).alias("text"))
     rows = order_minhash.compare_edits(numbered).orderBy(F.desc("doc_id")).collect()
