@@ -100,3 +100,21 @@ def test_licences_whatever_their_case_and_spelling(spark, odd_docs):
     assert [rows[k].license for k in (1, 2, 3, 4)] == ["MIT", None, None, None]
     assert rows[3].notices == ["Apache-2.0"] and rows[4].notices == []
     assert licenses.scan(odd_docs, known).count() == 10 and licenses.scan(odd_docs.limit(0), known).count() == 0
+
+
+def test_licences_of_every_family_with_their_notices(spark):
+    folder = licenses.Path(licenses.__file__).parent / "known_licenses"
+    whole = ["Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "CC0-1.0"]
+    header = """/* Copyright 2020 Some One
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU Affero General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ *
+ * More. */"""
+    lines = {"AGPL-3.0-or-later": header, "LGPL-2.1-or-later": "code\n// SPDX-License-Identifier: LGPL-2.1+", "GPL-2.0-only": "# SPDX-License-Identifier: GPL-2.0\ncode", "MPL-2.0": "x\nLicensed under the MPL 2.0"}
+    texts = [(folder / f"{name}.txt").read_text("utf-8") for name in whole] + list(lines.values())
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = sorted(licenses.scan(docs, licenses.known_licenses(spark)).collect(), key=lambda row: row.doc_id)
+    assert [row.license for row in rows] == whole + [None] * 4
+    assert [row.notices for row in rows[6:]] == [[name] for name in lines]
