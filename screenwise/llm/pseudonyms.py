@@ -36,6 +36,9 @@ KINDS = {
     "phone": r"(?<![\w(])(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})|\(\d{3}\)|\d{3}(?=[ .-]))[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)",
 }
 PATTERN = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in KINDS.items()))
+EACH = {kind: re.compile(pattern) for kind, pattern in KINDS.items()}
+#: Card numbers as they are printed. A part of a longer row of digits has to look like this, or tables of numbers would hold many.
+PRINTED_CARD = re.compile(r"\d{13,19}|\d{4}([ -]?)\d{4}\1\d{4}\1\d{1,4}(?:\1\d{3})?|\d{4}([ -]?)\d{6}\2\d{4,5}")
 HINT = re.compile(r"[0-9@]|(?i:token|secret|password|api[_-]?key)")
 
 
@@ -138,24 +141,52 @@ def pseudonym(kind: str, value: str, key: bytes, back: bool = False) -> str | No
     return value[:country] + _compact(value[country:], lambda x: permute_text(x, key, back=back))
 
 
+def _valid_at(line: str, match: re.Match, inside: int, key: bytes) -> tuple[str, int, str] | None:
+    """Kind, end and pseudonym of the longest valid value where ``match`` starts; ``inside`` ends the last match that failed."""
+    start = match.start()
+    for kind in list(KINDS)[list(KINDS).index(match.lastgroup) :]:
+        found = EACH[kind].match(line, start)
+        if not found:
+            continue
+        ends = [found.end()]
+        if kind in ("card", "iban"):  # these may have taken in what follows them
+            ends += [start + gap.start() for gap in re.finditer(r"[ -]", found.group())][::-1]
+        for end in ends:
+            value = line[start:end]
+            if kind == "card" and (end < found.end() or start < inside) and not PRINTED_CARD.fullmatch(value):
+                continue
+            if kind == "iban" and end < found.end() and not EACH[kind].fullmatch(value):
+                continue
+            new = pseudonym(kind, value, key)
+            if new is not None:
+                return kind, end, new
+    return None
+
+
 def pseudonymise(text: str, key: bytes) -> tuple[str, list[tuple[str, int, int]]]:
-    """The text with pseudonyms, and kind, start and end (in the original) of everything replaced."""
+    """The text with pseudonyms, and kind, start and end (in the original) of everything replaced.
+
+    Where a match isn't valid, its shorter parts are tried, and the search goes
+    on right after its first character.
+    """
     found: list[tuple[str, int, int]] = []
     if not HINT.search(text):
         return text, found
     parts, start = [], 0
-
-    def replaced(match: re.Match) -> str:
-        new = pseudonym(match.lastgroup, match.group(), key)
-        if new is None:
-            return match.group()
-        found.append((match.lastgroup, start + match.start(), start + match.end()))
-        return new
-
     for line in text.split("\n"):
-        parts.append(PATTERN.sub(replaced, line) if HINT.search(line) else line)
+        kept = at = inside = 0
+        while match := PATTERN.search(line, at) if at or HINT.search(line) else None:
+            valid = _valid_at(line, match, inside, key)
+            if valid is None:
+                at, inside = match.start() + 1, max(inside, match.end())
+                continue
+            kind, end, new = valid
+            parts += [line[kept : match.start()], new]
+            found.append((kind, start + match.start(), start + end))
+            kept = at = end
+        parts += [line[kept:], "\n"]
         start += len(line) + 1
-    return "\n".join(parts), found
+    return "".join(parts[:-1]), found
 
 
 def with_pseudonyms(text: Column | str, key: str) -> Column:

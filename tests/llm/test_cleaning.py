@@ -68,6 +68,24 @@ def test_invalid_numbers_stay():
     assert pseudonyms.pseudonymise(text, b"key") == (text, [])
 
 
+@pytest.mark.parametrize(
+    "before, value, after",
+    # made-up values in the format of personal data
+    [
+        ("", "4111 1111 1111 1111", " 12/26"),
+        ("", "4111 1111 1111 1111", " 123"),
+        ("no 12 ", "4111-1111-1111-1111", ""),
+        ("17 ", "4111111111111111", " 999"),
+        ("", "BE68 5390 0754 7034", " BIC"),
+        ("", "BE68 5390 0754 7034", " BANK 1234"),
+    ],
+)
+def test_numbers_are_found_beside_others(before, value, after):
+    text, found = pseudonyms.pseudonymise(before + value + after, b"key")
+    assert [span[1:] for span in found] == [(len(before), len(before) + len(value))]
+    assert text.startswith(before) and text.endswith(after) and value not in text
+
+
 def test_permutation_is_one_to_one():
     assert sorted(pseudonyms.permute(x, 97, b"key") for x in range(97)) == list(range(97))
 
