@@ -104,6 +104,30 @@ def _compact(text: str, change: Callable[[str], str]) -> str:
     return "".join(next(changed) if char.isalnum() else char for char in text)
 
 
+def _date(value: str, key: bytes, back: bool) -> str | None:
+    """The pseudonym of a date: year first, day first or, if that isn't a date, month first.
+
+    Month-first dates are permuted among those that can't be read otherwise, so
+    the pseudonym is read as it was written.
+    """
+    mark = re.search(r"\D", value).group()
+    parts = [int(part) for part in re.split(r"\D", value)]
+    # places of year, month and day
+    for order in [(0, 1, 2)] if mark == "-" else [(2, 1, 0), (2, 0, 1)]:
+        try:
+            day = date(*[parts[place] for place in order]).toordinal()
+        except ValueError:
+            continue
+        if not DAYS[0] <= day < DAYS[1]:
+            return None
+        month_first = order == (2, 0, 1)
+        valid = lambda x: not month_first or date.fromordinal(DAYS[0] + x).day > 12
+        new = date.fromordinal(DAYS[0] + permute(day - DAYS[0], DAYS[1] - DAYS[0], key, valid, back))
+        written = dict(zip(order, (f"{new.year:04}", f"{new.month:02}", f"{new.day:02}")))
+        return mark.join(written[place] for place in range(3))
+    return None
+
+
 def pseudonym(kind: str, value: str, key: bytes, back: bool = False) -> str | None:
     """The pseudonym of a value, or None if it isn't a valid one of its kind; ``back`` undoes it."""
     key = b"%b|%b" % (kind.encode(), key)
@@ -116,16 +140,7 @@ def pseudonym(kind: str, value: str, key: bytes, back: bool = False) -> str | No
         at = re.search(r"[A-Za-z0-9_-]+$", value).start()
         return value[:at] + permute_text(value[at:], key, back=back)
     if kind == "date":
-        order = slice(None) if value[4] == "-" else slice(None, None, -1)
-        mark = re.search(r"\D", value).group()
-        try:
-            day = date(*[int(part) for part in re.split(r"\D", value)][order]).toordinal()
-        except ValueError:
-            return None
-        if not DAYS[0] <= day < DAYS[1]:
-            return None
-        new = date.fromordinal(DAYS[0] + permute(day - DAYS[0], DAYS[1] - DAYS[0], key, back=back))
-        return mark.join([f"{new.year:04}", f"{new.month:02}", f"{new.day:02}"][order])
+        return _date(value, key, back)
     if kind == "ip":
         parts = [int(part) for part in value.split(".")]
         if max(parts) > 255:

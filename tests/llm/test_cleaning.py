@@ -86,6 +86,15 @@ def test_numbers_are_found_beside_others(before, value, after):
     assert text.startswith(before) and text.endswith(after) and value not in text
 
 
+@pytest.mark.parametrize("value", ["12/31/1999", "02.29.2024", "1/13/2001"])  # made-up dates
+def test_dates_with_the_month_first(value):
+    new, found = pseudonyms.pseudonymise(value, b"key")
+    month, day, _ = map(int, new.replace(".", "/").split("/"))
+    assert found == [("date", 0, len(value))] and new != value and month <= 12 < day
+    assert [int(x) for x in pseudonyms.pseudonym("date", new, b"key", back=True).replace(".", "/").split("/")] == [int(x) for x in value.replace(".", "/").split("/")]
+    assert pseudonyms.pseudonymise("13/31/1999", b"key")[1] == []
+
+
 def test_permutation_is_one_to_one():
     assert sorted(pseudonyms.permute(x, 97, b"key") for x in range(97)) == list(range(97))
 
