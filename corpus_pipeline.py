@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, one written stage after the other.
 
 Low-quality texts go, one document of each group of near-duplicates stays,
-lines that an earlier document holds are cut out, personal data is replaced by
+lines and passages that an earlier document holds are cut out, personal data is replaced by
 pseudonyms, and what is left is tokenized and packed. Every stage but the last
 returns the columns of ``documents``.
 """
@@ -29,13 +29,19 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """One row of each group of near-duplicates: that with the smallest id, null ids last.
+
+    Rows that share an id, or have none, are documents of their own.
+    """
+    location = new_location(spark, "keyed")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(location)  # written, so that the keys stay
+    keyed = spark.read.parquet(location)
+    firsts = simhash.near_duplicates(keyed, row_key="_row").where("_row = component_key").select("_row")
+    return keyed.join(firsts, "_row", "left_semi").select(*docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Texts without lines that an earlier document holds; documents with nothing left go."""
+    """Texts without lines and passages that an earlier document holds; documents with nothing left go."""
     left = repeated_lines.remove_repeated_lines(docs).where("removed = array() or trim(text) <> ''")
     return _with_text(docs, left)
 

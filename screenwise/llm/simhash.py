@@ -54,18 +54,19 @@ def fingerprint(text: str | None, shingle_words: int = 4, seed: int = 42) -> int
     return int(np.packbits(2 * set_bits > len(last), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (a long holding the 64 bits) of every row of ``docs``."""
+def fingerprints(docs: DataFrame, shingle_words: int = 4, row_key: str | None = None) -> DataFrame:
+    """``doc_id``, the column ``row_key`` if named, and ``fingerprint`` (a long holding the 64 bits) of every row of ``docs``."""
+    names = ["doc_id", *([row_key] if row_key else [])]
     ship_package(docs.sparkSession)
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = [fingerprint(text.as_py(), shingle_words) for text in batch.column(1)]
-            columns = [batch.column(0), pa.array(np.array(bits, np.uint64).view(np.int64))]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "fingerprint"])
+            bits = [fingerprint(text.as_py(), shingle_words) for text in batch.column(len(names))]
+            columns = [*batch.columns[:-1], pa.array(np.array(bits, np.uint64).view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, names=[*names, "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        hashed, "doc_id long, fingerprint long"
+    return docs.select(*[F.col(name).cast("long") for name in names], F.col("text").cast("string")).mapInArrow(
+        hashed, ", ".join(f"{name} long" for name in [*names, "fingerprint"])
     )
 
 
@@ -166,7 +167,7 @@ def links(nodes: DataFrame, distance: int = 4, cell_rows: int = 50_000) -> DataF
     )
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4, row_key: str | None = None) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for every row of ``docs`` (``doc_id``, ``text``).
 
     Documents are linked if their fingerprints differ in at most ``distance``
@@ -174,16 +175,24 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4)
     Null and empty texts have fingerprint 0 and are linked like any other. Rows
     that repeat stay. A null id is never the smallest; a group with no other id
     has a null ``component_id``.
+
+    ``row_key`` names a column of longs that tells all rows apart. The result
+    then has it too, and ``component_key``: its value in the group's row with
+    the smallest id, null ids last.
     """
     spark = docs.sparkSession
     location = new_location(spark, "simhash")
-    fingerprints(docs, shingle_words).write.parquet(location)
+    fingerprints(docs, shingle_words, row_key).write.parquet(location)
     prints = spark.read.parquet(location)
-    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    rank = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", F.col(row_key).alias("key")) if row_key else F.col("doc_id")
+    nodes = prints.groupBy("fingerprint").agg(F.min(rank).alias("first"))
     roots = components(links(nodes, distance))
     grouped = nodes.join(roots, nodes["fingerprint"] == roots["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
+        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
     )
-    smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = grouped.join(smallest, "root").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    smallest = grouped.groupBy("root").agg(F.min("first").alias("smallest"))
+    named = prints.join(grouped.join(smallest, "root").select("fingerprint", "smallest"), "fingerprint")
+    if not row_key:
+        return named.select("doc_id", "fingerprint", F.col("smallest").alias("component_id"))
+    component = F.col("smallest.doc_id").alias("component_id"), F.col("smallest.key").alias("component_key")
+    return named.select("doc_id", row_key, "fingerprint", *component)

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from screenwise.llm import hamming_search, order_minhash, simhash
 from screenwise.llm.components import components
 
@@ -48,6 +49,15 @@ def test_near_duplicates_of_odd_rows(spark, odd_docs):
     assert simhash.near_duplicates(odd_docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    # made-up texts
+    text = lambda name: " ".join(f"{name}{k}" for k in range(60))
+    rows = [(None, text("a")), (None, text("b")), (None, text("b")), (7, text("c")), (7, text("c")), (7, text("d")), (None, text("d"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(row) for row in corpus_pipeline.one_of_each(spark, docs, "").collect()]
+    assert sorted(kept, key=lambda row: row[1]) == [(None, text("a")), (None, text("b")), (7, text("c")), (7, text("d"))]
+
+
 def test_fingerprints_follow_order(spark):
     words = [f"w{k}" for k in range(300)]
     texts = [words, words[:200] + [f"v{k}" for k in range(100)], words[150:] + words[:150], [f"u{k}" for k in range(300)]]
