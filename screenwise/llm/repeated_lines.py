@@ -32,26 +32,59 @@ SPANS = "array<struct<start:long,end:long>>"
 #: Words in the shorter runs that mark a passage.
 MARK_WORDS = 12
 PLACES = np.uint64((1 << 30) - 1)
+#: Scripts without spaces between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = ((0xE00, 0xEFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF))
+_LISTED = "".join(f"{chr(low)}-{chr(high)}" for low, high in UNSPACED)
+WORD = re.compile(rf"[{_LISTED}]|[^\s{_LISTED}]+")
 SPACES = np.array([chr(code).isspace() for code in range(0x3002)])
 
 
+def _length(line: str) -> int:
+    """The number of words; in scripts without spaces every character counts as one."""
+    return len(line.split()) if line.isascii() else len(WORD.findall(line))
+
+
 def lines(text: str, min_words: int) -> Iterator[tuple[int, int, bytes]]:
-    """Start, end (past the line break) and digest of every line with at least ``min_words`` words."""
+    """Start, end (past the line break) and digest of every line with at least ``min_words`` words.
+
+    Shorter lines that follow each other without a blank one are taken together.
+    """
     start = 0
+    short: list[tuple[int, int, str]] = []
+
+    def together() -> Iterator[tuple[int, int, bytes]]:
+        if sum(_length(line) for _, _, line in short) >= min_words:
+            yield short[0][0], short[-1][1], _digest("".join(line for _, _, line in short))
+        short.clear()
+
     for line in re.findall(r"[^\n]*\n|[^\n]+", text):
-        end = start + len(line)
-        words = line.casefold().split()
-        if len(words) >= min_words:
-            yield start, end, xxh3_128_digest(" ".join(words).encode("utf-8", "surrogatepass"))
+        end, length = start + len(line), _length(line)
+        if 0 < length < min_words:
+            short.append((start, end, line))
+        else:
+            yield from together()
+            if length:
+                yield start, end, _digest(line)
         start = end
+    yield from together()
+
+
+def _digest(line: str) -> bytes:
+    return xxh3_128_digest(" ".join(line.casefold().split()).encode("utf-8", "surrogatepass"))
 
 
 def words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and hash (whatever the case) of every word."""
+    """Start, end and hash (whatever the case) of every word, or character in scripts without spaces."""
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
     inside = np.concatenate([[False], ~SPACES[np.minimum(codes, len(SPACES) - 1)], [False]])
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts, ends = edges[::2], edges[1::2]
+    edge = inside[1:] != inside[:-1]
+    if not text.isascii():
+        alone = np.zeros(len(codes) + 2, bool)
+        for low, high in UNSPACED:
+            alone[1:-1] |= (codes >= low) & (codes <= high)
+        edge |= alone[1:] | alone[:-1]
+    edges = np.flatnonzero(edge)
+    starts, ends = edges[inside[edges + 1]], edges[inside[edges]]
     folded, places = text.casefold(), zip(starts.tolist(), ends.tolist())
     # characters that fold into several shift the places
     parts = [folded[a:b] for a, b in places] if len(folded) == len(text) else [text[a:b].casefold() for a, b in places]
@@ -121,15 +154,22 @@ def _stored(docs: DataFrame, units: Callable[..., Iterator[tuple]], name: str) -
     return docs.sparkSession.read.parquet(location)
 
 
+def _written(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` from scratch space. A join with an aggregate that isn't written can't split a frequent key."""
+    location = new_location(rows.sparkSession, name)
+    rows.write.parquet(location)
+    return rows.sparkSession.read.parquet(location)
+
+
 def _firsts(units: DataFrame) -> DataFrame:
     """The ``earliest`` place of each unit, and how often it occurs (``n``)."""
     place = F.struct("doc_id", "text_key", "start", "end", "first", "last")
-    return units.groupBy("mark", "digest").agg(F.min(place).alias("earliest"), F.count("*").alias("n"))
+    return _written(units.groupBy("mark", "digest").agg(F.min(place).alias("earliest"), F.count("*").alias("n")), "firsts")
 
 
-def _later_spans(units: DataFrame) -> DataFrame:
+def _later_spans(units: DataFrame, firsts: DataFrame) -> DataFrame:
     """``doc_id, text_key, start, end`` of all but the first of equal units; of one that overlaps the first, what lies behind that."""
-    later = units.join(_firsts(units).where("n > 1").drop("n"), ["mark", "digest"])
+    later = units.join(firsts.where("n > 1").drop("n"), ["mark", "digest"])
     own = F.col("doc_id").eqNullSafe(F.col("earliest.doc_id")) & (F.col("text_key") == F.col("earliest.text_key"))
     behind = F.when(own, F.greatest("start", "earliest.end")).otherwise(F.col("start"))
     return later.select("doc_id", "text_key", behind.alias("start"), "end").where("start < end")
@@ -152,10 +192,11 @@ def repeated_spans(docs: DataFrame, min_words: int = 5, passage_words: int = 50)
     keyed = docs.where("text is not null").select(
         F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text"
     )
-    found, location = _stored(keyed, units, "lines"), new_location(spark, "repeated")
-    found.join(found.groupBy("mark").count().where("count > 1").select("mark"), "mark").write.parquet(location)
-    repeated = spark.read.parquet(location)
-    differing = _firsts(repeated).where("earliest.last > 0").select("mark", "earliest.*")
+    found = _stored(keyed, units, "lines")
+    marks = _written(found.groupBy("mark").count().where("count > 1").select("mark"), "marks")
+    repeated = _written(found.join(marks, "mark"), "repeated")
+    firsts = _firsts(repeated)
+    differing = firsts.where("earliest.last > 0").select("mark", "earliest.*")
     shared = differing.groupBy("mark").count().where("count > 1").select("mark")
     runs = differing.join(shared, "mark").groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(
         F.collect_set(F.struct("first", "last")).alias("runs")
@@ -163,7 +204,7 @@ def repeated_spans(docs: DataFrame, min_words: int = 5, passage_words: int = 50)
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
     apart = keyed.join(runs, same).select("doc_id", "text_key", "text", "runs")
     single = _stored(apart, lambda text, runs: passages(text, runs, passage_words), "passages")
-    return joined_spans(_later_spans(repeated).unionAll(_later_spans(single)))
+    return joined_spans(_later_spans(repeated, firsts).unionAll(_later_spans(single, _firsts(single))))
 
 
 def joined_spans(spans: DataFrame) -> DataFrame:
@@ -180,8 +221,8 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 5, passage_words: in
     """``docs`` with repeated lines and passages cut from ``text``, and the offsets of what was cut in ``removed``.
 
     Offsets count characters of the original text and include the line break.
-    Lines with fewer than ``min_words`` words stay, unless they are part of a
-    repeated passage of ``passage_words`` words or more. Null texts stay null; rows
+    Lines with fewer than ``min_words`` words count together with short
+    neighbours. Null texts stay null; rows
     that repeat an id and its text are one document and all keep the same
     lines. Other columns pass through, but one named ``removed`` is replaced.
     """

@@ -19,6 +19,16 @@ def test_later_copies_of_lines_go(spark):
     assert repeated_lines.remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_later_copies_of_short_lines_and_unspaced_text_go(spark):
+    # made-up texts
+    verse, chinese = "one two\nthree four\nfive six\n", "这是一行没有空格的文字"
+    long = "".join(chr(0x4E00 + k) for k in range(60))
+    rows = [(1, f"{verse}\n{chinese}\n甲{long}乙"), (2, f"first\n\n{verse}\n{chinese}\n丙丁{long}戊"), (3, "one two\n\nfive six")]
+    found = repeated_lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    texts = {row.doc_id: row.text for row in found}
+    assert texts == {1: rows[0][1], 2: "first\n\n\n丙丁戊", 3: rows[2][1]}
+
+
 def test_later_copies_of_passages_within_lines_go(spark):
     # made-up words
     words = lambda name, count: " ".join(f"{name}{k}" for k in range(count))
