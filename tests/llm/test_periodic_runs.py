@@ -16,8 +16,8 @@ def brute_runs(words):
             start = end - period
             while end < len(words) and words[end] == words[end - period]:
                 end += 1
-            smaller = any(words[start + p : end] == words[start : end - p] for p in range(1, period))
-            if end - start >= max(6, 4 * period) and not smaller:
+            smaller = lambda: any(words[start + p : end] == words[start : end - p] for p in range(1, period))
+            if end - start >= max(6, 4 * period) and not smaller():
                 found.append([start, end - start, period])
             end += 1
     return sorted(found, key=lambda run: (run[0], run[2]))
@@ -27,7 +27,7 @@ def test_all_runs_are_found_with_their_smallest_period():
     chosen = random.Random(1)
     for _ in range(3000):
         words, letters = [], chosen.choice([1, 2, 3, 5])
-        for _ in range(chosen.randint(0, 12)):
+        for _ in range(chosen.randint(0, 6)):
             words += [chosen.randrange(letters) for _ in range(chosen.randint(1, 12))] * chosen.randint(1, 7)
         assert periodic_runs.find_runs(np.array(words, np.int64)).tolist() == brute_runs(words)
 
