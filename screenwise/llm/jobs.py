@@ -16,7 +16,9 @@ from screenwise.llm import (
     packing,
     pseudonyms,
     quality_vote,
+    repacking,
     repeated_lines,
+    scan_search,
     simhash,
     token_store,
 )
@@ -80,6 +82,20 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def fewest_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into as few sequences of 4,096 tokens as possible, a row for each piece."""
+    pieces = repacking.pack(documents(spark, tables_dir), vocabulary("word_bpe_49k.json"), end_id=1)
+    return pieces.select(
+        "doc_id", F.col("piece").cast("int").alias("piece"), "start", "length",
+        F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset",
+    )
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return scan_search.search(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and the group of near-duplicates that it belongs to."""
     found = simhash.near_duplicates(documents(spark, tables_dir))
