@@ -66,6 +66,23 @@ def dedupe_bars(spark: SparkSession, d: str) -> DataFrame:
     return src_bars.dedupe_bars(_raw(spark, d))
 
 
+def normalize_bar_columns(spark: SparkSession, d: str) -> DataFrame:
+    """The provider's wide downloads as long bars, one row for each bar of a download."""
+    from screenwise.sources.bar_store import downloaded_bars
+
+    return downloaded_bars(read_table(spark, d, "bar_downloads"))
+
+
+def refresh_bar_store(spark: SparkSession, d: str) -> DataFrame:
+    """The stored bars brought up to date from wide downloads, written and read back."""
+    from screenwise.sources import bar_store
+
+    location = new_location(spark, "bar_store")
+    bar_store.create_bar_store(spark, _raw(spark, d), location)
+    bar_store.refresh_bar_store(spark, read_table(spark, d, "bar_downloads"), location)
+    return bar_store.read_bar_store(spark, location)
+
+
 def scan_daily_bars(spark: SparkSession, d: str) -> DataFrame:
     """Resolved daily bars of the trailing three years."""
     return src_bars.scan_daily_bars(_raw(spark, d))

@@ -141,8 +141,10 @@ def merge_records(
         current = _read_current(spark, location, source)
         store.initialize_signal_table(spark, sig.upsert_signals(current, records, now), location)
         return True
-    current = store.read_signal_table(spark, location)
-    merged = sig.upsert_signals(sig.touched_dates(current, records), records, now)
+    stored = sig.touched_dates(store.read_stored_signals(spark, location), records)
+    # signal batches that were applied before this scan must not undo it when they arrive again
+    applied = stored.groupBy("trade_date").agg(F.max("batch_id").alias("batch_id"))
+    merged = sig.upsert_signals(store.conform_signals(stored), records, now).join(applied, "trade_date", "left")
     return store.write_signal_dates(spark, merged, location)
 
 

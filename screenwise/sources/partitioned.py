@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,10 +68,12 @@ def read_partitions(spark: SparkSession, location: str, schema: StructType) -> D
 
 
 def rewrite_partitions(
-    spark: SparkSession, rows: DataFrame, location: str, partition_col: str, create: bool = False
+    spark: SparkSession, rows: DataFrame, location: str, partition_col: str, create: bool = False, replaced: Iterable = ()
 ) -> bool:
     """Replace the partitions present in ``rows`` with ``rows``; others stay untouched.
 
+    Partition values in ``replaced`` are replaced too, and end if ``rows`` has none of them.
+
     The rows go to new folders. A manifest that names every partition's current
     folder then replaces the one before by a single rename. A write that fails
     earlier is never seen, and readers that have begun keep their files.
@@ -80,7 +83,7 @@ def rewrite_partitions(
     version, data = uuid.uuid4().hex, f"{location.rstrip('/')}/data"
     before, number = _published(spark, location), (_manifests(spark, location)[2] or [0])[-1] + 1
     (
-        rows.repartition(partition_col)
+        rows.hint("rebalance", partition_col)  # a large partition is written by several tasks
         .withColumn("version", F.lit(version))
         .write.mode("append")
         .partitionBy(partition_col, "version")
@@ -89,13 +92,14 @@ def rewrite_partitions(
     fs, folder, _ = _manifests(spark, location)
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     written = [status.getPath().getParent().getName() for status in fs.globStatus(path(f"{data}/*/version={version}")) or []]
-    if not written and not create:
+    rest = {folder: kept for folder, kept in before.items() if folder not in {f"{partition_col}={x}" for x in replaced}}
+    if not written and len(rest) == len(before) and not create:
         return False
     draft = path(folder, f"_{version}")
     fs.mkdirs(folder)
     stream = fs.create(draft, False)
     try:
-        stream.write(bytearray(json.dumps(before | dict.fromkeys(written, version)).encode()))
+        stream.write(bytearray(json.dumps(rest | dict.fromkeys(written, version)).encode()))
     finally:
         stream.close()
     if not fs.rename(draft, path(folder, str(number))):

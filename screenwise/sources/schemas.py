@@ -1,6 +1,7 @@
 """Declared schemas of the tables the library reads and writes."""
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DateType,
     DoubleType,
@@ -91,10 +92,20 @@ SIGNAL_BATCHES = _schema(
 
 BAR_FIELDS = ("open", "high", "low", "close", "adj_close", "volume")
 
+BAR_DOWNLOADS = _schema(
+    ("download_id", LongType()),
+    ("interval", StringType()),
+    ("bar_ts", TimestampType()),
+    ("fetched_at", TimestampType()),
+    ("tickers", ArrayType(StringType())),
+    *[(name, ArrayType(PRICE_BARS[name].dataType)) for name in BAR_FIELDS],
+)
+
 TABLES = {
     "instruments": INSTRUMENTS,
     "listing_snapshots": LISTING_SNAPSHOTS,
     "price_bars": PRICE_BARS,
+    "bar_downloads": BAR_DOWNLOADS,
     "trades": TRADES,
     "index_catalog": INDEX_CATALOG,
     "index_quotes": INDEX_QUOTES,

@@ -1,9 +1,10 @@
 """Streaming merge of arriving signal batches into the signal table.
 
 Every stored row keeps the id of the batch it came from. Each micro-batch is
-reduced to the last record per key and replaces rows of the same or an older
-batch on the trade dates it touches. The result doesn't depend on how batches
-are spread over files and micro-batches, and replaying one changes nothing.
+reduced to the last record per key and replaces rows of older batches on the
+trade dates it touches. The result doesn't depend on how batches are spread
+over files and micro-batches, and replaying one changes nothing. Rows of a scan
+bear the id of the newest batch applied before it, so that no replay undoes them.
 """
 
 from __future__ import annotations
@@ -22,9 +23,9 @@ def apply_signal_batches(spark: SparkSession, rows: DataFrame, location: str) ->
     """Merge rows of signal batches into the table at ``location``; the highest batch id of a key wins."""
     final = sig.latest_per_key(rows)
     touched = sig.touched_dates(store.read_stored_signals(spark, location), final)
-    both = touched.withColumn("arrived", F.lit(0)).unionByName(final.withColumn("arrived", F.lit(1)))
+    both = touched.withColumn("stored", F.lit(1)).unionByName(final.withColumn("stored", F.lit(0)))
     values = [name for name in final.columns if name not in sig.KEY]
-    rank = F.struct(F.coalesce("batch_id", F.lit(-1)), "arrived")
+    rank = F.struct(F.coalesce("batch_id", F.lit(-1)), "stored")
     merged = both.groupBy(*sig.KEY).agg(F.max_by(F.struct(*values), rank).alias("last")).select(*sig.KEY, "last.*")
     return store.write_signal_dates(spark, merged, location)
 

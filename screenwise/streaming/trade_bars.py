@@ -1,28 +1,32 @@
 """Streaming 15-minute bars from the trade feed, with a fixed lateness allowance.
 
-A trade counts once, at its earliest arrival; the source delivers files in
-arrival order, as a feed writer appends them. It counts toward its bucket when
-it arrived at most ``allowance`` after the bucket's end; otherwise it is kept
-as a late trade. The rule depends only on the trade, so bars do not depend on
-how arrivals are cut into micro-batches.
-
-State (all partitioned by bucket date):
-
-* ``trades``: every accepted trade with its status (counted, late, invalid),
-  also partitioned by micro-batch id. A micro-batch rewrites only its own
-  partition, so a replayed micro-batch overwrites rather than duplicates.
-* ``bars``: OHLCV per (symbol, bucket). Buckets touched by a micro-batch are
-  recomputed from the stored counted trades, which keeps volumes exact under
-  replays.
-* ``late``: the side table of late trades, by bucket date and micro-batch.
-* ``emitted``: each bar once, in the micro-batch whose newest arrival passes
-  the bar's end plus the allowance. Arrivals come in order, so a trade for a
-  bar already emitted is late and never changes it.
+A trade counts once, with the values of its copy of earliest arrival. It counts
+toward its bucket when that arrival was at most ``allowance`` after the
+bucket's end; otherwise it is kept as a late trade. Files may be delivered in
+any order: a copy that turns out to be earlier replaces the one before it, and
+the bars, late trades and emitted bars that it changes are corrected. So the
+outcome depends only on which rows have been delivered.
+
+State:
+
+* ``ids``: where each trade stands and when that copy arrived, partitioned by
+  blocks of trade numbers. A micro-batch reads the blocks of its own numbers.
+* ``trades``: trades with their status (counted, late, invalid, or moved away),
+  by bucket date. The newest micro-batch that names a trade and bucket decides.
+* ``bars`` and ``late``: OHLCV per (symbol, bucket), and the late trades. Of
+  touched buckets they are built anew from the stored trades of those dates.
+* ``emitted``: each bar as soon as the newest arrival passes its end plus the
+  allowance. A correction puts the bar out again; without trades it withdraws it.
+
+Tables of rows are also partitioned by micro-batch, and a micro-batch that runs
+again overwrites its own. None reads more than the dates and numbers it touches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -36,6 +40,15 @@ STORED_TRADES = (
     "trade_id long, symbol string, ts timestamp, price double, quantity long, ingest_ts timestamp, "
     "bar_ts timestamp, status string, bucket_date date, epoch long"
 )
+LATE = (
+    "trade_id long, symbol string, ts timestamp, price double, quantity long, ingest_ts timestamp, "
+    "bar_ts timestamp, bucket_date date"
+)
+#: What the trade table holds of a trade besides its number.
+PLACED = ("symbol", "ts", "price", "quantity", "ingest_ts", "bar_ts")
+STORED_IDS = "trade_id long, arrived timestamp, symbol string, bar_ts timestamp, id_block long, epoch long"
+#: Trade numbers to a partition of ``ids``.
+ID_BLOCK = 1 << 20
 BARS = (
     "symbol string, bar_ts timestamp, open double, high double, low double, close double, "
     "volume long, trade_count long, bucket_date date"
@@ -46,8 +59,13 @@ def _schema(spark: SparkSession, ddl: str):
     return spark.createDataFrame([], ddl).schema
 
 
+def ids_path(location: str) -> str:
+    """Folder of the place and arrival of every trade's earliest copy."""
+    return f"{location.rstrip('/')}/ids"
+
+
 def trades_path(location: str) -> str:
-    """Folder of accepted trades with their status."""
+    """Folder of trades with their status."""
     return f"{location.rstrip('/')}/trades"
 
 
@@ -67,7 +85,7 @@ def arrivals_path(location: str) -> str:
 
 
 def emitted_path(location: str) -> str:
-    """Folder of emitted final bars."""
+    """Folder of emitted bars and their corrections."""
     return f"{location.rstrip('/')}/emitted"
 
 
@@ -89,73 +107,100 @@ def classify(trades: DataFrame, allowance_minutes: int) -> DataFrame:
 def apply_trades(spark: SparkSession, rows: DataFrame, epoch: int, location: str, allowance_minutes: int) -> None:
     """Apply one micro-batch of trade messages to the state tables.
 
-    The batch's new trades are computed and written once; the late-trade rows,
-    the touched buckets and the emission bounds are all read back from that
-    write, so no step recomputes the classification.
+    What the batch changes is computed and written once; the other tables are
+    brought up to date from that write.
     """
-    schema = _schema(spark, STORED_TRADES)
-    new = classify(rows, allowance_minutes)
-    stored = read_or_empty(spark, trades_path(location), schema)
-    # a re-send may carry a corrected time on another date
-    fresh = new.join(stored.where(F.col("epoch") < epoch).select("trade_id"), "trade_id", "left_anti")
-    _write_epoch(fresh.withColumn("epoch", F.lit(epoch).cast("long")), trades_path(location))
-
-    stored = read_or_empty(spark, trades_path(location), schema)
+    blocks, now = rows.agg(F.collect_set(_id_block()), F.unix_micros(F.max("ingest_ts"))).first()
+    known = read_or_empty(spark, ids_path(location), _schema(spark, STORED_IDS))
+    known = known.where(F.col("id_block").isin(blocks) & (F.col("epoch") < epoch))
+    place = F.struct(*[F.col(name) if name in ("symbol", "bar_ts") else F.lit(None).alias(name) for name in PLACED])
+    known = known.groupBy("trade_id").agg(F.min_by(place, "arrived").alias("old"), F.min("arrived").alias("arrived"))
+    _write_epoch(_changes(classify(rows, allowance_minutes), known), trades_path(location), "bucket_date", epoch)
+
+    stored = read_or_empty(spark, trades_path(location), _schema(spark, STORED_TRADES))
     mine = stored.where(F.col("epoch") == epoch)
-    arrivals = rows.agg(F.unix_micros(F.max("ingest_ts")).alias("newest"))
-    arrivals.write.mode("overwrite").parquet(f"{arrivals_path(location)}/epoch={epoch}")
-    if not mine.isEmpty():
-        _rebuild(spark, stored, mine, location)
-    _emit(spark, mine, location, epoch, allowance_minutes)
-
-
-def _rebuild(spark: SparkSession, stored: DataFrame, mine: DataFrame, location: str) -> None:
-    """Set late trades aside and build the bars that this micro-batch's trades fall in anew."""
-    _write_epoch(mine.where(F.col("status") == "late"), late_path(location))
-    touched = mine.where(F.col("status") == "counted").select("symbol", "bar_ts", "bucket_date").distinct()
-    touched_dates = touched.select("bucket_date").distinct()
-    counted = (
-        stored.where(F.col("status") == "counted")
-        .join(touched_dates, "bucket_date", "left_semi")
-        .join(touched, ["symbol", "bar_ts", "bucket_date"], "left_semi")
-    )
-    rebuilt = trd.resample_counted(counted).withColumn("bucket_date", utc_date("bar_ts"))
-    bars = read_partitions(spark, bars_path(location), _schema(spark, BARS))
-    kept = bars.join(touched_dates, "bucket_date", "left_semi").join(
-        touched, ["symbol", "bar_ts", "bucket_date"], "left_anti"
+    placed = mine.where(F.col("status") != "moved").select(
+        "trade_id", F.col("ingest_ts").alias("arrived"), "symbol", "bar_ts", _id_block().alias("id_block")
     )
-    rewrite_partitions(spark, kept.unionByName(rebuilt), bars_path(location), "bucket_date")
+    _write_epoch(placed, ids_path(location), "id_block", epoch)
+    arrivals = spark.createDataFrame([(now,)], "newest long")
+    arrivals.write.mode("overwrite").parquet(f"{arrivals_path(location)}/epoch={epoch}")
+    dates = [row.bucket_date for row in mine.select("bucket_date").distinct().collect()]  # bounded by the calendar
+    if dates:
+        _rebuild(spark, stored.where(F.col("bucket_date").isin(dates)), mine, dates, location)
+    _emit(spark, dates, location, epoch, allowance_minutes)
 
 
-def _emit(spark: SparkSession, mine: DataFrame, location: str, epoch: int, allowance_minutes: int) -> None:
-    """Write the bars whose allowance passed with this micro-batch's arrivals."""
+def _id_block() -> Column:
+    return F.expr(f"trade_id div {ID_BLOCK}")
+
+
+def _changes(new: DataFrame, known: DataFrame) -> DataFrame:
+    """Trades that are new or whose earliest copy has only come now, and the places that these have left."""
+    both = new.join(known, "trade_id", "left").where("arrived IS NULL OR ingest_ts < arrived")
+    left = F.when((F.col("old.symbol") != F.col("symbol")) | (F.col("old.bar_ts") != F.col("bar_ts")), F.col("old"))
+    status = F.struct(F.col("status"), F.struct(*PLACED).alias("row"))
+    places = F.array(status, F.struct(F.lit("moved").alias("status"), left.alias("row")))
+    each = both.select("trade_id", F.explode(places).alias("place")).where("place.row IS NOT NULL")
+    placed = each.select("trade_id", "place.row.*", "place.status")
+    return placed.withColumn("bucket_date", utc_date("bar_ts"))
+
+
+def _rebuild(spark: SparkSession, stored: DataFrame, mine: DataFrame, dates: list[dt.date], location: str) -> None:
+    """Build the bars and late trades of all buckets that this micro-batch touched anew."""
+    key = ["symbol", "bar_ts", "bucket_date"]
+    touched = mine.select(*key).distinct()
+    values = [name for name in (*PLACED, "status") if name not in key]
+    newest = F.max_by(F.struct(*values), "epoch").alias("now")
+    current = stored.join(touched, key, "left_semi").groupBy("trade_id", *key).agg(newest).select("trade_id", *key, "now.*")
+    bars = trd.resample_counted(current.where("status = 'counted'")).withColumn("bucket_date", utc_date("bar_ts"))
+    for path, schema, rows in ((bars_path, BARS, bars), (late_path, LATE, current.where("status = 'late'"))):
+        before = read_partitions(spark, path(location), _schema(spark, schema)).where(F.col("bucket_date").isin(dates))
+        rest = before.join(touched, key, "left_anti")
+        rewrite_partitions(spark, rest.unionByName(rows.select(*rest.columns)), path(location), "bucket_date", replaced=dates)
+
+
+def _emit(spark: SparkSession, dates: list[dt.date], location: str, epoch: int, allowance_minutes: int) -> None:
+    """Put out the bars whose allowance has passed, as far as they differ from what was put out before."""
     arrivals = spark.read.schema("newest long, epoch long").parquet(arrivals_path(location))
     before, now = arrivals.select(
         F.max(F.when(F.col("epoch") < epoch, F.col("newest"))), F.max(F.when(F.col("epoch") <= epoch, F.col("newest")))
     ).first()
     if now is None:
         return
-    closes_at = F.unix_micros("bar_ts") + F.lit(MICROS_PER_15M + allowance_minutes * 60_000_000)
+    wait = MICROS_PER_15M + allowance_minutes * 60_000_000
+    passed = [F.timestamp_micros(F.lit(at - wait)) for at in (now if before is None else before, now)]
+    near = F.col("bucket_date").isin(dates) | F.col("bucket_date").between(*map(utc_date, passed))
+    bars = read_partitions(spark, bars_path(location), _schema(spark, BARS)).where(near)
+    due = bars.where(F.col("bar_ts") <= passed[1])
+    key = ["symbol", "bar_ts", "bucket_date"]
+    values = [name for name in bars.columns if name not in key]
+    log = read_or_empty(spark, emitted_path(location), _schema(spark, BARS + ", epoch long")).where(near)
+    emitted = _last_emitted(log.where(F.col("epoch") < epoch))
+    both = due.select(*key, F.struct(*values).alias("new")).join(emitted.select(*key, F.struct(*values).alias("old")), key, "full")
+    changed = both.where(~F.col("new").eqNullSafe(F.col("old"))).select(*key, "new.*").fillna(0, ["trade_count"])
+    _write_epoch(changed, emitted_path(location), "bucket_date", epoch)
+
+
+def _last_emitted(log: DataFrame) -> DataFrame:
+    """The newest version of each emitted bar, without those that were withdrawn."""
     key = ["symbol", "bar_ts", "bucket_date"]
-    due = read_partitions(spark, bars_path(location), _schema(spark, BARS)).where(closes_at <= F.lit(now))
-    # trades of a bar may come in a later file than a newer arrival
-    changed = mine.where(F.col("status") == "counted").select(*key).distinct().withColumn("changed", F.lit(True))
-    chosen = due.join(changed, key, "left").where(F.col("changed") | (closes_at > F.lit(before or 0))).drop("changed")
-    emitted = read_or_empty(spark, emitted_path(location), _schema(spark, BARS + ", epoch long"))
-    once = chosen.join(emitted.where(F.col("epoch") < epoch).select(*key), key, "left_anti")
-    _write_epoch(once.select(*due.columns, F.lit(epoch).cast("long").alias("epoch")), emitted_path(location))
+    values = [name for name in log.columns if name not in key]
+    last = log.groupBy(*key).agg(F.max_by(F.struct(*values), "epoch").alias("last"))
+    return last.select(*key, "last.*").where("trade_count > 0")
 
 
-def _write_epoch(rows: DataFrame, path: str) -> None:
+def _write_epoch(rows: DataFrame, path: str, partition: str, epoch: int) -> None:
     """Write this micro-batch's rows, replacing any earlier attempt of the same batch.
 
-    Partitioned by (bucket_date, epoch) with dynamic overwrite, so only this
+    Partitioned by (``partition``, epoch) with dynamic overwrite, so only this
     batch's partitions are replaced; no rows writes no partition.
     """
     (
-        rows.write.mode("overwrite")
+        rows.withColumn("epoch", F.lit(epoch).cast("long"))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket_date", "epoch")
+        .partitionBy(partition, "epoch")
         .parquet(path)
     )
 
@@ -168,14 +213,14 @@ def read_bars(spark: SparkSession, location: str) -> DataFrame:
 
 def late_trades(spark: SparkSession, location: str) -> DataFrame:
     """The side table of late trades."""
-    late = read_or_empty(spark, late_path(location), _schema(spark, STORED_TRADES))
+    late = read_partitions(spark, late_path(location), _schema(spark, LATE))
     return late.select(*trd.TRADE_COLUMNS, "bar_ts")
 
 
 def emitted_bars(spark: SparkSession, location: str) -> DataFrame:
-    """Bars emitted so far (each once), with the micro-batch that emitted them."""
-    schema = _schema(spark, BARS + ", epoch long")
-    return read_or_empty(spark, emitted_path(location), schema).drop("bucket_date")
+    """Bars emitted so far as last corrected, with the micro-batch that put them out."""
+    log = read_or_empty(spark, emitted_path(location), _schema(spark, BARS + ", epoch long"))
+    return _last_emitted(log).select(*[name for name in log.columns if name != "bucket_date"])
 
 
 def start_trade_bars(
@@ -188,7 +233,7 @@ def start_trade_bars(
     processing_time: str = "1 minute",
     files_per_trigger: int = 1,
 ) -> StreamingQuery:
-    """Start the trade-bar stream from ``trades_source`` (files in arrival order)."""
+    """Start the trade-bar stream from ``trades_source`` (files in any order)."""
     source = (
         spark.readStream.schema(TRADES)
         .option("maxFilesPerTrigger", files_per_trigger)

@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("instruments", "price_bars", "trades", "index_catalog", "index_quotes", "signal_history", "signal_batches", "listing_snapshots")
+TABLES = ("instruments", "price_bars", "trades", "index_catalog", "index_quotes", "signal_history", "signal_batches", "listing_snapshots", "bar_downloads")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -1,6 +1,7 @@
 """Backfill against a per-date brute force, and trade bars against pandas."""
 
 import datetime as dt
+import itertools
 
 import numpy as np
 import pandas as pd
@@ -256,6 +257,26 @@ def test_resend_on_another_date_counts_once_and_moves_time_on(spark):
     assert trade_bars.emitted_bars(spark, location).count() == 1
 
 
+def test_bars_do_not_depend_on_the_order_of_delivery(spark):
+    def at(hour, minute, day=2):
+        return dt.datetime(2026, 11, day, hour, minute, tzinfo=UTC)
+
+    files = [  # made-up files of a feed
+        [(1, "A.NS", at(4, 1), 10.0, 5, at(4, 2)), (2, "A.NS", at(4, 3), 11.0, 1, at(4, 4))],
+        [(1, "A.NS", at(4, 1), 10.0, 5, at(9, 0)), (3, "B.NS", at(4, 1), 7.0, 1, at(8, 0))],  # a re-send; a late trade
+        [(2, "A.NS", at(4, 20), 12.0, 1, at(4, 30)), (3, "B.NS", at(4, 1, 3), 7.0, 1, at(4, 2))],  # other times for the same trades
+    ]
+    outcomes = []
+    for order in itertools.permutations(files):
+        location = new_location(spark, "test_order")
+        for epoch, rows in enumerate(order):
+            trade_bars.apply_trades(spark, spark.createDataFrame(rows, schemas.TRADES), epoch, location, 60)
+        tables = trade_bars.read_bars(spark, location), trade_bars.late_trades(spark, location), trade_bars.emitted_bars(spark, location).drop("epoch")
+        outcomes.append([sorted(map(tuple, table.collect())) for table in tables])
+    assert all(outcome == outcomes[0] for outcome in outcomes)
+    assert [bar[0] for bar in outcomes[0][0]] == ["A.NS", "B.NS"] and outcomes[0][0][0][-1] == 2 and not outcomes[0][1]
+
+
 def test_panel_write_that_was_cut_short_is_repeated(spark, tmp_path):
     def quotes(price):
         time = dt.datetime(2026, 11, 2, 10, tzinfo=UTC) + dt.timedelta(days=price // 100)

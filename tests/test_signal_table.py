@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from compare import same_rows
 from screenwise.operators import signals as sig
 from screenwise.session import new_location
-from screenwise.plans.daily_scan import daily_signal_scan
+from screenwise.plans.daily_scan import daily_signal_scan, merge_records
 from screenwise.sources import schemas
 from screenwise.sources import signal_store as store
 from screenwise.sources.partitioned import table_exists
@@ -102,6 +102,23 @@ def test_stream_equals_replay_and_survives_restart(spark, tmp_path):
     assert same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])[0]
 
 
+def test_a_replay_does_not_undo_a_later_scan(spark):
+    location = new_location(spark, "test_replay")
+    store.initialize_signal_table(spark, table(spark), location)
+    older, newer = (batches(spark).where("batch_id = 1").withColumn("batch_id", F.lit(n)).withColumn("price", F.lit(float(n))) for n in (3, 5))
+    apply_signal_batches(spark, older, location)
+    apply_signal_batches(spark, newer, location)
+    scanned = spark.createDataFrame([("A", 6.0, 6.0, 6.0, 6.0, 6.0, 6.0, D2), ("Z", 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, D2)], store.SIGNAL_COLUMNS[:-1])
+    merge_records(spark, scanned, location, now=NOW)
+    before = as_dict(store.read_signal_table(spark, location))
+    assert before[("A", D2)].price == 6.0 and before[("C", D2)].price == 5.0
+    for replayed in (older, newer):
+        apply_signal_batches(spark, replayed, location)
+        assert as_dict(store.read_signal_table(spark, location)) == before
+    apply_signal_batches(spark, newer.withColumn("batch_id", F.lit(6)), location)
+    assert as_dict(store.read_signal_table(spark, location))[("A", D2)].price == 5.0
+
+
 def test_failed_writes_leave_the_table_and_a_retry_keeps_history(spark):
     broken = table(spark).withColumn("price", F.when(F.col("ticker") == "A", F.raise_error(F.lit("made up"))).otherwise(1.0))
     location = new_location(spark, "test_failed")
