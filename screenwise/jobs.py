@@ -212,6 +212,13 @@ def project_signal_record(spark: SparkSession, d: str) -> DataFrame:
     return scan.project_signal_record(combine_timeframes(spark, d), scan.trade_date_column(raw, None))
 
 
+def compare_indicator_settings(spark: SparkSession, d: str) -> DataFrame:
+    """The newest signal record and side of every ticker under other indicator settings."""
+    from screenwise.operators import settings
+
+    return settings.compare_indicator_settings(_usable(spark, d))
+
+
 # ---- the daily scan ----------------------------------------------------------
 
 def _scan(spark: SparkSession, d: str, only_missing: bool = False) -> scan.ScanResult:
@@ -497,6 +504,17 @@ def stream_trade_bars(spark: SparkSession, d: str) -> DataFrame:
     return trade_bars.read_bars(spark, location)
 
 
+def stream_crossover_alerts(spark: SparkSession, d: str) -> DataFrame:
+    """Alerts streamed from trades when a universe ticker's MACD line crosses its signal line."""
+    from screenwise.streaming import crossover_alerts
+
+    location = new_location(spark, "crossover_alerts")
+    crossover_alerts.start_crossover_alerts(
+        spark, table_path(d, "trades"), _universe(spark, d), location, new_location(spark, "checkpoint")
+    ).awaitTermination()
+    return crossover_alerts.read_alerts(spark, location)
+
+
 def stream_index_change(spark: SparkSession, d: str) -> DataFrame:
     """The index panel kept current from streamed quotes."""
     from screenwise.streaming import index_panel
@@ -544,3 +562,15 @@ def screen_backtest(spark: SparkSession, d: str) -> DataFrame:
     returns = spark.read.parquet(f"{location}/picks")
     backtest.backtest_summary(returns).write.parquet(f"{location}/summary")
     return returns
+
+
+def portfolio_backtest(spark: SparkSession, d: str) -> DataFrame:
+    """Equity curves of always holding the current picks of a side, beside the whole market."""
+    from screenwise.operators import backtest
+
+    return backtest.portfolio_backtest(_signals(spark, d), src_bars.clean_bars(_raw(spark, d)))
+
+
+def audit_signals(spark: SparkSession, d: str) -> DataFrame:
+    """Stored signal records that the bars of today no longer support, or that are missing."""
+    return sig.audit_signals(_signals(spark, d), signal_backfill(spark, d))

@@ -16,14 +16,15 @@ import numpy as np
 from screenwise import config
 
 
-def ema(x: np.ndarray, n: int, seed: str = "mean") -> np.ndarray:
+def ema(x: np.ndarray, n: int, seed: str = "mean", start: float | None = None) -> np.ndarray:
     """EMA(n): NaN before the n-th non-missing input, the seed at it, then
     ``e += 2 / (n + 1) * (x - e)``.
 
     ``seed="mean"`` (the default) seeds with the mean of the first n inputs;
     ``seed="first"`` starts the recurrence at the first input instead, the
     other common convention, and still reports values from the n-th input on.
-    A missing input after the seed carries the previous value forward.
+    A missing input after the seed carries the previous value forward. With
+    ``start``, the average goes on from that value instead of being seeded.
     """
     if seed not in ("mean", "first"):
         raise ValueError(f"unknown EMA seed {seed!r}")
@@ -31,8 +32,8 @@ def ema(x: np.ndarray, n: int, seed: str = "mean") -> np.ndarray:
     out = [math.nan] * len(values)
     alpha = 2.0 / (n + 1)
     window: list[float] = []
-    e = math.nan
-    seeded = False
+    e = math.nan if start is None else start
+    seeded = start is not None
     for i, v in enumerate(values):
         if v != v:
             if seeded:
@@ -107,22 +108,23 @@ def _full_frame(x: np.ndarray, width: int, fn) -> np.ndarray:
     return out
 
 
-def _mean3(x: np.ndarray) -> np.ndarray:
+def _mean(x: np.ndarray, width: int) -> np.ndarray:
     out = np.full(len(x), np.nan)
-    if len(x) >= 3:
-        out[2:] = ((x[:-2] + x[1:-1]) + x[2:]) / 3.0
+    if len(x) >= width:
+        out[width - 1:] = sum(x[i:len(x) - width + 1 + i] for i in range(width)) / width
     return out
 
 
-def stoch_rsi(r: np.ndarray, length: int = config.STOCH_LENGTH) -> tuple[np.ndarray, np.ndarray]:
-    """%K and %D of an RSI series (k = d = 3), with full-frame rules."""
+def stoch_rsi(r: np.ndarray, length: int = config.STOCH_LENGTH, k_length: int = config.STOCH_K
+              ) -> tuple[np.ndarray, np.ndarray]:
+    """%K (a mean of ``k_length`` values) and %D of an RSI series, with full-frame rules."""
     lo = _full_frame(r, length, lambda f: f.min(axis=1))
     hi = _full_frame(r, length, lambda f: f.max(axis=1))
     with np.errstate(invalid="ignore", divide="ignore"):
         s = np.where(hi == lo, 0.0, 100.0 * (r - lo) / (hi - lo))
     s = np.where(np.isnan(lo), np.nan, s)
-    k = _mean3(s)
-    return k, _mean3(k)
+    k = _mean(s, k_length)
+    return k, _mean(k, config.STOCH_D)
 
 
 METRICS = ("macd", "macd_signal", "rsi_2", "rsi_14", "stoch_k", "stoch_d", "nvi", "nvi_signal")

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from screenwise.functions.rounding import nan_to_null
 from screenwise.functions.timecols import ts_literal
 from screenwise.sources.schemas import METRIC_COLUMNS
 from screenwise.sources.signal_store import SIGNAL_COLUMNS, conform_signals
@@ -74,3 +75,32 @@ def replay_signal_batches(target: DataFrame, batches: DataFrame) -> DataFrame:
     final = conform_signals(latest_per_key(batches))
     kept = target.join(final.select(*KEY), list(KEY), "left_anti")
     return conform_signals(kept.unionByName(final))
+
+
+def audit_signals(stored: DataFrame, expected: DataFrame, tolerance: float = 0.015) -> DataFrame:
+    """Records on which the signal table and records computed anew disagree, on the dates that both have.
+
+    ``problem`` is ``missing`` (not stored), ``unsupported`` (only stored) or
+    ``changed``, with the names of the ``differing`` metrics. Numbers within
+    ``tolerance`` agree, so that rounding of the last digit doesn't count.
+    """
+    from screenwise.operators.screens import side_column
+
+    def record(rows: DataFrame, other: DataFrame, name: str) -> DataFrame:
+        values = [nan_to_null(metric).alias(metric) for metric in METRIC_COLUMNS]
+        common = rows.join(other.select("trade_date").distinct(), "trade_date", "left_semi").select(*KEY, *values)
+        return common.select(*KEY, F.struct(*METRIC_COLUMNS, side_column().alias("side")).alias(name))
+
+    both = record(stored, expected, "stored").join(record(expected, stored, "expected"), list(KEY), "full")
+
+    def differs(metric: str) -> Column:
+        old, new = F.col(f"stored.{metric}"), F.col(f"expected.{metric}")
+        return ~old.eqNullSafe(new) & F.coalesce(F.abs(old - new) > tolerance, F.lit(True))
+
+    each = F.array_compact(F.array(*[F.when(differs(metric), metric) for metric in METRIC_COLUMNS]))
+    problem = F.when(F.col("stored").isNull(), "missing").when(F.col("expected").isNull(), "unsupported").when(F.size(each) > 0, "changed")
+    found = both.withColumn("problem", problem).where("problem IS NOT NULL")
+    differing = F.when(F.col("problem") == "changed", each).otherwise(F.array().cast("array<string>"))
+    return found.select(
+        *KEY, "problem", differing.alias("differing"), F.col("stored.side").alias("stored_side"), F.col("expected.side").alias("expected_side")
+    )

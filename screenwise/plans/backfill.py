@@ -30,9 +30,6 @@ from screenwise.sources import bars as src_bars
 from screenwise.sources.schemas import METRIC_COLUMNS
 from screenwise.session import ship_package
 
-# Upper bound on the trading-day calendar shipped to tasks (about 400 years of days).
-MAX_CALENDAR_DAYS = 100_000
-
 _OUT = StructType(
     [StructField("ticker", StringType())]
     + [StructField(m, DoubleType()) for m in METRIC_COLUMNS]
@@ -137,12 +134,9 @@ def signal_backfill(
     spark: SparkSession = raw_bars.sparkSession
     ship_package(spark)
     calendar = cut_calendar(raw_bars).orderBy("d_day")
-    n_days = calendar.count()
-    if n_days > MAX_CALENDAR_DAYS:
-        raise ValueError(f"calendar of {n_days} days exceeds {MAX_CALENDAR_DAYS}")
-    if n_days == 0:
-        return spark.createDataFrame([], _OUT)
     cal = calendar.toPandas()
+    if cal.empty:
+        return spark.createDataFrame([], _OUT)
     d_day = cal["d_day"].to_numpy(dtype=np.int64)
     lo_day = cal["lo_day"].to_numpy(dtype=np.int64)
     e_us = cal["e_us"].to_numpy(dtype=np.int64)

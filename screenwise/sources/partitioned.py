@@ -58,6 +58,11 @@ def _published(spark: SparkSession, location: str) -> dict[str, str]:
         stream.close()
 
 
+def partition_values(spark: SparkSession, location: str) -> list[str]:
+    """The values of the published partitions, as written in their folders' names."""
+    return [folder.partition("=")[2] for folder in _published(spark, location)]
+
+
 def read_partitions(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """The published partitions of the table at ``location``; empty before the first write."""
     data = f"{location.rstrip('/')}/data"

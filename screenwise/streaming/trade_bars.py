@@ -25,6 +25,7 @@ again overwrites its own. None reads more than the dates and numbers it touches.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ from screenwise.functions.timecols import MICROS_PER_15M, floor_15m, utc_date
 from screenwise.operators import trades as trd
 from screenwise.sources.partitioned import read_or_empty, read_partitions, rewrite_partitions, stream_source_path
 from screenwise.sources.schemas import TRADES
+from screenwise.streaming.change_log import changes, standing, write_epoch
 
 STORED_TRADES = (
     "trade_id long, symbol string, ts timestamp, price double, quantity long, ingest_ts timestamp, "
@@ -46,6 +48,7 @@ LATE = (
 )
 #: What the trade table holds of a trade besides its number.
 PLACED = ("symbol", "ts", "price", "quantity", "ingest_ts", "bar_ts")
+BAR_KEY = ["symbol", "bar_ts", "bucket_date"]
 STORED_IDS = "trade_id long, arrived timestamp, symbol string, bar_ts timestamp, id_block long, epoch long"
 #: Trade numbers to a partition of ``ids``.
 ID_BLOCK = 1 << 20
@@ -115,14 +118,14 @@ def apply_trades(spark: SparkSession, rows: DataFrame, epoch: int, location: str
     known = known.where(F.col("id_block").isin(blocks) & (F.col("epoch") < epoch))
     place = F.struct(*[F.col(name) if name in ("symbol", "bar_ts") else F.lit(None).alias(name) for name in PLACED])
     known = known.groupBy("trade_id").agg(F.min_by(place, "arrived").alias("old"), F.min("arrived").alias("arrived"))
-    _write_epoch(_changes(classify(rows, allowance_minutes), known), trades_path(location), "bucket_date", epoch)
+    write_epoch(_changes(classify(rows, allowance_minutes), known), trades_path(location), "bucket_date", epoch)
 
     stored = read_or_empty(spark, trades_path(location), _schema(spark, STORED_TRADES))
     mine = stored.where(F.col("epoch") == epoch)
     placed = mine.where(F.col("status") != "moved").select(
         "trade_id", F.col("ingest_ts").alias("arrived"), "symbol", "bar_ts", _id_block().alias("id_block")
     )
-    _write_epoch(placed, ids_path(location), "id_block", epoch)
+    write_epoch(placed, ids_path(location), "id_block", epoch)
     arrivals = spark.createDataFrame([(now,)], "newest long")
     arrivals.write.mode("overwrite").parquet(f"{arrivals_path(location)}/epoch={epoch}")
     dates = [row.bucket_date for row in mine.select("bucket_date").distinct().collect()]  # bounded by the calendar
@@ -148,7 +151,7 @@ def _changes(new: DataFrame, known: DataFrame) -> DataFrame:
 
 def _rebuild(spark: SparkSession, stored: DataFrame, mine: DataFrame, dates: list[dt.date], location: str) -> None:
     """Build the bars and late trades of all buckets that this micro-batch touched anew."""
-    key = ["symbol", "bar_ts", "bucket_date"]
+    key = BAR_KEY
     touched = mine.select(*key).distinct()
     values = [name for name in (*PLACED, "status") if name not in key]
     newest = F.max_by(F.struct(*values), "epoch").alias("now")
@@ -173,36 +176,8 @@ def _emit(spark: SparkSession, dates: list[dt.date], location: str, epoch: int,
     near = F.col("bucket_date").isin(dates) | F.col("bucket_date").between(*map(utc_date, passed))
     bars = read_partitions(spark, bars_path(location), _schema(spark, BARS)).where(near)
     due = bars.where(F.col("bar_ts") <= passed[1])
-    key = ["symbol", "bar_ts", "bucket_date"]
-    values = [name for name in bars.columns if name not in key]
-    log = read_or_empty(spark, emitted_path(location), _schema(spark, BARS + ", epoch long")).where(near)
-    emitted = _last_emitted(log.where(F.col("epoch") < epoch))
-    both = due.select(*key, F.struct(*values).alias("new")).join(emitted.select(*key, F.struct(*values).alias("old")), key, "full")
-    changed = both.where(~F.col("new").eqNullSafe(F.col("old"))).select(*key, "new.*").fillna(0, ["trade_count"])
-    _write_epoch(changed, emitted_path(location), "bucket_date", epoch)
-
-
-def _last_emitted(log: DataFrame) -> DataFrame:
-    """The newest version of each emitted bar, without those that were withdrawn."""
-    key = ["symbol", "bar_ts", "bucket_date"]
-    values = [name for name in log.columns if name not in key]
-    last = log.groupBy(*key).agg(F.max_by(F.struct(*values), "epoch").alias("last"))
-    return last.select(*key, "last.*").where("trade_count > 0")
-
-
-def _write_epoch(rows: DataFrame, path: str, partition: str, epoch: int) -> None:
-    """Write this micro-batch's rows, replacing any earlier attempt of the same batch.
-
-    Partitioned by (``partition``, epoch) with dynamic overwrite, so only this
-    batch's partitions are replaced; no rows writes no partition.
-    """
-    (
-        rows.withColumn("epoch", F.lit(epoch).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition, "epoch")
-        .parquet(path)
-    )
+    log = emitted_log(spark, location).where(near & (F.col("epoch") < epoch))
+    write_epoch(changes(due, standing(log, BAR_KEY, "trade_count"), BAR_KEY), emitted_path(location), "bucket_date", epoch)
 
 
 def read_bars(spark: SparkSession, location: str) -> DataFrame:
@@ -217,10 +192,14 @@ def late_trades(spark: SparkSession, location: str) -> DataFrame:
     return late.select(*trd.TRADE_COLUMNS, "bar_ts")
 
 
+def emitted_log(spark: SparkSession, location: str) -> DataFrame:
+    """All versions of emitted bars, with the micro-batch that put them out; nulls withdraw a bar."""
+    return read_or_empty(spark, emitted_path(location), _schema(spark, BARS + ", epoch long"))
+
+
 def emitted_bars(spark: SparkSession, location: str) -> DataFrame:
     """Bars emitted so far as last corrected, with the micro-batch that put them out."""
-    log = read_or_empty(spark, emitted_path(location), _schema(spark, BARS + ", epoch long"))
-    return _last_emitted(log).select(*[name for name in log.columns if name != "bucket_date"])
+    return standing(emitted_log(spark, location), BAR_KEY, "trade_count").drop("bucket_date")
 
 
 def start_trade_bars(
@@ -232,15 +211,23 @@ def start_trade_bars(
     available_now: bool = True,
     processing_time: str = "1 minute",
     files_per_trigger: int = 1,
+    then: Callable[[SparkSession, int], None] | None = None,
 ) -> StreamingQuery:
-    """Start the trade-bar stream from ``trades_source`` (files in any order)."""
+    """Start the trade-bar stream from ``trades_source`` (files in any order).
+
+    ``then`` is called with the session and number of each micro-batch after it was applied.
+    """
+
+    def apply(rows: DataFrame, epoch: int) -> None:
+        apply_trades(rows.sparkSession, rows, epoch, location, allowance_minutes)
+        if then is not None:
+            then(rows.sparkSession, epoch)
+
     source = (
         spark.readStream.schema(TRADES)
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(stream_source_path(spark, trades_source))
     )
-    writer = source.writeStream.foreachBatch(
-        lambda df, epoch: apply_trades(df.sparkSession, df, epoch, location, allowance_minutes)
-    ).option("checkpointLocation", checkpoint)
+    writer = source.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()

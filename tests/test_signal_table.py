@@ -119,6 +119,19 @@ def test_a_replay_does_not_undo_a_later_scan(spark):
     assert as_dict(store.read_signal_table(spark, location))[("A", D2)].price == 5.0
 
 
+def test_audit_names_what_disagrees(spark):
+    nan, row = float("nan"), lambda ticker, day, *values: (ticker, *values, day, None)
+    buy, sell = (5.0, 10.0, 2.0, 1.0, 2.0, 1.0), (5.0, 80.0, 1.0, 2.0, 1.0, 2.0)
+    stored = [row("A", D2, *buy), row("B", D2, *buy), row("C", D2, nan, *buy[1:]), row("D", D2, *buy), row("A", D1, *buy)]
+    expected = [row("A", D2, 5.01, *buy[1:]), row("B", D2, *sell), row("C", D2, None, *buy[1:]), row("E", D2, *sell)]
+    found = sig.audit_signals(*(spark.createDataFrame(rows, schemas.SIGNALS) for rows in (stored, expected))).collect()
+    assert sorted(map(tuple, found)) == [
+        ("B", D2, "changed", ["stoch_k", "macd_black", "macd_red", "nvi_black", "nvi_red"], "BUY", "SELL"),
+        ("D", D2, "unsupported", [], "BUY", None),
+        ("E", D2, "missing", [], None, "SELL"),
+    ]
+
+
 def test_failed_writes_leave_the_table_and_a_retry_keeps_history(spark):
     broken = table(spark).withColumn("price", F.when(F.col("ticker") == "A", F.raise_error(F.lit("made up"))).otherwise(1.0))
     location = new_location(spark, "test_failed")
