@@ -315,8 +315,10 @@ def project_screen(spark: SparkSession, d: str) -> DataFrame:
 
 
 def screen_dashboard(spark: SparkSession, d: str) -> DataFrame:
-    """Both sides' picks with rank, verdict and snapshot date."""
-    return scr.screen_picks(_snapshot(spark, d))
+    """Both sides' picks; the health flag, label, full snapshot and index panel are written beside them."""
+    from screenwise.plans.dashboard import write_dashboard
+
+    return write_dashboard(spark, _signals(spark, d), _closes(spark, d), read_table(spark, d, "index_catalog"), new_location(spark, "dashboard"))
 
 
 def _busiest_symbol(trades: DataFrame):

@@ -132,3 +132,17 @@ def test_invalid_regex_is_an_error(spark):
     with pytest.raises(Exception):
         scr.search_tickers(snap, "tcs[").collect()
     assert tickers(scr.search_tickers_literal(snap, "tcs[")) == []
+
+
+def test_dashboard_parts_equal_their_own_jobs(spark, sf0001, tmp_path):
+    from screenwise import jobs
+    from screenwise.plans.dashboard import PARTS, write_dashboard
+    from screenwise.sources.tables import read_table
+
+    closes, catalog = jobs.index_daily_closes(spark, sf0001), read_table(spark, sf0001, "index_catalog")
+    returned = write_dashboard(spark, jobs.scan_signals(spark, sf0001), closes, catalog, str(tmp_path))
+    expected = (jobs.latest_snapshot, None, jobs.market_health, jobs.snapshot_label, jobs.index_pulse)
+    for name, job in zip(PARTS, expected):
+        want = job(spark, sf0001) if job else returned
+        read = spark.read.parquet(f"{tmp_path}/{name}")
+        assert read.columns == want.columns and sorted(map(str, read.collect())) == sorted(map(str, want.collect()))
