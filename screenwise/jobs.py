@@ -576,3 +576,10 @@ def portfolio_backtest(spark: SparkSession, d: str) -> DataFrame:
 def audit_signals(spark: SparkSession, d: str) -> DataFrame:
     """Stored signal records that the bars of today no longer support, or that are missing."""
     return sig.audit_signals(_signals(spark, d), signal_backfill(spark, d))
+
+
+def market_index(spark: SparkSession, d: str) -> DataFrame:
+    """Equally weighted index of the companies listed at the time, with its own health flag."""
+    from screenwise.operators import market_index as index
+
+    return index.market_index(read_table(spark, d, "listing_snapshots"), src_bars.clean_bars(_raw(spark, d)))
