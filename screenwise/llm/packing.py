@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from screenwise.llm.pieces import tokenizer_memo
+from screenwise.llm.workers import frees_memory
 from screenwise.session import ship_package
 
 PIECES = pa.schema(
@@ -86,7 +87,12 @@ def best_fit(lengths: list[int], capacity: int) -> tuple[list[tuple[int, int]],
 
 
 def pack(
-    docs: DataFrame, tokenizer_json: bytes, end_id: int, capacity: int = 4096, block_tokens: int = 16_000_000
+    docs: DataFrame,
+    tokenizer_json: bytes,
+    end_id: int,
+    capacity: int = 4096,
+    block_tokens: int = 16_000_000,
+    keep_memory: bool = True,
 ) -> DataFrame:
     """One row per piece of a document: ``doc_id, start, length, ids, doc_tokens, sequence_id, offset``.
 
@@ -96,6 +102,10 @@ def pack(
     little-endian unsigned 32-bit ids. The pieces of a sequence lie at gapless
     offsets from 0. Rows that repeat are packed as documents of their own; a
     null ``doc_id`` is kept. Sequence ids are unique but not consecutive.
+
+    Workers remember the encodings of words for their next task, which takes
+    some 200 MB each. Without ``keep_memory`` they remember half as many and free
+    them after each task, for sessions that have other work to do next.
     """
     ship_package(docs.sparkSession)
     end = end_id.to_bytes(4, "little")
@@ -118,7 +128,7 @@ def pack(
         return pa.RecordBatch.from_arrays(columns, schema=PIECES), first + count
 
     def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = tokenizer_memo(tokenizer_json)
+        memo = tokenizer_memo(tokenizer_json) if keep_memory else tokenizer_memo(tokenizer_json, 3_000_000)
         block, tokens, sequence = [], 0, TaskContext.get().partitionId() << 40
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -130,6 +140,9 @@ def pack(
                     block, tokens = [], 0
         if block:
             yield packed(block, sequence)[0]
+        if not keep_memory:
+            memo.forget()
 
-    return docs.select("doc_id", "text").mapInArrow(pack_task, PIECES_DDL)
+    task = pack_task if keep_memory else frees_memory(pack_task)
+    return docs.select("doc_id", "text").mapInArrow(task, PIECES_DDL)
 

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from screenwise.llm.workers import frees_memory
 from screenwise.session import ship_package
 
 # character classes: 1 lower case and other letters, 2 upper case, 3 digits, 4 blanks, 5 line breaks, the rest by itself
@@ -42,6 +43,7 @@ def term_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 def document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
     """In how many documents each term occurs, over all of them, and the number of documents."""
 
+    @frees_memory
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(TERMS + 1, np.int64)
         for batch in batches:
@@ -115,6 +117,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 4000, rank: int = 64,
     usable = labels.where("doc_id is not null and label is not null").groupBy("doc_id").agg(F.max("label").alias("label"))
     chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
 
+    @frees_memory
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [term_counts(text) for text in batch.column(2).to_pylist()]
@@ -137,6 +140,7 @@ def score(model: NeighbourVote | None, text: Column | str) -> Column:
         return F.lit(0.5)
 
     @F.pandas_udf("double")
+    @frees_memory
     def scored(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
             yield pd.Series(model.scores(batch.tolist()))

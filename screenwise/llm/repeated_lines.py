@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest, xxh3_64_intdigest, xxh3_128_digest
 
+from screenwise.llm.workers import frees_memory
 from screenwise.session import new_location, ship_package
 
 #: A line or stretch: its hash in two parts, its characters, and the words (none for lines) at which its passages start.
@@ -140,6 +141,7 @@ def cut(text: str, spans: list) -> str:
 def _stored(docs: DataFrame, units: Callable[..., Iterator[tuple]], name: str) -> DataFrame:
     """The ``units`` of every row of ``docs`` (``doc_id, text_key`` and their arguments), written and read again."""
 
+    @frees_memory
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 64):
@@ -197,7 +199,7 @@ def repeated_spans(docs: DataFrame, min_words: int = 5, passage_words: int = 50)
     repeated = _written(found.join(marks, "mark"), "repeated")
     firsts = _firsts(repeated)
     differing = firsts.where("earliest.last > 0").select("mark", "earliest.*")
-    shared = differing.groupBy("mark").count().where("count > 1").select("mark")
+    shared = _written(differing.groupBy("mark").count().where("count > 1").select("mark"), "shared")
     runs = differing.join(shared, "mark").groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(
         F.collect_set(F.struct("first", "last")).alias("runs")
     )

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from screenwise.llm.components import components
+from screenwise.llm.workers import frees_memory
 from screenwise.session import new_location, ship_package
 
 EVEN_BITS = 0x55555555
@@ -59,6 +60,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4, row_key: str | None =
     names = ["doc_id", *([row_key] if row_key else [])]
     ship_package(docs.sparkSession)
 
+    @frees_memory
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = [fingerprint(text.as_py(), shingle_words) for text in batch.column(len(names))]
@@ -162,7 +164,7 @@ def links(nodes: DataFrame, distance: int = 4, cell_rows: int = 50_000) -> DataF
     return (
         dealt.repartition("cell", "part")
         .sortWithinPartitions("cell", "part")
-        .mapInArrow(lambda batches: _links_by_cell(batches, distance), EDGES)
+        .mapInArrow(frees_memory(lambda batches: _links_by_cell(batches, distance)), EDGES)
         .distinct()
     )
 
@@ -180,17 +182,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4,
     then has it too, and ``component_key``: its value in the group's row with
     the smallest id, null ids last.
     """
-    spark = docs.sparkSession
-    location = new_location(spark, "simhash")
-    fingerprints(docs, shingle_words, row_key).write.parquet(location)
-    prints = spark.read.parquet(location)
+    spark, location = docs.sparkSession, new_location(docs.sparkSession, "simhash")
+
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        """A join of written rows can split a large group; one with an aggregate can't."""
+        rows.write.parquet(f"{location}/{name}")
+        return spark.read.parquet(f"{location}/{name}")
+
+    prints = written(fingerprints(docs, shingle_words, row_key), "prints")
     rank = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", F.col(row_key).alias("key")) if row_key else F.col("doc_id")
     nodes = prints.groupBy("fingerprint").agg(F.min(rank).alias("first"))
     roots = components(links(nodes, distance))
     grouped = nodes.join(roots, nodes["fingerprint"] == roots["node"], "left").select(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
     )
-    smallest = grouped.groupBy("root").agg(F.min("first").alias("smallest"))
+    grouped = written(grouped, "grouped")
+    smallest = written(grouped.groupBy("root").agg(F.min("first").alias("smallest")), "smallest")
     named = prints.join(grouped.join(smallest, "root").select("fingerprint", "smallest"), "fingerprint")
     if not row_key:
         return named.select("doc_id", "fingerprint", F.col("smallest").alias("component_id"))
