@@ -18,6 +18,8 @@ import numpy as np
 CUT = re.compile(r" (?=\S)")
 #: Characters of a text that are cut into pieces at a time.
 SEGMENT = 1_000_000
+#: Characters of remembered pieces after which older ones may go; twice as many are held, in some 200 MB.
+LIMIT = 6_000_000
 
 
 def segments(text: str, size: int = SEGMENT) -> Iterator[str]:
@@ -35,15 +37,21 @@ def segments(text: str, size: int = SEGMENT) -> Iterator[str]:
 class PieceMemo:
     """Encodes texts with ``encode_many``, which maps pieces to bytes of one kind.
 
-    Once ``limit`` pieces are remembered, only those met again before as many
-    others come up stay, so a worker's memory doesn't grow with the corpus.
+    Once pieces of ``limit`` characters are remembered, only those met again
+    before as many others come up stay, so a worker's memory doesn't grow with
+    the corpus, nor with texts that hold no spaces.
     """
 
-    def __init__(self, encode_many: Callable[[list[str]], list[bytes]], limit: int = 250_000):
+    def __init__(self, encode_many: Callable[[list[str]], list[bytes]], limit: int = LIMIT):
         self._encode_many = encode_many
         self._limit = limit
+        self.forget()
+
+    def forget(self) -> None:
+        """Frees the memory of all pieces."""
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
+        self._held = 0
 
     def encode(self, text: str) -> bytes:
         """The encodings of the text's pieces, one after the other."""
@@ -51,14 +59,15 @@ class PieceMemo:
 
     def _segment(self, text: str) -> bytes:
         head, *rest = CUT.split(text)
-        if len(self._known) > self._limit:
-            self._older, self._known = self._known, {}
+        if self._held > self._limit:
+            self._older, self._known, self._held = self._known, {}, 0
         new = set(rest).difference(self._known)
         met = [piece for piece in new if piece in self._older]
         self._known.update(zip(met, map(self._older.__getitem__, met)))
         new.difference_update(met)
         first, *found = self._encode_many([head or " ", *(f" {piece}" for piece in new)])
         self._known.update(zip(new, found))
+        self._held += sum(map(len, new)) + sum(map(len, met))
         return (first if head else b"") + b"".join(map(self._known.__getitem__, rest))
 
 
@@ -90,7 +99,7 @@ def _joined_encoder(tokenizer, mark: str = "|", together: int = 64) -> Callable[
 
 
 @lru_cache(maxsize=2)
-def tokenizer_memo(definition: bytes) -> PieceMemo:
+def tokenizer_memo(definition: bytes, limit: int = LIMIT) -> PieceMemo:
     """The memo over a tokenizer given as the content of its JSON file; a Python worker keeps it from task to task.
 
     Strings of special tokens in a text are encoded as ordinary text.
@@ -100,4 +109,4 @@ def tokenizer_memo(definition: bytes) -> PieceMemo:
 
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.encode_special_tokens = True
-    return PieceMemo(_joined_encoder(tokenizer))
+    return PieceMemo(_joined_encoder(tokenizer), limit)
