@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import warnings
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +25,7 @@ from screenwise.llm import (
 )
 from screenwise.session import new_location
 
-#: The key for pseudonyms comes from this environment variable; without it, a public one is used.
+#: The key for pseudonyms comes from this environment variable; without it, a public one is used, with a warning.
 KEY_VARIABLE = "PSEUDONYM_KEY"
 
 
@@ -40,6 +41,8 @@ def vocabulary(name: str) -> bytes:
 
 def pseudonym_key() -> str:
     """The key that pseudonyms depend on."""
+    if KEY_VARIABLE not in os.environ:
+        warnings.warn(f"{KEY_VARIABLE} isn't set: anybody can turn these pseudonyms back", stacklevel=2)
     return os.environ.get(KEY_VARIABLE, "not a secret")
 
 

@@ -13,6 +13,7 @@ import re
 from collections.abc import Callable, Iterator
 from datetime import date
 from hashlib import shake_256
+from ipaddress import IPv6Address
 from math import isqrt
 from string import ascii_lowercase, ascii_uppercase, digits
 
@@ -20,20 +21,24 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from screenwise.llm.workers import frees_memory
 from screenwise.session import ship_package
 
 FOUND = "text string, found array<struct<kind:string,start:long,end:long>>"
-CLASSES = (digits, ascii_lowercase, ascii_uppercase)
-DAYS = (date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
+ACCENTED = [chr(code) for code in range(0xC0, 0x100) if chr(code).isalpha()]
+CLASSES = (digits, ascii_lowercase, ascii_uppercase, "".join(filter(str.islower, ACCENTED)), "".join(filter(str.isupper, ACCENTED)))
+#: First day and the one after the last, for years of four digits and of two.
+DAYS = {4: (date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal()), 2: (date(1930, 1, 1).toordinal(), date(2030, 1, 1).toordinal())}
 KINDS = {
     "email": r"(?<![\w.+-])[\w.+-]++@[\w-]++(?:\.[\w-]++)+",
-    "secret": r"(?i:token|secret|password|api[_-]?key)\s{0,9}[=:]\s{0,9}[\"']?[A-Za-z0-9_-]{16,}",
-    "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
-    "date": r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{1,2}[./]\d{1,2}[./]\d{4})(?![\d/-])",
+    "secret": r"(?i:token|secret|password|api[_-]?key)[\"']?\s{0,9}[=:]\s{0,9}[\"']?[A-Za-z0-9_-]{16,}",
+    "iban": r"\b(?:[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?|[a-z]{2}\d{2}(?: ?[a-z]{4})?(?: ?\d{4}){2,7}(?: ?\d{1,3})?)\b",
+    "date": r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{1,2}[./]\d{1,2}[./]\d{4}|\d{1,2}/\d{1,2}/\d{2})(?![\d/-])",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
+    "ipv6": r"(?<![\w:.])[0-9A-Fa-f]{3,4}:(?:[0-9A-Fa-f]{0,4}:){1,6}[0-9A-Fa-f]{0,4}(?![\w:])",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?!-?\d)",
-    "phone": r"(?<![\w(])(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})|\(\d{3}\)|\d{3}(?=[ .-]))[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)",
+    "phone": r"(?<![\w(])(?:(?:\+33[ .-]?[1-9]|0[1-9])(?:[ .-]\d{2}){4}(?!\d)|(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})|\(\d{3}\)|\d{3}(?=[ .-]))[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d))",
 }
 PATTERN = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in KINDS.items()))
 EACH = {kind: re.compile(pattern) for kind, pattern in KINDS.items()}
@@ -65,7 +70,7 @@ def permute(value: int, size: int, key: bytes, valid: Callable[[int], bool] = la
 
 
 def permute_text(text: str, key: bytes, valid: Callable[[str], bool] = lambda _: True, back: bool = False) -> str:
-    """Permutes the ASCII letters and digits of ``text``, each within its class; other characters stay."""
+    """Permutes the Latin letters and digits of ``text``, each within its class; other characters stay."""
     classes = [next((group for group in CLASSES if char in group), char) for char in text]
 
     def written(value: int) -> str:
@@ -111,19 +116,23 @@ def _date(value: str, key: bytes, back: bool) -> str | None:
     the pseudonym is read as it was written.
     """
     mark = re.search(r"\D", value).group()
-    parts = [int(part) for part in re.split(r"\D", value)]
+    written = re.split(r"\D", value)
+    parts, digits_of_year = [int(part) for part in written], 4 if mark == "-" else len(written[2])
+    low, high = DAYS[digits_of_year]
+    if digits_of_year == 2:
+        parts[2] += 1900 if parts[2] >= 30 else 2000
     # places of year, month and day
     for order in [(0, 1, 2)] if mark == "-" else [(2, 1, 0), (2, 0, 1)]:
         try:
             day = date(*[parts[place] for place in order]).toordinal()
         except ValueError:
             continue
-        if not DAYS[0] <= day < DAYS[1]:
+        if not low <= day < high:
             return None
         month_first = order == (2, 0, 1)
-        valid = lambda x: not month_first or date.fromordinal(DAYS[0] + x).day > 12
-        new = date.fromordinal(DAYS[0] + permute(day - DAYS[0], DAYS[1] - DAYS[0], key, valid, back))
-        written = dict(zip(order, (f"{new.year:04}", f"{new.month:02}", f"{new.day:02}")))
+        valid = lambda x: not month_first or date.fromordinal(low + x).day > 12
+        new = date.fromordinal(low + permute(day - low, high - low, key, valid, back))
+        written = dict(zip(order, (f"{new.year:04}"[-digits_of_year:], f"{new.month:02}", f"{new.day:02}")))
         return mark.join(written[place] for place in range(3))
     return None
 
@@ -146,13 +155,18 @@ def pseudonym(kind: str, value: str, key: bytes, back: bool = False) -> str | No
         if max(parts) > 255:
             return None
         return ".".join(map(str, permute(int.from_bytes(bytes(parts), "big"), 1 << 32, key, back=back).to_bytes(4, "big")))
+    if kind == "ipv6":
+        try:
+            return str(IPv6Address(permute(int(IPv6Address(value)), 1 << 128, key, back=back)))
+        except ValueError:
+            return None
     if kind == "iban":
         return _compact(value, lambda x: x[:2] + permute_text(x[2:], key, lambda y: iban(x[:2] + y), back)) if iban(value) else None
     if kind == "ssn":
         return permute_text(value, key, _ssn, back) if _ssn(value) else None
     if kind == "card":
         return _compact(value, lambda x: permute_text(x, key, luhn, back)) if luhn(value) else None
-    country = re.match(r"\+\d{1,3}(?=\D)|", value).end()
+    country = re.match(r"\+\d{1,3}(?=\D)|0(?=\d[ .-])|", value).end()
     return value[:country] + _compact(value[country:], lambda x: permute_text(x, key, back=back))
 
 
@@ -212,6 +226,7 @@ def with_pseudonyms(text: Column | str, key: str) -> Column:
     """
 
     @F.pandas_udf(FOUND)
+    @frees_memory
     def changed(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
             rows = [(None, []) if text is None else pseudonymise(text, key.encode()) for text in batch]

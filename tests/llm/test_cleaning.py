@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from screenwise.llm import licenses, pseudonyms, quality_vote, repeated_lines
+from screenwise.llm import jobs, licenses, pseudonyms, quality_vote, repeated_lines
 
 
 def test_later_copies_of_lines_go(spark):
@@ -105,6 +105,38 @@ def test_dates_with_the_month_first(value):
     assert pseudonyms.pseudonymise("13/31/1999", b"key")[1] == []
 
 
+@pytest.mark.parametrize(
+    "kind, before, value, after",
+    # made-up values in the format of personal data
+    [
+        ("secret", '{"', 'api_key": "abcdef0123456789abcdef', '"}'),
+        ("phone", "tel ", "+33 1 23 45 67 89", "."),
+        ("phone", "tel ", "06 12 34 56 78", ""),
+        ("ipv6", "from ", "2001:db8::8a2e:370:7334", " on"),
+        ("iban", "", "be68 5390 0754 7034", " ok"),
+        ("date", "on ", "31/12/99", "."),
+        ("email", "to ", "üñé@example.com", ""),
+    ],
+)
+def test_other_formats(kind, before, value, after):
+    text, found = pseudonyms.pseudonymise(before + value + after, b"key")
+    assert found == [(kind, len(before), len(before) + len(value))]
+    new = text[len(before) : len(text) - len(after)]
+    assert text.startswith(before) and text.endswith(after) and new != value
+    assert pseudonyms.pseudonym(kind, new, b"key", back=True) == value
+
+
+def test_what_only_looks_like_an_address_or_date_stays():
+    text = "at 12:34:56 in std::string x[::2] of version 1.10.12, 99/99/99 and 1/2/3"
+    assert pseudonyms.pseudonymise(text, b"key") == (text, [])
+
+
+def test_a_public_key_is_not_used_unnoticed(monkeypatch):
+    monkeypatch.delenv(jobs.KEY_VARIABLE, raising=False)
+    with pytest.warns(UserWarning, match="turn these pseudonyms back"):
+        jobs.pseudonym_key()
+
+
 def test_permutation_is_one_to_one():
     assert sorted(pseudonyms.permute(x, 97, b"key") for x in range(97)) == list(range(97))
 
