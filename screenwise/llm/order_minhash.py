@@ -14,7 +14,6 @@ spaced points on the circle of hash values and takes the k-mers that follow.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -101,17 +100,17 @@ def with_next(docs: DataFrame, parts: int | None = None) -> DataFrame:
 
     The last row is followed by the first. Rows that repeat an id follow each
     other by text; null ids come last. The ids are cut into ``parts`` ranges
-    (as many as there are shuffle partitions by default) at ids that occur, and
-    the first row of a range also visits the range before it, so every row
-    finds its successor in its own range.
+    (by default several for each shuffle partition, so that these get even
+    shares) at ids that occur, and the first row of a range also visits the
+    range before it, so every row finds its successor in its own range.
     """
-    parts = parts or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = parts or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = F.coalesce("doc_id", F.lit(-(1 << 63)))
     cuts = [n / parts for n in range(1, parts)]
     bounds = docs.agg(F.percentile_approx(key, cuts, 10 * parts).alias("cuts"), F.max(key).alias("last")).first()
     ends = sorted({*(bounds["cuts"] or []), *([] if bounds["last"] is None else [bounds["last"]])})
-    listed = F.array(*[F.lit(end).cast("long") for end in ends]) if ends else F.array().cast("array<long>")
-    own = reduce(lambda found, end: found + (key > end).cast("int"), ends[:-1], F.lit(0))
+    listed = F.array_compact(F.split(F.lit(",".join(map(str, ends)) or None), ",").cast("array<long>"))
+    own = F.least(F.coalesce(F.size(F.filter(listed, lambda end: end < key)), F.lit(0)), F.lit(max(0, len(ends) - 1)))
     visits = F.when(F.array_contains(listed, key), F.array(F.pmod(own + 1, F.lit(max(1, len(ends)))))).otherwise(F.array().cast("array<int>"))
     targets = F.concat(
         F.array(F.struct(own.alias("range"), F.lit(False).alias("visitor"))),

@@ -90,6 +90,13 @@ def test_every_text_meets_the_next_one(spark, odd_docs):
     assert order_minhash.compare_edits(odd_docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("parts", [1, 4000])
+def test_successors_whatever_the_number_of_ranges(spark, parts):
+    docs = spark.range(9000).selectExpr("id * 3 AS doc_id", "string(id) AS text", "array('x') AS fingerprint")
+    rows = order_minhash.with_next(docs, parts).select("text", "next.text").collect()
+    assert sorted((int(a), int(b)) for a, b in rows) == [(k, (k - 1) % 9000) for k in range(9000)]
+
+
 def test_search_finds_most_of_the_nearest(spark):
     random = np.random.default_rng(4)
     made = random.normal(size=(600, 64))
