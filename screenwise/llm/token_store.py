@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from screenwise.llm.pieces import tokenizer_memo
-from screenwise.session import ship_package
+from screenwise.session import new_location, ship_package
 
 BLOCK_IDS = 65_536
 CHUNKS = pa.schema(
@@ -110,15 +110,16 @@ def read_tokens(spark: SparkSession, location: str) -> DataFrame:
             for row in batch.to_pylist():
                 ids, ends = from_planes(row["planes"]), np.cumsum(row["lengths"])
                 starts = ends - row["lengths"]
-                same = [np.full(len(ends), row["shard"], np.int32), np.full(len(ends), row["chunk"], np.int64)]
                 parts = [ids[4 * a : 4 * b] for a, b in zip(starts.tolist(), ends.tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (*same, pa.array(row["doc_ids"], pa.int64()), starts, row["lengths"], parts)],
-                    names=["shard", "chunk", "doc_id", "doc_start", "n_tokens", "ids"],
+                    [pa.array(row["doc_ids"], pa.int64()), *map(pa.array, (row["start"] + starts, row["lengths"], parts))],
+                    names=["doc_id", "start", "n_tokens", "ids"],
                 )
 
-    decoded = stored.mapInArrow(
-        decode, "shard int, chunk long, doc_id long, doc_start long, n_tokens long, ids binary"
-    )
-    start = (F.col("shard_start") + F.col("chunk_start") + F.col("doc_start")).alias("start")
-    return decoded.join(chunks.join(shards, "shard"), ["shard", "chunk"]).select("doc_id", start, "n_tokens", "ids")
+    starts = chunks.join(shards, "shard").select("shard", "chunk", (F.col("shard_start") + F.col("chunk_start")).alias("start"))
+    # once written, a few starts are known to be few, and the planes stay where they are
+    index = new_location(spark, "chunk_starts")
+    starts.write.parquet(index)
+    starts = spark.read.parquet(index)
+    placed = stored.join(starts, ["shard", "chunk"]).select("start", "doc_ids", "lengths", "planes")
+    return placed.mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary")
