@@ -15,11 +15,19 @@ from screenwise.llm import jobs, packing, pseudonyms, quality_vote, repeated_lin
 from screenwise.session import new_location, ship_package
 
 
-def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
-    """``changed`` with the columns of ``docs`` and the length of its new texts."""
-    if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.char_length("text").cast("long"))
-    return changed.select(*docs.columns)
+def _plain(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, with the other columns named by their place, so that none is taken for an operator's."""
+    return docs.select(*[F.col(f"`{name}`").alias(_names(docs)[name]) for name in docs.columns])
+
+
+def _names(docs: DataFrame) -> dict[str, str]:
+    return {name: name if name in ("doc_id", "text") else f"column_{place}" for place, name in enumerate(docs.columns)}
+
+
+def _restored(changed: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows of ``changed``, which come from ``_plain``, with the columns of ``docs`` and the length of their texts."""
+    length = F.char_length("text").cast("long")
+    return changed.select(*[(length if name == "n_chars" else F.col(new)).alias(name) for name, new in _names(docs).items()])
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,26 +42,26 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Rows that share an id, or have none, are documents of their own.
     """
     location = new_location(spark, "keyed")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(location)  # written, so that the keys stay
+    _plain(docs).withColumn("_row", F.monotonically_increasing_id()).write.parquet(location)  # written, so that the keys stay
     keyed = spark.read.parquet(location)
     firsts = simhash.near_duplicates(keyed, row_key="_row").where("_row = component_key").select("_row")
-    return keyed.join(firsts, "_row", "left_semi").select(*docs.columns)
+    return _restored(keyed.join(firsts, "_row", "left_semi"), docs)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without lines and passages that an earlier document holds; documents with nothing left go."""
-    left = repeated_lines.remove_repeated_lines(docs).where("removed = array() or trim(text) <> ''")
-    return _with_text(docs, left)
+    left = repeated_lines.remove_repeated_lines(_plain(docs)).where("removed = array() or trim(text) <> ''")
+    return _restored(left, docs)
 
 
 def without_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts with pseudonyms for personal numbers, dates and addresses."""
-    return _with_text(docs, pseudonyms.replace_private(docs, jobs.pseudonym_key()))
+    return _restored(pseudonyms.replace_private(_plain(docs), jobs.pseudonym_key()), docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of documents with their ids and their place in training sequences."""
-    return packing.pack(docs, jobs.vocabulary("word_bpe_49k.json"), end_id=2)
+    return packing.pack(docs, jobs.vocabulary("word_bpe_49k.json"), end_id=2, keep_memory=False)
 
 
 STAGES = [
