@@ -19,6 +19,7 @@ def write_epoch(rows: DataFrame, path: str, partition: str, epoch: int) -> None:
     """
     (
         rows.withColumn("epoch", F.lit(epoch).cast("long"))
+        .hint("rebalance", partition)  # one file for a partition, not one from each task
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition, "epoch")
