@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from screenwise.llm.pieces import tokenizer_memo
+from screenwise.llm.pieces import LIMIT, tokenizer_memo
 from screenwise.llm.workers import frees_memory
 from screenwise.session import ship_package
 
@@ -128,7 +128,7 @@ def pack(
         return pa.RecordBatch.from_arrays(columns, schema=PIECES), first + count
 
     def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = tokenizer_memo(tokenizer_json) if keep_memory else tokenizer_memo(tokenizer_json, 3_000_000)
+        memo = tokenizer_memo(tokenizer_json) if keep_memory else tokenizer_memo(tokenizer_json, LIMIT // 2)
         block, tokens, sequence = [], 0, TaskContext.get().partitionId() << 40
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):

@@ -18,8 +18,8 @@ import numpy as np
 CUT = re.compile(r" (?=\S)")
 #: Characters of a text that are cut into pieces at a time.
 SEGMENT = 1_000_000
-#: Characters of remembered pieces after which older ones may go; twice as many are held, in some 200 MB.
-LIMIT = 6_000_000
+#: Characters of remembered pieces after which older ones may go; twice as many are held at most, in some 200 MB.
+LIMIT = 4_500_000
 
 
 def segments(text: str, size: int = SEGMENT) -> Iterator[str]:
