@@ -11,15 +11,17 @@ State:
 
 * ``ids``: where each trade stands and when that copy arrived, partitioned by
   blocks of trade numbers. A micro-batch reads the blocks of its own numbers.
-* ``trades``: trades with their status (counted, late, invalid, or moved away),
-  by bucket date. The newest micro-batch that names a trade and bucket decides.
-* ``bars`` and ``late``: OHLCV per (symbol, bucket), and the late trades. Of
-  touched buckets they are built anew from the stored trades of those dates.
+* ``trades``: copies of trades with their status (counted, late or invalid), by
+  bucket date. A copy counts until an earlier one comes; ``replaced`` lists those
+  that no longer count. They are few, so no stored trade has to be shuffled for them.
+* ``bars`` and ``late``: OHLCV per (symbol, bucket), and the late trades. Those of
+  touched dates are built anew from the stored trades of these dates.
 * ``emitted``: each bar as soon as the newest arrival passes its end plus the
   allowance. A correction puts the bar out again; without trades it withdraws it.
 
 Tables of rows are also partitioned by micro-batch, and a micro-batch that runs
 again overwrites its own. None reads more than the dates and numbers it touches.
+As each has a cost of its own, it takes files by their size, not their number.
 """
 
 from __future__ import annotations
@@ -52,6 +54,8 @@ BAR_KEY = ["symbol", "bar_ts", "bucket_date"]
 STORED_IDS = "trade_id long, arrived timestamp, symbol string, bar_ts timestamp, id_block long, epoch long"
 #: Trade numbers to a partition of ``ids``.
 ID_BLOCK = 1 << 20
+#: Bytes of files that a micro-batch takes from a backlog.
+BATCH_BYTES = 256 << 20
 BARS = (
     "symbol string, bar_ts timestamp, open double, high double, low double, close double, "
     "volume long, trade_count long, bucket_date date"
@@ -72,6 +76,11 @@ def trades_path(location: str) -> str:
     return f"{location.rstrip('/')}/trades"
 
 
+def replaced_path(location: str) -> str:
+    """Folder of the copies of trades that an earlier copy has replaced."""
+    return f"{location.rstrip('/')}/replaced"
+
+
 def bars_path(location: str) -> str:
     """Folder of the bar table."""
     return f"{location.rstrip('/')}/bars"
@@ -116,13 +125,15 @@ def apply_trades(spark: SparkSession, rows: DataFrame, epoch: int, location: str
     blocks, now = rows.agg(F.collect_set(_id_block()), F.unix_micros(F.max("ingest_ts"))).first()
     known = read_or_empty(spark, ids_path(location), _schema(spark, STORED_IDS))
     known = known.where(F.col("id_block").isin(blocks) & (F.col("epoch") < epoch))
-    place = F.struct(*[F.col(name) if name in ("symbol", "bar_ts") else F.lit(None).alias(name) for name in PLACED])
+    known = known.withColumn("ingest_ts", F.col("arrived"))
+    place = F.struct(*[F.col(name) if name in known.columns else F.lit(None).alias(name) for name in PLACED])
     known = known.groupBy("trade_id").agg(F.min_by(place, "arrived").alias("old"), F.min("arrived").alias("arrived"))
     write_epoch(_changes(classify(rows, allowance_minutes), known), trades_path(location), "bucket_date", epoch)
 
     stored = read_or_empty(spark, trades_path(location), _schema(spark, STORED_TRADES))
     mine = stored.where(F.col("epoch") == epoch)
-    placed = mine.where(F.col("status") != "moved").select(
+    write_epoch(mine.where("status = 'replaced'").drop("epoch"), replaced_path(location), "bucket_date", epoch)
+    placed = mine.where("status != 'replaced'").select(
         "trade_id", F.col("ingest_ts").alias("arrived"), "symbol", "bar_ts", _id_block().alias("id_block")
     )
     write_epoch(placed, ids_path(location), "id_block", epoch)
@@ -130,7 +141,7 @@ def apply_trades(spark: SparkSession, rows: DataFrame, epoch: int, location: str
     arrivals.write.mode("overwrite").parquet(f"{arrivals_path(location)}/epoch={epoch}")
     dates = [row.bucket_date for row in mine.select("bucket_date").distinct().collect()]  # bounded by the calendar
     if dates:
-        _rebuild(spark, stored.where(F.col("bucket_date").isin(dates)), mine, dates, location)
+        _rebuild(spark, stored, dates, location)
     _emit(spark, dates, location, epoch, allowance_minutes)
 
 
@@ -139,28 +150,24 @@ def _id_block() -> Column:
 
 
 def _changes(new: DataFrame, known: DataFrame) -> DataFrame:
-    """Trades that are new or whose earliest copy has only come now, and the places that these have left."""
+    """Trades that are new or whose earliest copy has only come now, and the copies that these replace."""
     both = new.join(known, "trade_id", "left").where("arrived IS NULL OR ingest_ts < arrived")
-    left = F.when((F.col("old.symbol") != F.col("symbol")) | (F.col("old.bar_ts") != F.col("bar_ts")), F.col("old"))
     status = F.struct(F.col("status"), F.struct(*PLACED).alias("row"))
-    places = F.array(status, F.struct(F.lit("moved").alias("status"), left.alias("row")))
+    places = F.array(status, F.struct(F.lit("replaced").alias("status"), F.col("old").alias("row")))
     each = both.select("trade_id", F.explode(places).alias("place")).where("place.row IS NOT NULL")
     placed = each.select("trade_id", "place.row.*", "place.status")
     return placed.withColumn("bucket_date", utc_date("bar_ts"))
 
 
-def _rebuild(spark: SparkSession, stored: DataFrame, mine: DataFrame, dates: list[dt.date], location: str) -> None:
-    """Build the bars and late trades of all buckets that this micro-batch touched anew."""
-    key = BAR_KEY
-    touched = mine.select(*key).distinct()
-    values = [name for name in (*PLACED, "status") if name not in key]
-    newest = F.max_by(F.struct(*values), "epoch").alias("now")
-    current = stored.join(touched, key, "left_semi").groupBy("trade_id", *key).agg(newest).select("trade_id", *key, "now.*")
+def _rebuild(spark: SparkSession, stored: DataFrame, dates: list[dt.date], location: str) -> None:
+    """Build the bars and late trades of the dates that this micro-batch touched anew."""
+    replaced = read_or_empty(spark, replaced_path(location), stored.schema)
+    copies, gone = (rows.where(F.col("bucket_date").isin(dates)) for rows in (stored.where("status != 'replaced'"), replaced))
+    current = copies.join(gone, ["trade_id", "ingest_ts"], "left_anti")
     bars = trd.resample_counted(current.where("status = 'counted'")).withColumn("bucket_date", utc_date("bar_ts"))
-    for path, schema, rows in ((bars_path, BARS, bars), (late_path, LATE, current.where("status = 'late'"))):
-        before = read_partitions(spark, path(location), _schema(spark, schema)).where(F.col("bucket_date").isin(dates))
-        rest = before.join(touched, key, "left_anti")
-        rewrite_partitions(spark, rest.unionByName(rows.select(*rest.columns)), path(location), "bucket_date", replaced=dates)
+    late = current.where("status = 'late'").select(*_schema(spark, LATE).names)
+    for path, rows in ((bars_path, bars), (late_path, late)):
+        rewrite_partitions(spark, rows, path(location), "bucket_date", replaced=dates)
 
 
 def _emit(spark: SparkSession, dates: list[dt.date], location: str, epoch: int, allowance_minutes: int) -> None:
@@ -210,7 +217,7 @@ def start_trade_bars(
     allowance_minutes: int = config.LATE_TRADE_ALLOWANCE_MINUTES,
     available_now: bool = True,
     processing_time: str = "1 minute",
-    files_per_trigger: int = 1,
+    batch_bytes: int = BATCH_BYTES,
     then: Callable[[SparkSession, int], None] | None = None,
 ) -> StreamingQuery:
     """Start the trade-bar stream from ``trades_source`` (files in any order).
@@ -225,7 +232,7 @@ def start_trade_bars(
 
     source = (
         spark.readStream.schema(TRADES)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(stream_source_path(spark, trades_source))
     )
     writer = source.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)

@@ -174,6 +174,21 @@ def test_stream_trade_bars_applies_allowance_and_restarts(spark, tmp_path):
     assert sorted(keys) == [("A.NS", 3, 30), ("A.NS", 3, 45), ("B.NS", 4, 0)]
 
 
+def test_small_files_of_a_backlog_share_a_micro_batch(spark, tmp_path):
+    rows, source = made_up_trades(), str(tmp_path / "trades")
+    for part in (rows[:6], rows[6:]):
+        spark.createDataFrame(part, schemas.TRADES).coalesce(1).write.mode("append").parquet(source)
+    outcomes = []
+    for size in (trade_bars.BATCH_BYTES, 1):
+        location = new_location(spark, "test_backlog")
+        query = trade_bars.start_trade_bars(spark, source, location, new_location(spark, "test_ckpt"), batch_bytes=size)
+        query.awaitTermination()
+        tables = trade_bars.read_bars(spark, location), trade_bars.late_trades(spark, location)
+        outcomes.append((query.lastProgress["batchId"], *(sorted(map(tuple, table.collect())) for table in tables)))
+    assert outcomes[0][0] == 0 and outcomes[1][0] == 1
+    assert outcomes[0][1:] == outcomes[1][1:] and outcomes[0][1]
+
+
 def test_stream_index_panel_equals_batch(spark, sf001):
     location = new_location(spark, "test_index_stream")
     catalog = spark.read.parquet(f"{sf001}/index_catalog.parquet")
