@@ -7,8 +7,8 @@ earliest bar, and recomputes only the tickers and dates from there on. So a bar
 that is corrected days later corrects or withdraws the alerts that it changes,
 and no micro-batch reads the history before it.
 
-Beside the tables of the trade stream, the location holds ``lines`` (what each
-micro-batch computed), ``averages`` by date, and ``alerts``, a log in which each
+Beside the tables of the trade stream, the location holds ``lines`` (crossings and
+ends of dates that each micro-batch computed), ``averages`` by date, and ``alerts``, a log in which each
 alert, correction and withdrawal stands once.
 """
 
@@ -39,9 +39,9 @@ KEY = ["ticker", "bar_ts", "bucket_date"]
 
 
 def trace_crossings(bars: pd.DataFrame) -> pd.DataFrame:
-    """The lines of one ticker's bars, its crossings, and its averages after each bar.
+    """The lines and averages of one ticker at its crossings and after the last bar of each date.
 
-    Every row also has the averages before the first bar, null for a new ticker.
+    Every row of ``bars`` also has the averages before the first, null for a new ticker.
     """
     bars = bars.sort_values("bar_ts", kind="stable").reset_index(drop=True)
     before = bars.iloc[0]
@@ -59,8 +59,9 @@ def trace_crossings(bars: pd.DataFrame) -> pd.DataFrame:
     crossed = ~np.isnan(earlier) & (side != earlier)
     out = bars[KEY].assign(macd=line, macd_signal=signal_line, fast=fast[new], slow=slow[new], signal=signal_line, side=side)
     out["direction"] = np.where(crossed, np.where(side > 0, "UP", "DOWN"), None)
-    out["warm"] = [closes[: len(warm) + k + 1] if np.isnan(x) else [] for k, x in enumerate(signal_line)]
-    return out
+    day = bars["bucket_date"]
+    out = out[crossed | (day != day.shift(-1)).to_numpy()]
+    return out.assign(warm=[closes[: len(warm) + k + 1] if np.isnan(x) else [] for k, x in out["signal"].items()])
 
 
 def update_alerts(spark: SparkSession, universe: DataFrame, epoch: int, location: str) -> None:

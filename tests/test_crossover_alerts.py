@@ -3,6 +3,7 @@
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from screenwise.operators import indicators as ind
@@ -44,3 +45,14 @@ def test_alerts_equal_a_batch_whatever_the_order_of_delivery(spark):
     series = bars.select(F.col("symbol").alias("ticker"), F.lit("15m").alias("timeframe"), "bar_ts", "close", "volume")
     expected = sorted(map(tuple, ind.macd_crossovers(series).collect()))
     assert len(expected) > 3 and outcomes == [expected, expected]
+
+
+def test_only_crossings_and_ends_of_dates_are_kept():
+    times = pd.Series([START + dt.timedelta(days=k // 22, minutes=15 * (k % 22)) for k in range(110)])
+    bars = pd.DataFrame({"ticker": "A.NS", "bar_ts": times, "bucket_date": times.dt.date, "close": 100 + 9 * np.sin(np.arange(110) / 6)})
+    bars = bars.assign(warm=None, fast=np.nan, slow=np.nan, signal=np.nan, side=np.nan)
+    found = crossover_alerts.trace_crossings(bars)
+    ends = bars.groupby("bucket_date")["bar_ts"].max()
+    assert set(found["bar_ts"]) == set(ends) | set(found["bar_ts"][found["direction"].notna()])
+    assert found["direction"].notna().sum() > 2 and len(found) < 20
+    assert [len(x) for x in found["warm"]][:2] == [22, 0]  # no signal line yet after the first date
