@@ -10,14 +10,20 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 CUT = re.compile(r" (?=\S)")
+#: Finds a space that isn't a cut, in the syntax of Arrow's expressions.
+NO_CUT = r" (?:[\t-\r\x1c-\x20\x{85}\pZ]|$)"
 #: Characters of a text that are cut into pieces at a time.
 SEGMENT = 1_000_000
+#: Characters of whole texts that are cut and looked up together.
+TOGETHER = 2_000_000
 #: Characters of remembered pieces after which older ones may go; twice as many are held at most, in some 200 MB.
 LIMIT = 4_500_000
 
@@ -57,18 +63,66 @@ class PieceMemo:
         """The encodings of the text's pieces, one after the other."""
         return b"".join(self._segment(part) for part in segments(text)) if text else b""
 
+    def encode_all(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The encodings of many texts, in their order.
+
+        Short texts are cut and looked up together, in Arrow's memory, which takes
+        less time than one after the other.
+        """
+        group, size = [], 0
+        for text in texts:
+            if group and size + len(text) > TOGETHER:
+                yield from self._group(group)
+                group, size = [], 0
+            if len(text) > TOGETHER:
+                yield self.encode(text)
+            else:
+                group.append(text)
+                size += len(text)
+        if group:
+            yield from self._group(group)
+
     def _segment(self, text: str) -> bytes:
         head, *rest = CUT.split(text)
+        pieces = [*set(rest)]
+        first, ids = self._look_up({head} - {""}, pieces)
+        return first.get(head, b"") + b"".join(map(dict(zip(pieces, ids)).__getitem__, rest))
+
+    def _group(self, texts: list[str]) -> list[bytes]:
+        column = pa.array(texts, pa.string())
+        if pc.any(pc.match_substring_regex(column, NO_CUT)).as_py():
+            cut = pa.array(map(CUT.split, texts), pa.list_(pa.string()))
+        else:
+            cut = pc.split_pattern(column, " ")
+        starts, words = cut.offsets.to_numpy(), cut.values.dictionary_encode()
+        heads = cut.values.take(cut.offsets[:-1]).to_pylist()
+        rest = np.delete(words.indices.to_numpy(), starts[:-1])
+        used = np.zeros(len(words.dictionary), bool)
+        used[rest] = True
+        pieces = words.dictionary.filter(pa.array(used)).to_numpy(zero_copy_only=False).tolist()
+        first, ids = self._look_up({*heads} - {""}, pieces)
+        joined = pa.array(ids, pa.large_binary()).take(pa.array((np.cumsum(used) - 1)[rest]))
+        _, ends, data = joined.buffers()
+        data = memoryview(data or b"")
+        # a text's first piece isn't among the others, so each text has one less
+        ends = np.frombuffer(ends, np.int64)[starts - np.arange(len(starts))].tolist() if len(rest) else [0] * len(starts)
+        return [first.get(head, b"") + data[start:end] for head, start, end in zip(heads, ends, ends[1:])]
+
+    def _look_up(self, heads: set[str], pieces: list[str]) -> tuple[dict[str, bytes], list[bytes]]:
+        """The encodings of texts' first pieces, and of different others, which have a space before them."""
         if self._held > self._limit:
             self._older, self._known, self._held = self._known, {}, 0
-        new = set(rest).difference(self._known)
-        met = [piece for piece in new if piece in self._older]
-        self._known.update(zip(met, map(self._older.__getitem__, met)))
-        new.difference_update(met)
-        first, *found = self._encode_many([head or " ", *(f" {piece}" for piece in new)])
-        self._known.update(zip(new, found))
-        self._held += sum(map(len, new)) + sum(map(len, met))
-        return (first if head else b"") + b"".join(map(self._known.__getitem__, rest))
+        found = [*map(self._known.get, pieces)]
+        missing = [k for k, ids in enumerate(found) if ids is None]
+        met = {pieces[k]: self._older[pieces[k]] for k in missing if pieces[k] in self._older}
+        new = [pieces[k] for k in missing if pieces[k] not in met]
+        encoded = self._encode_many([*heads, *map(" ".__add__, new)])
+        learned = met | dict(zip(new, encoded[len(heads) :]))
+        self._known.update(learned)
+        self._held += sum(map(len, learned))
+        for k in missing:
+            found[k] = learned[pieces[k]]
+        return dict(zip(heads, encoded)), found
 
 
 def _joined_encoder(tokenizer, mark: str = "|", together: int = 64) -> Callable[[list[str]], list[bytes]]:

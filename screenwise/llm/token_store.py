@@ -77,9 +77,10 @@ def write_tokens(
             return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, CHUNKS.types)], schema=CHUNKS)
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            texts = (text.as_py() or "" for text in batch.column(1))
+            for doc_id, ids in zip(batch.column(0).to_pylist(), memo.encode_all(texts)):
                 doc_ids.append(doc_id)
-                encoded.append(memo.encode(text.as_py() or "") + end)
+                encoded.append(ids + end)
                 size += len(encoded[-1]) // 4
                 if size >= chunk_ids:
                     yield closed()

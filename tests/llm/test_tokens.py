@@ -46,6 +46,24 @@ def test_memo_encodes_as_the_tokenizer_does(vocabulary, monkeypatch, name):
         assert np.frombuffer(memo.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("together", [1, 60, 10**6])
+def test_texts_encoded_together_keep_their_ids(vocabulary, monkeypatch, together):
+    memo = pieces.PieceMemo(pieces.tokenizer_memo(vocabulary("byte_bpe_50k.json"))._encode_many, limit=50)
+    monkeypatch.setattr(pieces, "TOGETHER", together)
+    # made-up texts; one kind has single spaces only
+    plain = ["one two  one"[: 3 + k % 5] + " two" * (k % 4) for k in range(40)]
+    for texts in (made_up_texts(800), plain, [f"a{space}b c" for space in ("\x0b", " \x1c", " \x85", " \u2003", " \xa0", " \x1f")], ["", ""], []):
+        assert list(memo.encode_all(texts)) == [memo.encode(text) for text in texts]
+
+
+def test_a_word_is_encoded_once_for_many_texts():
+    calls = []
+    memo = pieces.PieceMemo(lambda found: calls.append(found) or [piece.encode() for piece in found])
+    texts = [f"a word {k % 3}" for k in range(100)]
+    assert list(memo.encode_all(texts)) == [text.encode() for text in texts]
+    assert [sorted(found) for found in calls] == [[" 0", " 1", " 2", " word", "a"]]
+
+
 def test_best_fit_takes_the_tightest_open_sequence():
     placed, count = packing.best_fit([5, 6, 4, 3, 2], 10)
     assert (placed, count) == ([(1, 0), (0, 0), (0, 6), (1, 5), (1, 8)], 2)
