@@ -131,8 +131,9 @@ def pack(
         memo = tokenizer_memo(tokenizer_json) if keep_memory else tokenizer_memo(tokenizer_json, LIMIT // 2)
         block, tokens, sequence = [], 0, TaskContext.get().partitionId() << 40
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                block.append((doc_id, memo.encode(text.as_py() or "") + end))
+            texts = (text.as_py() or "" for text in batch.column(1))
+            for doc_id, ids in zip(batch.column(0).to_pylist(), memo.encode_all(texts)):
+                block.append((doc_id, ids + end))
                 tokens += len(block[-1][1]) // 4
                 if tokens >= block_tokens:
                     out, sequence = packed(block, sequence)

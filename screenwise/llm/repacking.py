@@ -94,8 +94,9 @@ def _pack_first(docs: DataFrame, tokenizer_json: bytes, end: bytes, capacity: in
         memo = tokenizer_memo(tokenizer_json)
         block, tokens, first = [], 0, TaskContext.get().partitionId() << 32
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                block.append((doc_id, memo.encode(text.as_py() or "") + end))
+            texts = (text.as_py() or "" for text in batch.column(1))
+            for doc_id, ids in zip(batch.column(0).to_pylist(), memo.encode_all(texts)):
+                block.append((doc_id, ids + end))
                 tokens += len(block[-1][1]) // 4
                 if tokens >= block_tokens:
                     out, first = packed(block, first)
