@@ -2,8 +2,9 @@
 
 Byte-pair tokenizers split a text before they merge, and none of the splits
 used here lets a token run over the start of " x", a space before something
-that isn't white space. A text can therefore be cut at those places, and most
-pieces (words) come up again and again.
+that isn't white space, or from a word or number into a mark other than an
+apostrophe. A text can therefore be cut at those places, and most pieces (words
+without the marks after them) come up again and again.
 """
 
 from __future__ import annotations
@@ -15,17 +16,33 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 CUT = re.compile(r" (?=\S)")
-#: Finds a space that isn't a cut, in the syntax of Arrow's expressions.
-NO_CUT = r" (?:[\t-\r\x1c-\x20\x{85}\pZ]|$)"
 #: Characters of a text that are cut into pieces at a time.
 SEGMENT = 1_000_000
 #: Characters of whole texts that are cut and looked up together.
 TOGETHER = 2_000_000
 #: Characters of remembered pieces after which older ones may go; twice as many are held at most, in some 200 MB.
 LIMIT = 4_500_000
+#: Longer pieces are hardly met again and aren't remembered.
+LONGEST = 1000
+#: What a character is to the cuts. Apostrophes, accents of their own and other scripts are of the last kind, which no word is cut off from.
+LETTER, DIGIT, MARK, WHITE, OTHER = range(5)
+
+
+def _kind(char: str) -> int:
+    if char.isspace():
+        return WHITE
+    # Latin, Greek and Cyrillic, but not "\u0130", which ends in an accent of its own once it is lower-cased
+    if char < "\u0530" and char.isalpha() and char.lower().isalpha():
+        return LETTER
+    if not char.isascii() or char == "'":
+        return OTHER
+    return DIGIT if char.isdigit() else MARK
+
+
+#: Kinds by code point, up to the last white space; all above are like the last entry.
+KINDS = np.array([_kind(chr(code)) for code in range(0x3002)], np.uint8)
 
 
 def segments(text: str, size: int = SEGMENT) -> Iterator[str]:
@@ -40,6 +57,29 @@ def segments(text: str, size: int = SEGMENT) -> Iterator[str]:
     yield text[start:] if start else text
 
 
+def cut_together(texts: list[str]) -> tuple[pa.StringArray, np.ndarray]:
+    """The pieces of all texts, and the number of each text's first piece, with that of all pieces at the end."""
+    bounds = np.cumsum([0, *map(len, texts)])
+    whole = "".join(texts)
+    if not whole:
+        return pa.array([], pa.string()), bounds
+    codes, data = np.frombuffer(whole.encode("utf-32-le"), "<u4"), whole.encode()
+    kinds = KINDS.take(codes, mode="clip")
+    following = np.append(kinds[1:], np.uint8(WHITE))
+    following[bounds[1:] - 1] = WHITE  # a text's last space is no cut, whatever the next text begins with
+    starts = np.zeros(len(codes) + 1, bool)
+    starts[1:] = (kinds <= DIGIT) & (following <= WHITE) & (following != kinds)
+    starts[:-1] |= (codes == ord(" ")) & (following != WHITE)
+    starts[bounds] = True
+    offsets = np.flatnonzero(starts)
+    firsts = np.searchsorted(offsets, bounds)
+    if len(data) > len(codes):
+        lead = np.frombuffer(data, np.int8) >= -64  # the first byte of a character
+        offsets = np.append(np.flatnonzero(lead), len(data))[offsets]
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.string(), len(offsets) - 1, buffers), firsts
+
+
 class PieceMemo:
     """Encodes texts with ``encode_many``, which maps pieces to bytes of one kind.
 
@@ -61,7 +101,7 @@ class PieceMemo:
 
     def encode(self, text: str) -> bytes:
         """The encodings of the text's pieces, one after the other."""
-        return b"".join(self._segment(part) for part in segments(text)) if text else b""
+        return b"".join(self._group([part])[0] for part in segments(text))
 
     def encode_all(self, texts: Iterable[str]) -> Iterator[bytes]:
         """The encodings of many texts, in their order.
@@ -82,54 +122,39 @@ class PieceMemo:
         if group:
             yield from self._group(group)
 
-    def _segment(self, text: str) -> bytes:
-        head, *rest = CUT.split(text)
-        pieces = [*set(rest)]
-        first, ids = self._look_up({head} - {""}, pieces)
-        return first.get(head, b"") + b"".join(map(dict(zip(pieces, ids)).__getitem__, rest))
-
     def _group(self, texts: list[str]) -> list[bytes]:
-        column = pa.array(texts, pa.string())
-        if pc.any(pc.match_substring_regex(column, NO_CUT)).as_py():
-            cut = pa.array(map(CUT.split, texts), pa.list_(pa.string()))
-        else:
-            cut = pc.split_pattern(column, " ")
-        starts, words = cut.offsets.to_numpy(), cut.values.dictionary_encode()
-        heads = cut.values.take(cut.offsets[:-1]).to_pylist()
-        rest = np.delete(words.indices.to_numpy(), starts[:-1])
-        used = np.zeros(len(words.dictionary), bool)
-        used[rest] = True
-        pieces = words.dictionary.filter(pa.array(used)).to_numpy(zero_copy_only=False).tolist()
-        first, ids = self._look_up({*heads} - {""}, pieces)
-        joined = pa.array(ids, pa.large_binary()).take(pa.array((np.cumsum(used) - 1)[rest]))
-        _, ends, data = joined.buffers()
+        cut, firsts = cut_together(texts)
+        words = cut.dictionary_encode()
+        ids = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        _, ends, data = pa.array(ids, pa.large_binary()).take(words.indices).buffers()
         data = memoryview(data or b"")
-        # a text's first piece isn't among the others, so each text has one less
-        ends = np.frombuffer(ends, np.int64)[starts - np.arange(len(starts))].tolist() if len(rest) else [0] * len(starts)
-        return [first.get(head, b"") + data[start:end] for head, start, end in zip(heads, ends, ends[1:])]
+        ends = np.frombuffer(ends, np.int64)[firsts].tolist() if len(cut) else [0] * len(firsts)
+        return [bytes(data[start:end]) for start, end in zip(ends, ends[1:])]
 
-    def _look_up(self, heads: set[str], pieces: list[str]) -> tuple[dict[str, bytes], list[bytes]]:
-        """The encodings of texts' first pieces, and of different others, which have a space before them."""
+    def _look_up(self, pieces: list[str]) -> list[bytes]:
+        """The encodings of different pieces."""
         if self._held > self._limit:
             self._older, self._known, self._held = self._known, {}, 0
         found = [*map(self._known.get, pieces)]
         missing = [k for k, ids in enumerate(found) if ids is None]
-        met = {pieces[k]: self._older[pieces[k]] for k in missing if pieces[k] in self._older}
-        new = [pieces[k] for k in missing if pieces[k] not in met]
-        encoded = self._encode_many([*heads, *map(" ".__add__, new)])
-        learned = met | dict(zip(new, encoded[len(heads) :]))
+        new = []
+        for k in missing:
+            found[k] = self._older.get(pieces[k])
+            if found[k] is None:
+                new.append(k)
+        for k, ids in zip(new, self._encode_many([pieces[k] for k in new])):
+            found[k] = ids
+        learned = {pieces[k]: found[k] for k in missing if len(pieces[k]) <= LONGEST}
         self._known.update(learned)
         self._held += sum(map(len, learned))
-        for k in missing:
-            found[k] = learned[pieces[k]]
-        return dict(zip(heads, encoded)), found
+        return found
 
 
 def _joined_encoder(tokenizer, mark: str = "|", together: int = 64) -> Callable[[list[str]], list[bytes]]:
     """Encodes pieces to little-endian unsigned 32-bit ids, many pieces to a call.
 
     The pieces of a call are joined by ``mark``, which has an id of its own;
-    pieces that hold it are encoded alone.
+    pieces that hold it, or could run into it, are encoded alone.
     """
     (mark_id,) = tokenizer.encode(f" {mark}", add_special_tokens=False).ids
 

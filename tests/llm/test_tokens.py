@@ -64,6 +64,25 @@ def test_a_word_is_encoded_once_for_many_texts():
     assert [sorted(found) for found in calls] == [[" 0", " 1", " 2", " word", "a"]]
 
 
+def test_a_word_is_encoded_once_whatever_follows_it():
+    calls = []
+    memo = pieces.PieceMemo(lambda found: calls.append(found) or [piece.encode() for piece in found])
+    texts = ["a word", "a word, a word.", "a word\n", "a wörd) wörd2 it's"]
+    assert list(memo.encode_all(texts)) == [text.encode() for text in texts]
+    assert [sorted(found) for found in calls] == [["\n", " a", " it's", " word", " wörd", ")", ",", ".", "2", "a"]]
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_cuts_after_words_keep_accents_and_apostrophes(vocabulary, name):
+    tokenizer = Tokenizer.from_buffer(vocabulary(name))
+    # made-up texts; the marks after some letters change once these are composed or lower-cased
+    words = ["\u0130", "e\u0301", "I\u0307", "a\u0338", "ß", "Σ", "ж", "漢", "½", "7", "it's", "x'"]
+    texts = [f"{word}{after}" for word in words for after in (".", "=\u0338", "1", "b", "\n\nb", "'s.", "\u2019.", " \n", "\xa0 c", "")]
+    found = pieces.tokenizer_memo(vocabulary(name)).encode_all(["", *texts, ""])
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in ["", *texts, ""]]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == expected
+
+
 def test_best_fit_takes_the_tightest_open_sequence():
     placed, count = packing.best_fit([5, 6, 4, 3, 2], 10)
     assert (placed, count) == ([(1, 0), (0, 0), (0, 6), (1, 5), (1, 8)], 2)
